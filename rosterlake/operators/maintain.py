@@ -170,6 +170,24 @@ def rekey_cascade(fact: DataFrame, id_map: DataFrame, key: str = "player_id",
                           for c in fact.columns])
 
 
+def row_rules(spec: TableSpec, columns: Sequence[str]) -> Column:
+    """True for rows that meet the spec's NOT NULL and length rules on ``columns``."""
+    ok = F.lit(True)
+    for c in spec.not_null:
+        if c in columns:
+            ok = ok & F.col(c).isNotNull()
+    for c, n in spec.max_length.items():
+        if c in columns:
+            ok = ok & F.coalesce(F.length(c) <= n, F.lit(True))
+    return ok
+
+
+def valid_rows(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """Split rows into (those meeting the row rules, those set aside)."""
+    marked = df.withColumn("_ok", row_rules(spec, df.columns))
+    return marked.filter("_ok").drop("_ok"), marked.filter(~F.col("_ok")).drop("_ok")
+
+
 def _rule(table: str, rule: str, count: Column) -> Column:
     return F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                     count.cast("bigint").alias("violations"))
