@@ -224,31 +224,43 @@ def identity_links(players: DataFrame, threshold: float = MATCH_THRESHOLD) -> tu
     return nodes, member_edges.unionByName(match_edges)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """(id, component): the smallest id reachable from each node.
-
-    Min-label propagation; each round's labels are checkpointed into the
-    session's checkpoint folder, so the plan does not grow with the rounds
-    and a lost executor only recomputes one round. Only the count of changed
-    labels reaches the driver.
+def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+    """(id, label): the smallest id reachable from each node.
+
+    Min-label propagation with shortcutting: each round a node takes the
+    smallest label among itself and its neighbours, then the label of its
+    label, so rounds grow with the logarithm of a component's diameter.
+    Rounds are cached, and every ``checkpoint_every`` rounds the labels are
+    checkpointed into the session's checkpoint folder, so the plan stays
+    short and a lost executor recomputes at most that many rounds. Only the
+    count of changed labels reaches the driver.
     """
     spark = nodes.sparkSession
     from ..session import work_dir
     work_dir(spark)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select(F.col("player_id").alias("id"), F.col("player_id").alias("label")).checkpoint()
+    labels = nodes.select(F.col("player_id").alias("id"), F.col("player_id").alias("label")).distinct().checkpoint()
+    rounds = 0
     while True:
         offers = (und.join(labels.withColumnRenamed("id", "src"), "src")
-                  .select(F.col("dst").alias("id"), F.col("label").alias("offer")))
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("changed")))
-        updated = updated.checkpoint()
-        if updated.filter("changed").limit(1).count() == 0:
-            return updated.select("id", "label")
+                  .groupBy("dst").agg(F.min("label").alias("offer")))
+        spread = (labels.join(offers.withColumnRenamed("dst", "id"), "id", "left")
+                  .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
+                          F.col("label").alias("before")))
+        hop = spread.select(F.col("id").alias("label"), F.col("label").alias("hop"))
+        updated = (spread.join(hop, "label", "left")
+                   .select("id", F.least("label", F.coalesce("hop", "label")).alias("label"), "before"))
+        rounds += 1
+        if rounds % checkpoint_every == 0:
+            updated = updated.checkpoint()
+        else:
+            updated = updated.persist()
+        changed = updated.filter(F.col("label") < F.col("before")).count()
+        labels.unpersist()
         labels = updated.select("id", "label")
+        if changed == 0:
+            return labels
 
 
 def player_identity_clusters(players: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:

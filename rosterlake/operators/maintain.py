@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from ..functions.text import trim_ws
 from ..schema import SPECS, TableSpec
+from ..session import work_dir
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -67,6 +68,7 @@ def sequence_ids(df: DataFrame, order: Sequence[Column], start: Column | int, id
     recomputation cannot move a row to another range. ``order`` must be a
     total order over the rows, as natural keys are.
     """
+    work_dir(df.sparkSession)
     ranged = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_range").orderBy(*order)))
     numbered = numbered.checkpoint()

@@ -90,7 +90,12 @@ def player_targets(players: DataFrame, batch: DataFrame) -> tuple[DataFrame, Dat
     top = maintain.max_id(players, "player_id")
     order = [F.col("player_name").asc_nulls_first(), F.col("player_hometown").asc_nulls_first()]
     provisional = maintain.sequence_ids(fresh, order, top, "player_id")
-    graph_input = players.select("player_id", *PLAYER_KEY).unionByName(provisional.select("player_id", *PLAYER_KEY))
+    # Clusters never cross names, so only players sharing a name with a new
+    # pair take part; a repeated load clusters nothing.
+    name_key = F.lower(F.trim(F.col("player_name")))
+    new_names = provisional.select(name_key.alias("_name")).distinct()
+    related = players.join(new_names, name_key == F.col("_name"), "left_semi")
+    graph_input = related.select("player_id", *PLAYER_KEY).unionByName(provisional.select("player_id", *PLAYER_KEY))
     clusters = dedup.player_identity_clusters(graph_input).checkpoint()
     tagged = provisional.join(clusters, "player_id")
     absorbed = tagged.filter(F.col("cluster_id") <= top).select(*PLAYER_KEY, F.col("cluster_id").alias("target"))

@@ -95,6 +95,7 @@ def test_drop_empty_rows_keeps_zero(spark):
 
 
 def test_hometown_pairs(spark):
+    # Made-up players and hometown spellings.
     rows = [(1, "A", "Maple Ridge, OH"), (2, "A", "Mapleridge, OH"),
             (3, "B", "Cedarsville, TX"), (4, "B", "Cedarville, TX"),
             (5, "C", "Lake Elm, MN"), (6, "C", "Elm Lake, MN"),
@@ -120,6 +121,7 @@ def test_identity_clusters_follow_chains(spark):
 
 
 def test_build_image_manifest_without_comma(spark):
+    # Made-up worklist rows.
     df = spark.createDataFrame([(1, "Madonna", "Alder"), (2, "Vale, Sam", "Birch")],
                                "player_id long, player_name string, team_name string")
     got = {(r.player_id, r.i): (r.query, r.file_name) for r in clean.build_image_manifest(df).collect()}

@@ -31,6 +31,7 @@ def test_maintenance_matches_sql_on_odd_rows(spark, odd_dir, name, sql):
 
 
 def test_insert_twice_adds_nothing(spark):
+    # Made-up players, with a NULL hometown repeated in the batch.
     table = spark.createDataFrame([(1, "Vale, Sam", "Ridge, OH", True)],
                                   "player_id long, player_name string, player_hometown string, flag boolean")
     batch = spark.createDataFrame([("Vale, Sam", "Ridge, OH"), ("Oakes, Lee", None), ("Oakes, Lee", None),
