@@ -167,15 +167,19 @@ def load_snapshot(wh: dict[str, DataFrame], roster_rows: DataFrame, stat_cells:
                         *PLAYER_KEY).filter(F.col("player_name").isNotNull())
     facts = maintain.resolve_keys(facts, nxt["team_dim"], nxt["position_dim"])
     facts = _with_player_ids(facts, mapping)
-    roster, nxt["rejected_roster_facts"] = maintain.valid_rows(
-        conform(facts, "roster_fact").dropDuplicates(ROSTER_KEY), SPECS["roster_fact"])
+    # Rows breaking the table's row rules are set aside first; of the rest,
+    # one row per key is kept by a fixed order, so every load picks the same.
+    roster, nxt["rejected_roster_facts"] = maintain.valid_rows(conform(facts, "roster_fact"), SPECS["roster_fact"])
+    roster = dedup.first_per_key(roster, ROSTER_KEY, ["year_in_school", "height", "weight"])
     nxt["roster_fact"], _ = maintain.insert_if_absent(wh["roster_fact"], roster, ROSTER_KEY)
 
     pages = rows.filter(F.col("url").isNotNull()).select(
         F.col("url").alias("page_url"), "year", *PLAYER_KEY).distinct()
     stats = page_statistics(stat_cells.join(pages.select("page_url").distinct(), "page_url", "left_semi"))
     stats = _with_player_ids(stats.join(pages, "page_url"), mapping)
-    stat_rows = conform(stats, "stat_fact").dropDuplicates(["player_id", "year"])
+    stats = dedup.first_per_key(stats.select("player_id", "year", "page_url", *STAT_MEASURES),
+                                ["player_id", "year"], ["page_url"])
+    stat_rows = conform(stats, "stat_fact")
     nxt["stat_fact"], _ = maintain.insert_if_absent(wh["stat_fact"], stat_rows, ["player_id", "year"])
     return nxt
 
