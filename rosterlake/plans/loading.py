@@ -192,12 +192,15 @@ def added_violations(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def load_into(spark: SparkSession, wh: dict[str, DataFrame], roster_rows: DataFrame, stat_cells: DataFrame,
-              out_dir: str, memberships: DataFrame | None = None) -> dict[str, DataFrame]:
+              out_dir: str, memberships: DataFrame | None = None,
+              before_violations: DataFrame | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
     """Load a snapshot, stage the next warehouse, check it and return it read back.
 
     The next tables are written under ``<out_dir>/staged``; the load fails
     when they add constraint violations, so a bad load never becomes the
-    current version. Only the violation rows reach the driver.
+    current version. Returns (next warehouse, its violation counts); pass the
+    counts to the next load as ``before_violations`` to skip re-checking.
+    Only violation rows reach the driver.
     """
     nxt = load_snapshot(wh, roster_rows, stat_cells, memberships)
     staged = f"{out_dir}/staged"
@@ -205,20 +208,27 @@ def load_into(spark: SparkSession, wh: dict[str, DataFrame], roster_rows: DataFr
     nxt["inserted_players"].write.parquet(f"{out_dir}/inserted_players.parquet")
     nxt["rejected_roster_facts"].write.parquet(f"{out_dir}/rejected_roster_facts.parquet")
     written = read_tables(spark, staged, WAREHOUSE_TABLES)
-    maintain.assert_constraints(added_violations(maintain.check_constraints(wh), maintain.check_constraints(written)))
-    return written
+    before = before_violations if before_violations is not None else maintain.check_constraints(wh)
+    after_path = f"{out_dir}/violations.parquet"
+    maintain.check_constraints(written).write.parquet(after_path)
+    after = spark.read.parquet(after_path)
+    maintain.assert_constraints(added_violations(before, after))
+    return written, after
 
 
 def load_summary(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rows_before, rows_after, rows_added) per warehouse table."""
-    out = None
+    counts = None
     for t in WAREHOUSE_TABLES:
-        b = before[t].agg(F.count(F.lit(1)).alias("rows_before"))
-        a = after[t].agg(F.count(F.lit(1)).alias("rows_after"))
-        row = b.join(a, how="inner").select(F.lit(t).alias("table_name"), "rows_before", "rows_after",
-                                            (F.col("rows_after") - F.col("rows_before")).alias("rows_added"))
-        out = row if out is None else out.unionByName(row)
-    return out
+        for kind, tables in (("before", before), ("after", after)):
+            row = tables[t].agg(F.count(F.lit(1)).alias("n")).select(
+                F.lit(t).alias("table_name"), F.lit(kind).alias("kind"), "n")
+            counts = row if counts is None else counts.unionByName(row)
+    totals = counts.groupBy("table_name").agg(
+        F.sum(F.when(F.col("kind") == "before", F.col("n"))).alias("rows_before"),
+        F.sum(F.when(F.col("kind") == "after", F.col("n"))).alias("rows_after"))
+    return totals.select("table_name", F.col("rows_before").cast("bigint"), F.col("rows_after").cast("bigint"),
+                         (F.col("rows_after") - F.col("rows_before")).cast("bigint").alias("rows_added"))
 
 
 def load_warehouse(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -229,8 +239,8 @@ def load_warehouse(spark: SparkSession, folder: str, out_dir: str | None = None)
     """
     out_dir = out_dir or fresh_dir(spark, "load-warehouse")
     wh = read_tables(spark, folder, WAREHOUSE_TABLES)
-    written = load_into(spark, wh, read_table(spark, folder, "roster_rows"),
-                        read_table(spark, folder, "stat_cells"), out_dir)
+    written, _ = load_into(spark, wh, read_table(spark, folder, "roster_rows"),
+                           read_table(spark, folder, "stat_cells"), out_dir)
     return load_summary(wh, written)
 
 
@@ -265,12 +275,14 @@ def load_snapshot_runs(spark: SparkSession, folder: str, out_dir: str | None = N
         finished = {r[0] for r in done.select("scrape_run").collect()}
         if last is not None:
             current = last["warehouse"]
+    violations = None
     for run in runs:
         if run in finished:
             continue
         wh = read_tables(spark, current, WAREHOUSE_TABLES)
         target = f"{out_dir}/run-{run}-{uuid.uuid4().hex}"
-        written = load_into(spark, wh, rows.filter(F.col("scrape_run") == run), cells, target)
+        written, violations = load_into(spark, wh, rows.filter(F.col("scrape_run") == run), cells, target,
+                                        before_violations=violations)
         staged = f"{target}/staged"
         counts = {t: written[t].count() for t in ("player_dim", "roster_fact", "stat_fact")}
         spark.createDataFrame(

@@ -84,8 +84,8 @@ def test_load_twice_changes_nothing(spark, data_dir):
     rows = spark.read.parquet(f"{data_dir}/roster_rows.parquet")
     cells = spark.read.parquet(f"{data_dir}/stat_cells.parquet")
     from rosterlake.session import fresh_dir
-    once = loading.load_into(spark, wh, rows, cells, fresh_dir(spark, "load-once"))
-    twice = loading.load_into(spark, once, rows, cells, fresh_dir(spark, "load-twice"))
+    once, checked = loading.load_into(spark, wh, rows, cells, fresh_dir(spark, "load-once"))
+    twice, _ = loading.load_into(spark, once, rows, cells, fresh_dir(spark, "load-twice"), before_violations=checked)
     for t in loading.WAREHOUSE_TABLES:
         assert once[t].exceptAll(twice[t]).count() == 0 and twice[t].exceptAll(once[t]).count() == 0, t
     # Existing players keep their ids and rows.
