@@ -134,3 +134,28 @@ def union_ragged(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def normalize_names(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Replace text columns by their column-name form (see ``normalize_name``)."""
+    return df.select([normalize_name(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+def coerce_columns(df: DataFrame, cols: Sequence[str], kind: str = "double") -> DataFrame:
+    """Parse text columns as numbers ('int', 'bigint' or 'double'); unparsable text is NULL."""
+    from ..functions.text import parse_number
+    return df.select([parse_number(c, kind).alias(c) if c in cols else F.col(c) for c in df.columns])
+
+
+ROSTER_FACT_COLUMNS = ["year", "team_name", "player_name", "player_hometown", "position_name",
+                       "year_in_school", "height", "weight"]
+
+
+def split_fact_tables(player_seasons: DataFrame, measures: Sequence[str] = STAT_MEASURES
+                      ) -> tuple[DataFrame, DataFrame]:
+    """Split wide player-season rows into (roster facts, statistics facts), both
+    keyed by names and de-duplicated; statistics rows without any measure are dropped."""
+    roster = player_seasons.select(*ROSTER_FACT_COLUMNS).distinct()
+    present = [m for m in measures if m in player_seasons.columns]
+    stats = drop_empty_rows(player_seasons.select("year", "player_name", "player_hometown", *present), present)
+    return roster, stats.distinct()

@@ -50,6 +50,26 @@ def write_tables(tables: dict[str, DataFrame], folder: str, mode: str = "errorif
             for name, df in tables.items()}
 
 
+def conform_to_schema(df: DataFrame, name: str, renames: dict[str, str] | None = None,
+                      constants: dict[str, object] | None = None) -> DataFrame:
+    """Rename columns, add constants, keep only the table's columns.
+
+    Raises when a natural-key column of the table is missing after renaming,
+    since such rows could never be matched on load.
+    """
+    from pyspark.sql import functions as F
+
+    spec = SPECS[name]
+    if renames:
+        df = df.withColumnsRenamed(renames)
+    for col, value in (constants or {}).items():
+        df = df.withColumn(col, F.lit(value))
+    missing = [k for k in spec.natural_key if k not in df.columns and k != spec.surrogate_key]
+    if missing:
+        raise ValueError(f"{name}: key columns missing: {missing}")
+    return conform(df, name)
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select a table's declared columns in declared order, cast to declared types.
 
