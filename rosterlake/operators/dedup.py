@@ -39,6 +39,8 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     NULL keys group together.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
+    if not order and not rest:
+        return df.select(*keys).distinct()
     packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
     return (df.groupBy(*keys).agg(F.min(packed).alias("_first"))
             .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in list(order) + rest])

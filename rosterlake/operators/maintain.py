@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from ..functions.text import trim_ws
 from ..schema import SPECS, TableSpec
+from .dedup import first_per_key
 from ..session import work_dir
 
 
@@ -98,12 +99,15 @@ def insert_if_absent(table: DataFrame, batch: DataFrame, keys: Sequence[str], id
                      order: Sequence[Column] | None = None) -> tuple[DataFrame, DataFrame]:
     """Append batch rows whose key is new, using only the table's columns.
 
-    The batch is reduced to one row per key first; existing rows never change.
+    The batch is reduced to one row per key first (the lowest by the other
+    columns, so reruns pick the same row); existing rows never change.
     With ``id_col`` new rows get increasing ids in ``order`` (default: the keys
     ascending, NULL first). Returns (next table, inserted rows).
     """
     shared = [c for c in table.columns if c in batch.columns and c != id_col]
-    fresh = new_rows(batch.select(*shared).dropDuplicates(list(keys)), table, keys)
+    rest = [c for c in shared if c not in keys]
+    one_per_key = first_per_key(batch.select(*shared), list(keys), rest)
+    fresh = new_rows(one_per_key, table, keys)
     if id_col:
         order = order or [F.col(k).asc_nulls_first() for k in keys]
         fresh = assign_surrogate_keys(fresh, table, id_col, order)
@@ -132,8 +136,7 @@ def sheet_changes(sheet: DataFrame, key: str = "player_id", flag: str = "flag",
 
 def consistent_changes(changes: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split changes into one agreed value per key, and keys whose values disagree."""
-    per_key = changes.groupBy(key).agg(F.min("code").alias("lo"), F.max("code").alias("hi"),
-                                       F.first("value").alias("value"))
+    per_key = changes.groupBy(key).agg(F.min("code").alias("lo"), F.max("code").alias("hi"))
     agreed = per_key.filter(F.col("lo") == F.col("hi")).select(
         key, F.when(F.col("lo") == -1, F.lit(None).cast("boolean"))
         .otherwise(F.col("lo") == 1).alias("value"))
