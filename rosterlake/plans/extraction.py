@@ -113,6 +113,42 @@ def assemble_player_seasons(spark: SparkSession, folder: str) -> DataFrame:
                     *STAT_MEASURES))
 
 
+def stat_coverage_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Per season and position: roster entries, how many link a player page,
+    how many of those pages are usable now, and how many have statistic cells.
+
+    Sizes the re-fetch work of a scrape: entries whose page is linked but not
+    usable, or usable but without statistics, are the ones to fetch again.
+    Positions are compared trimmed and upper-cased.
+    """
+    rows = read_table(spark, folder, "roster_rows").distinct()
+    status = extract.resolve_pages(rows, _pages(spark, folder)).select("url", "status")
+    with_cells = read_table(spark, folder, "stat_cells").select(F.col("page_url").alias("url")).distinct() \
+        .withColumn("has_cells", F.lit(True))
+    joined = (rows.select("year", F.upper(F.trim("position_name")).alias("position_name"), "url")
+              .join(status, "url", "left").join(with_cells, "url", "left"))
+    return (joined.groupBy("year", "position_name")
+            .agg(F.count(F.lit(1)).alias("entries"), F.count("url").alias("linked"),
+                 F.count_if(F.col("status") == "ok").alias("usable"),
+                 F.count_if(F.col("has_cells")).alias("with_stats"))
+            .select("year", "position_name", *[F.col(c).cast("bigint") for c in
+                                                ("entries", "linked", "usable", "with_stats")]))
+
+
+STAT_COVERAGE_BY_SEASON_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM roster_rows),
+cur AS (SELECT url, CASE WHEN http_status = 200 AND html IS NOT NULL AND length(html) > 0 THEN 'ok' ELSE 'empty' END AS status
+        FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) AS rn FROM site_pages)
+        WHERE rn = 1),
+cells AS (SELECT DISTINCT page_url AS url FROM stat_cells)
+SELECT r.year, upper(trim(r.position_name)) AS position_name, CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(r.url) AS BIGINT) AS linked,
+       CAST(count(*) FILTER (WHERE c.status = 'ok') AS BIGINT) AS usable,
+       CAST(count(*) FILTER (WHERE s.url IS NOT NULL) AS BIGINT) AS with_stats
+FROM rows r LEFT JOIN cur c ON c.url = r.url LEFT JOIN cells s ON s.url = r.url
+GROUP BY r.year, upper(trim(r.position_name))"""
+
+
 RESOLVE_PAGES_SQL = """
 WITH wanted AS (SELECT DISTINCT url FROM roster_rows WHERE url IS NOT NULL),
 cur AS (SELECT url, page_id, http_status, html FROM (

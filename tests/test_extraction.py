@@ -142,3 +142,13 @@ def test_extraction_jobs_run_on_stored_pages(spark, data_dir):
     assert cells.filter(F.col("caption").isNull() | (F.col("caption") == "")).count() == 0
     seasons = extraction.extract_team_seasons(spark, data_dir)
     assert seasons.groupBy("year", "conference_name", "team_name").count().filter("count > 1").count() == 0
+
+
+def test_stat_coverage_matches_sql(spark, data_dir):
+    assert_matches_sql(extraction.stat_coverage_by_season(spark, data_dir), data_dir,
+                       extraction.STAT_COVERAGE_BY_SEASON_SQL)
+
+
+def test_stat_coverage_matches_sql_on_odd_rows(spark, odd_dir):
+    assert_matches_sql(extraction.stat_coverage_by_season(spark, odd_dir), odd_dir,
+                       extraction.STAT_COVERAGE_BY_SEASON_SQL)
