@@ -110,7 +110,11 @@ def insert_if_absent(table: DataFrame, batch: DataFrame, keys: Sequence[str], id
     fresh = new_rows(one_per_key, table, keys)
     if id_col:
         order = order or [F.col(k).asc_nulls_first() for k in keys]
-        fresh = assign_surrogate_keys(fresh, table, id_col, order)
+        # Numbering runs several jobs; a batch with nothing new skips them.
+        if fresh.isEmpty():
+            fresh = fresh.withColumn(id_col, F.lit(None).cast("bigint"))
+        else:
+            fresh = assign_surrogate_keys(fresh, table, id_col, order)
     types = {f.name: f.dataType for f in table.schema.fields}
     inserted = fresh.select([
         (F.col(c) if c in fresh.columns else F.lit(None)).cast(types[c]).alias(c) for c in table.columns])

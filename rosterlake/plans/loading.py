@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ..functions.text import trim_ws
 from ..operators import clean, cohort, dedup, maintain
 from ..schema import ROSTER_ROWS, SPECS, STAT_MEASURES
-from ..session import fresh_dir
+from ..session import fresh_dir, work_dir
 from ..sources import delimited, snapshot
 from ..sources.tables import conform, read_table, read_tables, write_tables
 
@@ -86,7 +86,11 @@ def player_targets(players: DataFrame, batch: DataFrame) -> tuple[DataFrame, Dat
     pairs = batch.select(*PLAYER_KEY).filter(F.col("player_name").isNotNull()).distinct()
     exact = maintain.resolve_player_keys(pairs, players.select("player_id", *PLAYER_KEY), PLAYER_KEY)
     exact = exact.groupBy(*PLAYER_KEY).agg(F.min("player_id").alias("player_id"))
-    fresh = maintain.new_rows(pairs, players, PLAYER_KEY)
+    work_dir(players.sparkSession)
+    fresh = maintain.new_rows(pairs, players, PLAYER_KEY).checkpoint()
+    if fresh.isEmpty():
+        mapping = exact.select(*PLAYER_KEY, F.col("player_id").alias("target"))
+        return players.limit(0), mapping
     top = maintain.max_id(players, "player_id")
     order = [F.col("player_name").asc_nulls_first(), F.col("player_hometown").asc_nulls_first()]
     provisional = maintain.sequence_ids(fresh, order, top, "player_id")
