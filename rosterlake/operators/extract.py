@@ -11,10 +11,12 @@ expressions.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -23,6 +25,10 @@ from ..functions import html as H
 from ..functions.text import parse_int
 from ..schema import ROSTER_FIELDS
 
+# The HTML step runs in Python workers. Its code travels with the tasks
+# (pickled by value), so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
 BASE_URL = "http://stats.example"
 
 # Url shapes of the stored page kinds.
