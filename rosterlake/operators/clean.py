@@ -85,25 +85,44 @@ def split_labels(sheet: DataFrame) -> DataFrame:
     return sheet.select("player_id", "flag", action.alias("action"), new_flag.alias("new_flag"))
 
 
-def pivot_stats(cells: DataFrame, fields: Sequence[str] = STAT_MEASURES,
-                aliases: dict[str, str] | None = None) -> DataFrame:
-    """One row per page with one column per listed measure.
-
-    Each column holds the number of the page's last cell of that name, last by
-    (scraped_at, cell_pos, cell_id); unparsable text gives NULL. The value
-    list is passed to the pivot, so no discovery scan runs, and ``max_by`` is
-    combined map-side, so a page scraped over and over does not land whole in
-    one task.
+def last_stat_values(cells: DataFrame, fields: Sequence[str] = STAT_MEASURES,
+                     aliases: dict[str, str] | None = None) -> DataFrame:
+    """(page_url, stat_name, value): each page's last cell per listed measure.
+
+    Last is by (scraped_at, cell_pos, cell_id); unparsable text gives NULL.
+    Cells of unlisted measures fold into one row per page with a NULL name
+    and value, so every page with a captioned cell keeps a row. ``max_by`` is
+    combined map-side, so a page scraped over and over does not land whole
+    in one task.
     """
+    name = stat_name("caption", "header", aliases)
+    listed = name.isin(list(fields))
     named = (cells.filter(F.col("caption").isNotNull())
              .select("page_url",
-                     stat_name("caption", "header", aliases).alias("stat_name"),
-                     parse_double("value").alias("value_double"),
+                     F.when(listed, name).alias("stat_name"),
+                     F.when(listed, parse_double("value")).alias("value_double"),
                      F.struct("scraped_at", "cell_pos", "cell_id").alias("ord")))
-    return (named.groupBy("page_url")
-            .pivot("stat_name", list(fields))
-            .agg(F.max_by("value_double", "ord")))
+    return named.groupBy("page_url", "stat_name").agg(F.max_by("value_double", "ord").alias("value"))
+
 
+def pivot_stats(cells: DataFrame, fields: Sequence[str] = STAT_MEASURES,
+                aliases: dict[str, str] | None = None, drop_empty: bool = False) -> DataFrame:
+    """One row per page with one column per listed measure.
+
+    Each column holds the number of the page's last cell of that name (see
+    ``last_stat_values``). With ``drop_empty`` pages without any number are
+    left out. Whether a page has a number is an aggregate of the same
+    group-by, so the filter tests one column: a filter over every measure
+    would be pushed below the measure aliases, where the optimizer's
+    constraint inference grows exponentially with the number of measures.
+    """
+    fields = list(fields)
+    last = last_stat_values(cells, fields, aliases)
+    measures = [F.max(F.when(F.col("stat_name") == f, F.col("value"))).alias(f) for f in fields]
+    wide = last.groupBy("page_url").agg(*measures, F.max(F.col("value").isNotNull()).alias("_any"))
+    if drop_empty:
+        wide = wide.filter(F.col("_any"))
+    return wide.drop("_any")
 
 def build_image_manifest(worklist: DataFrame, keyword: str = "football", n: int = 3) -> DataFrame:
     """(player_id, i, query, file_name) for the images of each worklist player.

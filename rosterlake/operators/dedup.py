@@ -232,6 +232,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
     Min-label propagation with shortcutting: each round a node takes the
     smallest label among itself and its neighbours, then the label of its
     label, so rounds grow with the logarithm of a component's diameter.
+    Only nodes with an edge take part in the rounds; every other node is
+    its own component and is added at the end.
     Rounds are cached, and every ``checkpoint_every`` rounds the labels are
     checkpointed into the session's checkpoint folder, so the plan stays
     short and a lost executor recomputes at most that many rounds. Only the
@@ -242,7 +244,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
     work_dir(spark)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select(F.col("player_id").alias("id"), F.col("player_id").alias("label")).distinct().checkpoint()
+    linked = und.select(F.col("src").alias("id")).distinct()
+    labels = linked.select("id", F.col("id").alias("label")).checkpoint()
+    alone = (nodes.select(F.col("player_id").alias("id")).distinct()
+             .join(linked, "id", "left_anti").select("id", F.col("id").alias("label")))
     rounds = 0
     while True:
         offers = (und.join(labels.withColumnRenamed("id", "src"), "src")
@@ -262,7 +267,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
         labels.unpersist()
         labels = updated.select("id", "label")
         if changed == 0:
-            return labels
+            return labels.unionByName(alone)
 
 
 def player_identity_clusters(players: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:

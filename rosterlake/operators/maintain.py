@@ -96,17 +96,20 @@ def assign_surrogate_keys(new: DataFrame, table: DataFrame, id_col: str,
 
 
 def insert_if_absent(table: DataFrame, batch: DataFrame, keys: Sequence[str], id_col: str | None = None,
-                     order: Sequence[Column] | None = None) -> tuple[DataFrame, DataFrame]:
+                     order: Sequence[Column] | None = None,
+                     one_row_per_key: bool = False) -> tuple[DataFrame, DataFrame]:
     """Append batch rows whose key is new, using only the table's columns.
 
     The batch is reduced to one row per key first (the lowest by the other
-    columns, so reruns pick the same row); existing rows never change.
+    columns, so reruns pick the same row) unless the caller states that it
+    already holds one row per key; existing rows never change.
     With ``id_col`` new rows get increasing ids in ``order`` (default: the keys
     ascending, NULL first). Returns (next table, inserted rows).
     """
     shared = [c for c in table.columns if c in batch.columns and c != id_col]
     rest = [c for c in shared if c not in keys]
-    one_per_key = first_per_key(batch.select(*shared), list(keys), rest)
+    one_per_key = (batch.select(*shared) if one_row_per_key
+                   else first_per_key(batch.select(*shared), list(keys), rest))
     fresh = new_rows(one_per_key, table, keys)
     if id_col:
         order = order or [F.col(k).asc_nulls_first() for k in keys]

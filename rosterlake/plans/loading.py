@@ -122,7 +122,7 @@ def _with_player_ids(rows: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def page_statistics(cells: DataFrame, fields=STAT_MEASURES) -> DataFrame:
     """One row per player page with its measures; rows with no measure dropped."""
-    return clean.drop_empty_rows(clean.pivot_stats(cells, fields), list(fields))
+    return clean.pivot_stats(cells, fields, drop_empty=True)
 
 
 def tidy_roster_rows(rows: DataFrame) -> DataFrame:
@@ -175,7 +175,8 @@ def load_snapshot(wh: dict[str, DataFrame], roster_rows: DataFrame, stat_cells:
     # one row per key is kept by a fixed order, so every load picks the same.
     roster, nxt["rejected_roster_facts"] = maintain.valid_rows(conform(facts, "roster_fact"), SPECS["roster_fact"])
     roster = dedup.first_per_key(roster, ROSTER_KEY, ["year_in_school", "height", "weight"])
-    nxt["roster_fact"], _ = maintain.insert_if_absent(wh["roster_fact"], roster, ROSTER_KEY)
+    nxt["roster_fact"], _ = maintain.insert_if_absent(wh["roster_fact"], roster, ROSTER_KEY,
+                                                      one_row_per_key=True)
 
     pages = rows.filter(F.col("url").isNotNull()).select(
         F.col("url").alias("page_url"), "year", *PLAYER_KEY).distinct()
@@ -184,7 +185,8 @@ def load_snapshot(wh: dict[str, DataFrame], roster_rows: DataFrame, stat_cells:
     stats = dedup.first_per_key(stats.select("player_id", "year", "page_url", *STAT_MEASURES),
                                 ["player_id", "year"], ["page_url"])
     stat_rows = conform(stats, "stat_fact")
-    nxt["stat_fact"], _ = maintain.insert_if_absent(wh["stat_fact"], stat_rows, ["player_id", "year"])
+    nxt["stat_fact"], _ = maintain.insert_if_absent(wh["stat_fact"], stat_rows, ["player_id", "year"],
+                                                    one_row_per_key=True)
     return nxt
 
 
