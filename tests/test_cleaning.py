@@ -128,3 +128,35 @@ def test_build_image_manifest_without_comma(spark):
     assert got[(1, 0)] == ("Madonna football Alder", "Madonna_Alder_0.jpeg")
     assert got[(2, 2)] == ("Sam Vale football Birch", "Vale_Sam_Birch_2.jpeg")
     assert len(got) == 6
+
+
+def _cells(spark, rows):
+    # Made-up statistic cells: (cell_id, page_url, caption, header, value, cell_pos).
+    return spark.createDataFrame(
+        [(i, url, cap, head, val, pos, None) for i, (url, cap, head, val, pos) in enumerate(rows)],
+        "cell_id long, page_url string, caption string, header string, value string, cell_pos int, "
+        "scraped_at timestamp")
+
+
+def test_pivot_drop_empty_matches_row_filter(spark):
+    rows = [("/a", "Passing", "Yards", "12", 1), ("/a", "Passing", "Yards", "n/a", 2),  # last cell unparsable
+            ("/b", "Kicking", "Longest Kick Ever", "40", 1),                        # only an unlisted measure
+            ("/c", "Passing", "Yards", "0", 1), ("/c", "Rushing", "Touchdown", "3", 2),
+            ("/d", None, "Yards", "7", 1)]                                             # no caption
+    cells = _cells(spark, rows)
+    plain = clean.pivot_stats(cells)
+    assert sorted(r.page_url for r in plain.collect()) == ["/a", "/b", "/c"]
+    kept = clean.pivot_stats(cells, drop_empty=True)
+    by_filter = clean.drop_empty_rows(plain, list(clean.STAT_MEASURES))
+    assert sorted(kept.collect()) == sorted(by_filter.collect())
+    assert [(r.page_url, r.passing_yards, r.rushing_touchdown) for r in kept.collect()] == [("/c", 0.0, 3.0)]
+
+
+def test_pivot_drop_empty_filters_one_column(spark):
+    cells = _cells(spark, [("/a", "Passing", "Yards", "12", 1)])
+    kept = clean.pivot_stats(cells, drop_empty=True)
+    wide = kept.select("page_url", *[kept[m].cast("double").alias(m) for m in clean.STAT_MEASURES])
+    plan = wide._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert any("_any" in line for line in filters)
+    assert not [line for line in filters if any(m in line for m in clean.STAT_MEASURES)]
