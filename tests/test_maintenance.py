@@ -63,3 +63,13 @@ def test_constraint_gate_raises(spark):
     v = spark.createDataFrame([("team_dim", "primary_key", 2)], "table_name string, rule string, violations long")
     with pytest.raises(ValueError):
         maintain.assert_constraints(v)
+
+
+def test_insert_if_absent_one_row_per_key_matches_reduction(spark):
+    # Made-up team names; the batch already holds one row per name.
+    table = spark.createDataFrame([(1, "Alder"), (2, "Birch")], "team_id long, team_name string")
+    batch = spark.createDataFrame([("Cedar",), ("Alder",), ("Dogwood",)], "team_name string")
+    got = [sorted(tuple(r) for r in maintain.insert_if_absent(table, batch, ["team_name"], "team_id",
+                                                              one_row_per_key=flag)[1].collect())
+           for flag in (False, True)]
+    assert got[0] == got[1] == [(3, "Cedar"), (4, "Dogwood")]
