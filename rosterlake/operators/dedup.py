@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.similarity import MATCH_THRESHOLD, hometown_scores, split_hometown
+from ..session import work_dir
 
 
 def distinct_dimension(rows: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
@@ -229,6 +230,8 @@ def identity_links(players: DataFrame, threshold: float = MATCH_THRESHOLD) -> tu
 def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """(id, label): the smallest id reachable from each node.
 
+    ``nodes`` has a column id, ``edges`` the columns src and dst.
+
     Min-label propagation with shortcutting: each round a node takes the
     smallest label among itself and its neighbours, then the label of its
     label, so rounds grow with the logarithm of a component's diameter.
@@ -239,16 +242,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
     short and a lost executor recomputes at most that many rounds. Only the
     count of changed labels reaches the driver.
     """
-    spark = nodes.sparkSession
-    from ..session import work_dir
-    work_dir(spark)
+    work_dir(nodes.sparkSession)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
     linked = und.select(F.col("src").alias("id")).distinct()
     labels = linked.select("id", F.col("id").alias("label")).checkpoint()
-    alone = (nodes.select(F.col("player_id").alias("id")).distinct()
-             .join(linked, "id", "left_anti").select("id", F.col("id").alias("label")))
-    rounds = 0
+    alone = nodes.select("id").distinct().join(linked, "id", "left_anti").select("id", F.col("id").alias("label"))
+    rounds, held = 0, None
     while True:
         offers = (und.join(labels.withColumnRenamed("id", "src"), "src")
                   .groupBy("dst").agg(F.min("label").alias("offer")))
@@ -259,12 +259,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: i
         updated = (spread.join(hop, "label", "left")
                    .select("id", F.least("label", F.coalesce("hop", "label")).alias("label"), "before"))
         rounds += 1
-        if rounds % checkpoint_every == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.persist()
+        written = rounds % checkpoint_every == 0
+        updated = updated.checkpoint() if written else updated.persist()
         changed = updated.filter(F.col("label") < F.col("before")).count()
-        labels.unpersist()
+        if held is not None:
+            held.unpersist()
+        held = None if written else updated
         labels = updated.select("id", "label")
         if changed == 0:
             return labels.unionByName(alone)
@@ -274,5 +274,5 @@ def player_identity_clusters(players: DataFrame, threshold: float = MATCH_THRESH
     """(player_id, cluster_id): connected components of the same-person links,
     within each name; cluster_id is the smallest id of the cluster."""
     nodes, edges = identity_links(players, threshold)
-    comps = connected_components(nodes, edges)
+    comps = connected_components(nodes.withColumnRenamed("player_id", "id"), edges)
     return comps.select(F.col("id").alias("player_id"), F.col("label").alias("cluster_id"))
