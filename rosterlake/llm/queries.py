@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import bpe, exact, leaks, token_files
+from . import bpe, exact, leaks, licenses, token_files, toxicity
 
 
 def _vocabulary(name: str) -> str:
@@ -36,3 +36,14 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the words that it shares with benchmark items."""
     return leaks.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its expected severity, learned from the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    return toxicity.severities(docs, toxicity.fit(docs, read_table(spark, folder, "labels")))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the licences that it names."""
+    return licenses.license_report(read_table(spark, folder, "documents"))
