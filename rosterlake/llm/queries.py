@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import bpe, exact, leaks, licenses, token_files, toxicity
+from . import bpe, exact, jaccard, leaks, licenses, main_text, token_files, toxicity
 
 
 def _vocabulary(name: str) -> str:
@@ -47,3 +47,13 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the licences that it names."""
     return licenses.license_report(read_table(spark, folder, "documents"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.main_texts(read_table(spark, folder, "pages"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies by four-word shingles."""
+    return jaccard.near_copies(read_table(spark, folder, "documents"), words=4, percent=85)
