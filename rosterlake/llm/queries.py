@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import bpe, exact, jaccard, leaks, licenses, main_text, token_files, toxicity
+from . import bpe, exact, jaccard, leaks, licenses, lines, main_text, token_files, toxicity
 
 
 def _vocabulary(name: str) -> str:
@@ -57,3 +57,8 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies by four-word shingles."""
     return jaccard.near_copies(read_table(spark, folder, "documents"), words=4, percent=85)
+
+
+def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its lines that repeat an earlier one but for two edits."""
+    return lines.similar_lines(read_table(spark, folder, "documents"))
