@@ -85,18 +85,18 @@ def split_labels(sheet: DataFrame) -> DataFrame:
     return sheet.select("player_id", "flag", action.alias("action"), new_flag.alias("new_flag"))
 
 
-def last_stat_values(cells: DataFrame, fields: Sequence[str] = STAT_MEASURES,
+def last_stat_values(cells: DataFrame, fields: Sequence[str] | None = STAT_MEASURES,
                      aliases: dict[str, str] | None = None) -> DataFrame:
     """(page_url, stat_name, value): each page's last cell per listed measure.
 
-    Last is by (scraped_at, cell_pos, cell_id); unparsable text gives NULL.
+    Without ``fields`` every measure is listed. Last is by (scraped_at, cell_pos, cell_id); unparsable text gives NULL.
     Cells of unlisted measures fold into one row per page with a NULL name
     and value, so every page with a captioned cell keeps a row. ``max_by`` is
     combined map-side, so a page scraped over and over does not land whole
     in one task.
     """
     name = stat_name("caption", "header", aliases)
-    listed = name.isin(list(fields))
+    listed = F.lit(True) if fields is None else name.isin(list(fields))
     named = (cells.filter(F.col("caption").isNotNull())
              .select("page_url",
                      F.when(listed, name).alias("stat_name"),
@@ -106,7 +106,8 @@ def last_stat_values(cells: DataFrame, fields: Sequence[str] = STAT_MEASURES,
 
 
 def pivot_stats(cells: DataFrame, fields: Sequence[str] = STAT_MEASURES,
-                aliases: dict[str, str] | None = None, drop_empty: bool = False) -> DataFrame:
+                aliases: dict[str, str] | None = None, drop_empty: bool = False,
+                others: str | None = None) -> DataFrame:
     """One row per page with one column per listed measure.
 
     Each column holds the number of the page's last cell of that name (see
@@ -114,11 +115,17 @@ def pivot_stats(cells: DataFrame, fields: Sequence[str] = STAT_MEASURES,
     left out. Whether a page has a number is an aggregate of the same
     group-by, so the filter tests one column: a filter over every measure
     would be pushed below the measure aliases, where the optimizer's
-    constraint inference grows exponentially with the number of measures.
+    constraint inference grows exponentially with the number of measures. ``others``
+    names a column for the numbers of all other measures, as (name, value)
+    sorted by name.
     """
     fields = list(fields)
-    last = last_stat_values(cells, fields, aliases)
+    last = last_stat_values(cells, None if others else fields, aliases)
     measures = [F.max(F.when(F.col("stat_name") == f, F.col("value"))).alias(f) for f in fields]
+    if others:
+        more = ~F.col("stat_name").isin(fields) & F.col("value").isNotNull()
+        measures.append(F.array_sort(F.collect_list(F.when(
+            more, F.struct(F.col("stat_name").alias("name"), "value")))).alias(others))
     wide = last.groupBy("page_url").agg(*measures, F.max(F.col("value").isNotNull()).alias("_any"))
     if drop_empty:
         wide = wide.filter(F.col("_any"))

@@ -1,12 +1,12 @@
 """Page extraction: stored web pages -> typed rows.
 
 Each job takes a table of stored pages ``(page_id, url, fetched_at,
-http_status, html)``. Pages are first narrowed by url (pushed to the scan),
-then reduced to each url's current copy with one map-side-combined
-aggregate. A small Python step parses the HTML of each page inside Arrow
-batches (``mapInPandas``) and emits raw strings with document-order
-ordinals; splitting, typing, joining and de-duplication are Spark
-expressions.
+http_status, html)``. A small Python step parses the usable pages of one kind
+straight after the scan, inside Arrow batches (``mapInPandas``), and emits raw
+strings with document-order ordinals. Which copy of a url is current is found
+from the narrow columns; the rows of older copies are dropped afterwards, so
+page bodies never enter a shuffle. Splitting, typing, joining and
+de-duplication are Spark expressions.
 """
 
 from __future__ import annotations
@@ -40,18 +40,14 @@ PLAYER_PAGE = r"^/([0-9]+)/player/([^/]+)/([^/]+)/index\.html$"
 IMAGE_SEARCH = r"^/images/search"
 
 
-def current_pages(pages: DataFrame, url_pattern: str | None = None) -> DataFrame:
-    """Each url's current copy: latest fetched_at, ties to the highest page_id.
+def current_page_ids(pages: DataFrame) -> DataFrame:
+    """(page_id) of each url's current copy: latest fetched_at, ties to the highest page_id.
 
-    ``max`` over a struct led by (fetched_at, page_id) is combined map-side,
-    so a url fetched many times never gathers in one task. The url filter is
-    applied before the aggregate and reaches the Parquet scan.
+    ``max`` over a struct is combined map-side, so a url fetched many times
+    never gathers in one task.
     """
-    if url_pattern is not None:
-        pages = pages.filter(F.col("url").rlike(url_pattern))
-    latest = F.max(F.struct("fetched_at", "page_id", "http_status", "html")).alias("c")
-    return pages.groupBy("url").agg(latest).select(
-        "url", "c.page_id", "c.fetched_at", "c.http_status", "c.html")
+    return (pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("c"))
+            .select("c.page_id"))
 
 
 def usable(pages: DataFrame) -> DataFrame:
@@ -59,22 +55,20 @@ def usable(pages: DataFrame) -> DataFrame:
     return pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull() & (F.length("html") > 0))
 
 
-def usable_current(pages: DataFrame, url_pattern: str) -> DataFrame:
-    return usable(current_pages(pages, url_pattern)).select(F.col("url").alias("page_url"), "html")
-
-
-def _parse_pages(pages: DataFrame, emit: Callable[[str, H.Element], Iterable[tuple]], schema: str) -> DataFrame:
-    """Run ``emit(page_url, tree)`` over every page in Arrow batches."""
-    columns = [part.strip().split(" ")[0] for part in _split_schema(schema)]
+def _parse_pages(pages: DataFrame, url_pattern: str, emit: Callable[[str, H.Element], Iterable[tuple]], schema: str) -> DataFrame:
+    """Rows that ``emit(page_url, tree)`` gives for the current, usable pages of one kind."""
+    columns = ["page_id", *(part.strip().split(" ")[0] for part in _split_schema(schema))]
+    kind = pages.filter(F.col("url").rlike(url_pattern))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows: list[tuple] = []
-            for url, body in zip(pdf["page_url"], pdf["html"]):
-                rows.extend(emit(url, H.parse(body)))
+            for page_id, url, body in zip(pdf["page_id"], pdf["url"], pdf["html"]):
+                rows.extend((page_id, *row) for row in emit(url, H.parse(body)))
             yield pd.DataFrame.from_records(rows, columns=columns)
 
-    return pages.select("page_url", "html").mapInPandas(run, schema)
+    parsed = usable(kind).select("page_id", "url", "html").mapInPandas(run, f"page_id bigint, {schema}")
+    return parsed.join(current_page_ids(kind), "page_id", "left_semi").drop("page_id")
 
 
 def _split_schema(schema: str) -> list[str]:
@@ -175,10 +169,10 @@ def _image_sources(url: str, root: H.Element):
 
 # --- Spark jobs --------------------------------------------------------------
 
-def element_lines(pages: DataFrame, element_id: str) -> DataFrame:
+def element_lines(pages: DataFrame, url_pattern: str, element_id: str) -> DataFrame:
     """(page_url, line_no, line, norm): text lines of an element by id, with
     the NFKD-normalised trimmed form of each line."""
-    return _parse_pages(pages, _element_lines(element_id),
+    return _parse_pages(pages, url_pattern, _element_lines(element_id),
                         "page_url string, line_no int, line string, norm string")
 
 
@@ -189,7 +183,7 @@ def _kept_ordinal(df: DataFrame) -> DataFrame:
 
 def extract_seasons(pages: DataFrame) -> DataFrame:
     """(page_url, ordinal, season) from the 'seasons' element of conference index pages."""
-    lines = element_lines(usable_current(pages, CONFERENCE_INDEX), "seasons").filter(F.col("norm") != "")
+    lines = element_lines(pages, CONFERENCE_INDEX, "seasons").filter(F.col("norm") != "")
     return (_kept_ordinal(lines)
             .select("page_url", "ordinal", parse_int("line").alias("season"))
             .filter(F.col("season").isNotNull()))
@@ -197,7 +191,7 @@ def extract_seasons(pages: DataFrame) -> DataFrame:
 
 def extract_conferences(pages: DataFrame, heading: str = "Conferences") -> DataFrame:
     """(year, ordinal, conference_name): lines of the 'conferences' element."""
-    lines = (element_lines(usable_current(pages, CONFERENCE_INDEX), "conferences")
+    lines = (element_lines(pages, CONFERENCE_INDEX, "conferences")
              .filter((F.col("norm") != "") & (F.col("norm") != heading)))
     return _kept_ordinal(lines).select(
         F.regexp_extract("page_url", CONFERENCE_INDEX, 1).cast("int").alias("year"),
@@ -213,14 +207,14 @@ def absolute_url(href: Column, base: str = BASE_URL) -> Column:
 
 def extract_links(pages: DataFrame, base: str = BASE_URL) -> DataFrame:
     """(page_url, ordinal, link_text, link_url) for anchors in roster containers."""
-    links = _parse_pages(usable_current(pages, ROSTER_PAGE), _roster_links,
+    links = _parse_pages(pages, ROSTER_PAGE, _roster_links,
                          "page_url string, ordinal int, link_text string, href string")
     return links.select("page_url", "ordinal", "link_text", absolute_url(F.col("href"), base).alias("link_url"))
 
 
 def extract_teams(pages: DataFrame) -> DataFrame:
     """(page_url, ordinal, year, conference_name, team_name, index_url, roster_url)."""
-    teams = _parse_pages(usable_current(pages, TEAM_INDEX), _conference_teams,
+    teams = _parse_pages(pages, TEAM_INDEX, _conference_teams,
                          "page_url string, ordinal int, conference_name string, team_name string, index_url string")
     return teams.select(
         "page_url", "ordinal", F.regexp_extract("page_url", TEAM_INDEX, 1).cast("int").alias("year"),
@@ -238,14 +232,14 @@ def split_record(record: Column) -> tuple[Column, Column]:
 
 def extract_team_records(pages: DataFrame) -> DataFrame:
     """(page_url, games_won, games_lost) from each team page's record table."""
-    recs = _parse_pages(usable_current(pages, TEAM_PAGE), _team_record, "page_url string, record string")
+    recs = _parse_pages(pages, TEAM_PAGE, _team_record, "page_url string, record string")
     won, lost = split_record(F.col("record"))
     return recs.select("page_url", won.alias("games_won"), lost.alias("games_lost"))
 
 
 def extract_rosters(pages: DataFrame) -> DataFrame:
     """One row per roster entry, cells read by position, with the row's own link."""
-    rows = _parse_pages(usable_current(pages, ROSTER_PAGE), _roster_rows,
+    rows = _parse_pages(pages, ROSTER_PAGE, _roster_rows,
                         "page_url string, ordinal int, cells array<string>, player_url string")
     fields = []
     for i, name in enumerate(ROSTER_FIELDS):
@@ -257,7 +251,7 @@ def extract_rosters(pages: DataFrame) -> DataFrame:
 
 def extract_stat_cells(pages: DataFrame) -> DataFrame:
     """(page_url, table_ordinal, cell_ordinal, caption, header, value) of captioned tables."""
-    tables = _parse_pages(usable_current(pages, PLAYER_PAGE), _stat_tables,
+    tables = _parse_pages(pages, PLAYER_PAGE, _stat_tables,
                           "page_url string, table_ordinal int, caption string, "
                           "headers array<string>, values array<string>")
     pairs = tables.select("page_url", "table_ordinal", "caption",
@@ -269,7 +263,7 @@ def extract_stat_cells(pages: DataFrame) -> DataFrame:
 
 def extract_image_urls(pages: DataFrame, n: int = 3) -> DataFrame:
     """(page_url, ordinal, image_url): the first min(n, count - 1) image sources."""
-    srcs = _parse_pages(usable_current(pages, IMAGE_SEARCH), _image_sources, "page_url string, srcs array<string>")
+    srcs = _parse_pages(pages, IMAGE_SEARCH, _image_sources, "page_url string, srcs array<string>")
     keep = F.greatest(F.lit(0), F.least(F.lit(n), F.size("srcs") - 1))
     return srcs.select("page_url", F.posexplode(F.slice("srcs", 1, keep)).alias("ordinal", "image_url")) \
         .select("page_url", F.col("ordinal").cast("int"), "image_url")

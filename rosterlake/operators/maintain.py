@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.text import trim_ws
-from ..schema import SPECS, TableSpec
+from ..schema import SPECS, TableSpec, WAREHOUSE
 from .dedup import first_per_key
 from ..session import work_dir
 
@@ -200,6 +200,41 @@ def valid_rows(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     return marked.filter("_ok").drop("_ok"), marked.filter(~F.col("_ok")).drop("_ok")
 
 
+def split_violations(wh: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
+    """(tables without rows that break a rule, the rows set aside).
+
+    Set aside are rows that break a NOT NULL or length rule, later copies of a
+    key that must be unique, and rows that refer to a row that is gone, in this
+    order of reasons. The second table has table_name, reason and the row as JSON.
+    """
+    kept, aside = dict(wh), None
+    for spec in WAREHOUSE:
+        df = wh[spec.name]
+        columns = df.columns
+        reason = F.when(~row_rules(spec, columns), "breaks a row rule")
+        for cols in [*([(spec.surrogate_key,)] if spec.surrogate_key else []), *spec.unique_keys]:
+            whole = F.lit(True)
+            for c in cols:
+                whole = whole & F.col(c).isNotNull()
+            copy = "_copy_" + "_".join(cols)
+            df = df.withColumn(copy, F.row_number().over(Window.partitionBy(*cols).orderBy(*columns)))
+            reason = reason.when(whole & (F.col(copy) > 1), "repeats " + ",".join(cols))
+        for col, (parent, parent_col) in spec.foreign_keys.items():
+            found = kept[parent].select(F.col(parent_col).alias(col), F.lit(True).alias(f"_has_{col}")).distinct()
+            df = df.join(found, col, "left")
+            reason = reason.when(F.col(col).isNotNull() & F.col(f"_has_{col}").isNull(), f"refers to no {col}")
+        marked = df.withColumn("_reason", reason)
+        kept[spec.name] = marked.filter(F.col("_reason").isNull()).select(columns)
+        rows = set_aside(marked.filter(F.col("_reason").isNotNull()), spec.name, F.col("_reason"), columns)
+        aside = rows if aside is None else aside.unionByName(rows)
+    return kept, aside
+
+
+def set_aside(rows: DataFrame, table: str, reason: Column, columns: Sequence[str]) -> DataFrame:
+    """Rows that a load leaves out, as (table_name, reason, row)."""
+    return rows.select(F.lit(table).alias("table_name"), reason.alias("reason"), F.to_json(F.struct(*columns)).alias("row"))
+
+
 def _rule(table: str, rule: str, count: Column) -> Column:
     return F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
                     count.cast("bigint").alias("violations"))

@@ -75,7 +75,7 @@ def extract_team_seasons(spark: SparkSession, folder: str, out_dir: str | None =
     seasons = extract.team_seasons(pages)
     path = f"{out_dir}/memberships"
     seasons.write.partitionBy("year").parquet(path)
-    written = spark.read.parquet(path).select(
+    written = spark.read.schema(seasons.schema).parquet(path).select(
         "year", "conference_name", "team_name", "index_url", "roster_url", "games_won", "games_lost")
     extract.team_season_pages(written, pages).write.parquet(f"{out_dir}/missing_team_pages.parquet")
     return written
@@ -89,20 +89,27 @@ def write_team_metadata(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def player_stats_by_page(pages: DataFrame, fields=STAT_MEASURES) -> DataFrame:
-    """One row per player page with its typed statistics (last cell per name wins)."""
+    """One row per player page with its typed statistics (last cell per name wins).
+
+    Numbers outside ``fields`` are kept in other_stats, (name, value) sorted by name.
+    """
     cells = extract.extract_stat_cells(pages).select(
         "page_url", "caption", "header", "value",
         F.lit(None).cast("timestamp").alias("scraped_at"),
-        (F.col("table_ordinal") * 100000 + F.col("cell_ordinal")).alias("cell_pos"),
+        (F.shiftleft(F.col("table_ordinal").cast("bigint"), 32) + F.col("cell_ordinal")).alias("cell_pos"),
         F.lit(0).cast("bigint").alias("cell_id"))
-    return clean.pivot_stats(cells, fields)
+    return clean.pivot_stats(cells, fields, others="other_stats")
 
 
 def assemble_player_seasons(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per roster entry: roster cells, season, team, player link and
-    the typed statistics of the linked player page (NULL without a link or page)."""
+    all statistics of the linked player page (NULL without a link or page).
+
+    A team that stands under several conferences in one season has one roster.
+    """
     pages = _pages(spark, folder)
-    teams = extract.team_seasons(pages).select("year", "team_name", F.col("roster_url").alias("page_url"))
+    teams = (extract.extract_teams(pages).groupBy(F.col("roster_url").alias("page_url"))
+             .agg(F.min(F.struct("year", "team_name")).alias("t")).select("page_url", "t.year", "t.team_name"))
     rosters = extract.extract_rosters(pages)
     stats = player_stats_by_page(pages).withColumnRenamed("page_url", "player_url")
     rows = rosters.join(teams, "page_url", "left").withColumn(
@@ -110,7 +117,7 @@ def assemble_player_seasons(spark: SparkSession, folder: str) -> DataFrame:
     return (rows.join(stats, "player_url", "left")
             .select("year", "team_name", "ordinal", "number", "player_name", "position_name", "year_in_school",
                     "height", "weight", "player_hometown", "last_school", F.col("player_url").alias("url"),
-                    *STAT_MEASURES))
+                    *STAT_MEASURES, "other_stats"))
 
 
 def stat_coverage_by_season(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ warehouse: new teams and positions get ids, new players are matched against
 existing ones (same-person clusters) and get ids only when they are new
 people, and roster and statistics facts are resolved to ids and appended
 when their key is new. Loading the same snapshot again changes nothing.
-Constraint counts gate every write: a load may not add violations.
+Rows that break a rule of the warehouse, or can't be loaded, are set aside with
+the reason; a version is published only when no rule is violated.
 
 Each (spark, folder) job writes its output under a new folder in the
 session's shared work folder (``spark.checkpoint.dir``) and returns what it
@@ -16,12 +17,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_ws
 from ..operators import clean, cohort, dedup, maintain
+from ..operators.extract import PLAYER_PAGE
 from ..schema import ROSTER_ROWS, SPECS, STAT_MEASURES
 from ..session import fresh_dir, work_dir
 from ..sources import delimited, snapshot
@@ -57,17 +58,40 @@ def apply_labels(wh: dict[str, DataFrame], sheet: DataFrame) -> dict[str, DataFr
     return {**nxt, "rejected": rejected, "worklist": cohort.unlabeled_worklist(nxt)}
 
 
+def publish(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str,
+            more_aside: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Write the next warehouse under ``<out_dir>/staged`` and return it read back.
+
+    Rows that break a rule go to ``<out_dir>/set_aside.parquet`` instead, along
+    with ``more_aside``. Raises when a rule is still violated; then the marker
+    ``<out_dir>/published`` isn't written and the version doesn't count.
+    """
+    kept, aside = maintain.split_violations(tables)
+    write_tables({t: kept[t] for t in WAREHOUSE_TABLES}, f"{out_dir}/staged")
+    (aside if more_aside is None else aside.unionByName(more_aside)).write.parquet(f"{out_dir}/set_aside.parquet")
+    written = read_tables(spark, f"{out_dir}/staged", WAREHOUSE_TABLES)
+    violations = maintain.check_constraints(written)
+    maintain.assert_constraints(violations)
+    spark.createDataFrame([(f"{out_dir}/staged",)], "warehouse string").write.parquet(f"{out_dir}/published")
+    return written
+
+
 def apply_labels_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Apply the folder's label sheet; write the next warehouse, the rejected
-    sheet rows and the new worklist; return the next player table."""
+    sheet rows and the new worklist.
+
+    Returns all players with their labels, also those whose rows break a rule
+    and are set aside from the published version.
+    """
     out_dir = out_dir or fresh_dir(spark, "apply-labels")
     wh = read_tables(spark, folder, WAREHOUSE_TABLES)
     result = apply_labels(wh, read_table(spark, folder, "label_sheet"))
-    write_tables({t: result[t] for t in WAREHOUSE_TABLES}, f"{out_dir}/warehouse")
-    nxt = read_tables(spark, f"{out_dir}/warehouse", WAREHOUSE_TABLES)
+    result["player_dim"].write.parquet(f"{out_dir}/labelled_players.parquet")
+    result["player_dim"] = read_table(spark, out_dir, "labelled_players")
+    nxt = publish(spark, {t: result[t] for t in WAREHOUSE_TABLES}, out_dir)
     result["rejected"].write.parquet(f"{out_dir}/rejected.parquet")
     cohort.unlabeled_worklist(nxt).write.parquet(f"{out_dir}/worklist.parquet")
-    return nxt["player_dim"]
+    return result["player_dim"]
 
 
 # --- loading a snapshot ------------------------------------------------------------
@@ -81,22 +105,28 @@ def player_targets(players: DataFrame, batch: DataFrame) -> tuple[DataFrame, Dat
     existing player absorbs them (the smallest existing id), and each cluster
     of only new pairs becomes one new player whose id follows the largest
     existing id, in (name, hometown) order of the cluster's first pair.
-    Existing players never change or merge.
+    A pair without a hometown matches an existing player without one whose name
+    is equal but for case and outer blanks. Existing players never change or merge.
     """
     pairs = batch.select(*PLAYER_KEY).filter(F.col("player_name").isNotNull()).distinct()
     exact = maintain.resolve_player_keys(pairs, players.select("player_id", *PLAYER_KEY), PLAYER_KEY)
     exact = exact.groupBy(*PLAYER_KEY).agg(F.min("player_id").alias("player_id"))
     work_dir(players.sparkSession)
-    fresh = maintain.new_rows(pairs, players, PLAYER_KEY).checkpoint()
+    name_key = F.lower(F.trim(F.col("player_name")))
+    townless = (players.filter(F.col("player_hometown").isNull()).groupBy(name_key.alias("_name"))
+                .agg(F.min("player_id").alias("target")))
+    unknown = maintain.new_rows(pairs, players, PLAYER_KEY)
+    tried = unknown.join(townless, F.col("player_hometown").isNull() & (name_key == F.col("_name")), "left").checkpoint()
+    known = (exact.select(*PLAYER_KEY, F.col("player_id").alias("target"))
+             .unionByName(tried.filter(F.col("target").isNotNull()).select(*PLAYER_KEY, "target")))
+    fresh = tried.filter(F.col("target").isNull()).select(*PLAYER_KEY)
     if fresh.isEmpty():
-        mapping = exact.select(*PLAYER_KEY, F.col("player_id").alias("target"))
-        return players.limit(0), mapping
+        return players.limit(0), known
     top = maintain.max_id(players, "player_id")
     order = [F.col("player_name").asc_nulls_first(), F.col("player_hometown").asc_nulls_first()]
     provisional = maintain.sequence_ids(fresh, order, top, "player_id")
     # Clusters never cross names, so only players sharing a name with a new
     # pair take part; a repeated load clusters nothing.
-    name_key = F.lower(F.trim(F.col("player_name")))
     new_names = provisional.select(name_key.alias("_name")).distinct()
     related = players.join(new_names, name_key == F.col("_name"), "left_semi")
     graph_input = related.select("player_id", *PLAYER_KEY).unionByName(provisional.select("player_id", *PLAYER_KEY))
@@ -108,8 +138,7 @@ def player_targets(players: DataFrame, batch: DataFrame) -> tuple[DataFrame, Dat
     new_players = maintain.sequence_ids(reps, order, top, "new_id")
     rep_ids = new_players.select("cluster_id", "new_id")
     grouped = own.join(rep_ids, "cluster_id").select(*PLAYER_KEY, F.col("new_id").alias("target"))
-    mapping = (exact.select(*PLAYER_KEY, F.col("player_id").alias("target"))
-               .unionByName(absorbed).unionByName(grouped))
+    mapping = known.unionByName(absorbed).unionByName(grouped)
     inserted = new_players.select(F.col("new_id").alias("player_id"), *PLAYER_KEY,
                                   F.lit(None).cast("boolean").alias("flag"))
     return inserted, mapping
@@ -136,15 +165,41 @@ def tidy_roster_rows(rows: DataFrame) -> DataFrame:
             .withColumn("position_name", F.upper(trim_ws("position_name"))))
 
 
+def roster_faults(rows: DataFrame) -> tuple[Column, Column]:
+    """Why a roster row is no player, and why a player's row is no roster fact; NULL where nothing is wrong.
+
+    The totals row of a team links to a page that isn't a player's.
+    """
+    def too_long(column: str, table: str) -> Column:
+        return F.length(column) > SPECS[table].max_length[column]
+
+    person = (F.when(F.col("url").isNotNull() & ~F.col("url").rlike(PLAYER_PAGE), "links to no player page")
+              .when(F.col("player_name").isNull(), "no player name")
+              .when(too_long("player_name", "player_dim") | too_long("player_hometown", "player_dim"), "name or hometown too long"))
+    fact = (F.when(F.col("team_name").isNull() | too_long("team_name", "team_dim"), "no team name or one too long")
+            .when(F.col("position_name").isNull() | too_long("position_name", "position_dim"), "no position or one too long")
+            .when(F.col("year").isNull(), "no season")
+            .when(F.col("year_in_school").isNull() | too_long("year_in_school", "roster_fact"), "no class or one too long")
+            .when(too_long("height", "roster_fact"), "height too long"))
+    return person, fact
+
+
 def load_snapshot(wh: dict[str, DataFrame], roster_rows: DataFrame, stat_cells: DataFrame,
                   memberships: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The next warehouse after loading a snapshot; also ``inserted_players``.
+    """The next warehouse after loading a snapshot; also ``inserted_players`` and
+    ``set_aside``, the roster rows that can't be loaded with the reason.
 
     ``memberships`` (year, conference_name, team_name, games_won, games_lost)
     is optional; without it memberships stay as they are.
     """
-    rows = tidy_roster_rows(roster_rows).distinct()
+    columns = roster_rows.columns
+    tidy = tidy_roster_rows(roster_rows).distinct()
+    person, fact = roster_faults(tidy)
+    tidy = tidy.withColumn("_person", person).withColumn("_fact", fact)
+    rows = tidy.filter(F.col("_person").isNull())
     nxt = dict(wh)
+    reason = F.coalesce("_person", "_fact")
+    nxt["set_aside"] = maintain.set_aside(tidy.filter(reason.isNotNull()), "roster_rows", reason, columns)
     teams = rows.select("team_name").filter(F.col("team_name").isNotNull()).distinct()
     teams, _ = maintain.valid_rows(teams, SPECS["team_dim"])
     nxt["team_dim"], _ = maintain.insert_if_absent(wh["team_dim"], teams, ["team_name"], "team_id",
@@ -162,25 +217,24 @@ def load_snapshot(wh: dict[str, DataFrame], roster_rows: DataFrame, stat_cells:
         nxt["membership"], _ = maintain.insert_if_absent(
             wh["membership"], conform(resolved, "membership"), ["team_id", "conference_id", "year"])
 
-    named, _ = maintain.valid_rows(rows.select(*PLAYER_KEY), SPECS["player_dim"])
-    inserted, mapping = player_targets(wh["player_dim"], named)
+    inserted, mapping = player_targets(wh["player_dim"], rows)
     nxt["player_dim"] = wh["player_dim"].unionByName(inserted)
     nxt["inserted_players"] = inserted
 
-    facts = rows.select("year", "team_name", "position_name", "year_in_school", "height", "weight",
-                        *PLAYER_KEY).filter(F.col("player_name").isNotNull())
+    facts = rows.filter(F.col("_fact").isNull()).select(
+        "year", "team_name", "position_name", "year_in_school", "height", "weight", *PLAYER_KEY)
     facts = maintain.resolve_keys(facts, nxt["team_dim"], nxt["position_dim"])
     facts = _with_player_ids(facts, mapping)
-    # Rows breaking the table's row rules are set aside first; of the rest,
-    # one row per key is kept by a fixed order, so every load picks the same.
-    roster, nxt["rejected_roster_facts"] = maintain.valid_rows(conform(facts, "roster_fact"), SPECS["roster_fact"])
-    roster = dedup.first_per_key(roster, ROSTER_KEY, ["year_in_school", "height", "weight"])
+    # One row per key is kept by a fixed order, so every load picks the same.
+    roster = dedup.first_per_key(conform(facts, "roster_fact"), ROSTER_KEY, ["year_in_school", "height", "weight"])
     nxt["roster_fact"], _ = maintain.insert_if_absent(wh["roster_fact"], roster, ROSTER_KEY,
                                                       one_row_per_key=True)
 
     pages = rows.filter(F.col("url").isNotNull()).select(
         F.col("url").alias("page_url"), "year", *PLAYER_KEY).distinct()
-    stats = page_statistics(stat_cells.join(pages.select("page_url").distinct(), "page_url", "left_semi"))
+    # Pivoted before the join: a page with a tenth of all cells is reduced in
+    # every task first, instead of reaching one task whole.
+    stats = page_statistics(stat_cells)
     stats = _with_player_ids(stats.join(pages, "page_url"), mapping)
     stats = dedup.first_per_key(stats.select("player_id", "year", "page_url", *STAT_MEASURES),
                                 ["player_id", "year"], ["page_url"])
@@ -190,42 +244,19 @@ def load_snapshot(wh: dict[str, DataFrame], roster_rows: DataFrame, stat_cells:
     return nxt
 
 
-def added_violations(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rules whose violation count grew from one warehouse version to the next."""
-    b = before.withColumnRenamed("violations", "before")
-    return (after.join(b, ["table_name", "rule"], "left")
-            .filter(F.col("violations") > F.coalesce(F.col("before"), F.lit(0))))
-
-
 def load_into(spark: SparkSession, wh: dict[str, DataFrame], roster_rows: DataFrame, stat_cells: DataFrame,
-              out_dir: str, memberships: DataFrame | None = None,
-              before_violations: DataFrame | None = None) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Load a snapshot, stage the next warehouse, check it and return it read back.
-
-    The next tables are written under ``<out_dir>/staged``; the load fails
-    when they add constraint violations, so a bad load never becomes the
-    current version. Returns (next warehouse, its violation counts); pass the
-    counts to the next load as ``before_violations`` to skip re-checking.
-    Only violation rows reach the driver.
-    """
+              out_dir: str, memberships: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Load a snapshot and publish the next warehouse under ``out_dir``; returns it read back."""
     nxt = load_snapshot(wh, roster_rows, stat_cells, memberships)
-    staged = f"{out_dir}/staged"
-    write_tables({t: nxt[t] for t in WAREHOUSE_TABLES}, staged)
+    written = publish(spark, {t: nxt[t] for t in WAREHOUSE_TABLES}, out_dir, nxt["set_aside"])
     nxt["inserted_players"].write.parquet(f"{out_dir}/inserted_players.parquet")
-    nxt["rejected_roster_facts"].write.parquet(f"{out_dir}/rejected_roster_facts.parquet")
-    written = read_tables(spark, staged, WAREHOUSE_TABLES)
-    before = before_violations if before_violations is not None else maintain.check_constraints(wh)
-    after_path = f"{out_dir}/violations.parquet"
-    maintain.check_constraints(written).write.parquet(after_path)
-    after = spark.read.parquet(after_path)
-    maintain.assert_constraints(added_violations(before, after))
-    return written, after
+    return written
 
 
 def load_summary(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, rows_before, rows_after, rows_added) per warehouse table."""
+    """(table_name, rows_before, rows_after, rows_added) per table that both have."""
     counts = None
-    for t in WAREHOUSE_TABLES:
+    for t in [t for t in after if t in before]:
         for kind, tables in (("before", before), ("after", after)):
             row = tables[t].agg(F.count(F.lit(1)).alias("n")).select(
                 F.lit(t).alias("table_name"), F.lit(kind).alias("kind"), "n")
@@ -240,24 +271,19 @@ def load_summary(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> D
 def load_warehouse(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Load the folder's snapshot (roster_rows, stat_cells) into its warehouse.
 
-    Returns per table the rows before, after and added; the next warehouse is
-    written under ``<out_dir>/staged``.
+    Returns per table the rows before, after and added, and under ``set_aside``
+    the number of rows that were left out; the next warehouse is written under
+    ``<out_dir>/staged``, the rows left out in ``<out_dir>/set_aside.parquet``.
     """
     out_dir = out_dir or fresh_dir(spark, "load-warehouse")
     wh = read_tables(spark, folder, WAREHOUSE_TABLES)
-    written, _ = load_into(spark, wh, read_table(spark, folder, "roster_rows"),
-                           read_table(spark, folder, "stat_cells"), out_dir)
-    return load_summary(wh, written)
+    written = load_into(spark, wh, read_table(spark, folder, "roster_rows"),
+                        read_table(spark, folder, "stat_cells"), out_dir)
+    aside = read_table(spark, out_dir, "set_aside")
+    return load_summary({**wh, "set_aside": aside.limit(0)}, {**written, "set_aside": aside})
 
 
-def _completed_runs(spark: SparkSession, ledger: str) -> DataFrame | None:
-    """The ledger of recorded runs, or None before the first run completes."""
-    try:
-        return spark.read.parquet(ledger)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
+LEDGER = "scrape_run int, warehouse string, players long, roster_facts long, stat_facts long"
 
 
 def load_snapshot_runs(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -273,30 +299,23 @@ def load_snapshot_runs(spark: SparkSession, folder: str, out_dir: str | None = N
     rows = read_table(spark, folder, "roster_rows")
     cells = read_table(spark, folder, "stat_cells")
     runs = sorted(r[0] for r in rows.select("scrape_run").distinct().collect() if r[0] is not None)
-    done = _completed_runs(spark, ledger)
-    current = folder
-    finished: set[int] = set()
-    if done is not None:
-        last = done.orderBy(F.desc("scrape_run")).first()
-        finished = {r[0] for r in done.select("scrape_run").collect()}
-        if last is not None:
-            current = last["warehouse"]
-    violations = None
+    # A stop during the first write leaves a ledger folder without rows.
+    spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
+    done = {r["scrape_run"]: r["warehouse"] for r in spark.read.schema(LEDGER).parquet(ledger).collect()}
+    current = done[max(done)] if done else folder
     for run in runs:
-        if run in finished:
+        if run in done:
             continue
         wh = read_tables(spark, current, WAREHOUSE_TABLES)
         target = f"{out_dir}/run-{run}-{uuid.uuid4().hex}"
-        written, violations = load_into(spark, wh, rows.filter(F.col("scrape_run") == run), cells, target,
-                                        before_violations=violations)
+        written = load_into(spark, wh, rows.filter(F.col("scrape_run") == run), cells, target)
         staged = f"{target}/staged"
         counts = {t: written[t].count() for t in ("player_dim", "roster_fact", "stat_fact")}
         spark.createDataFrame(
             [(run, staged, counts["player_dim"], counts["roster_fact"], counts["stat_fact"])],
-            "scrape_run int, warehouse string, players long, roster_facts long, stat_facts long",
-        ).write.mode("append").parquet(ledger)
+            LEDGER).write.mode("append").parquet(ledger)
         current = staged
-    return spark.read.parquet(ledger)
+    return spark.read.schema(LEDGER).parquet(ledger)
 
 
 # --- snapshots and exports ----------------------------------------------------------
@@ -308,6 +327,9 @@ def snapshot_round_trip(spark: SparkSession, folder: str, out_dir: str | None =
     return snapshot.read_snapshot_table(spark, out_dir, "roster_rows")
 
 
+#: Stands for NULL in exported worklists, so that empty texts stay apart from it.
+NULL_FIELD = r"\N"
+
 WORKLIST_COLUMNS = ["player_id", "player_name", "player_hometown", "team_name", "position_name", "flag"]
 
 
@@ -316,8 +338,8 @@ def write_worklist_tsv(spark: SparkSession, folder: str, out_dir: str | None = N
     out_dir = out_dir or fresh_dir(spark, "worklist")
     wh = read_tables(spark, folder, ["player_dim", "roster_fact", "stat_fact", "position_dim", "team_dim"])
     worklist = cohort.unlabeled_worklist(wh).select([F.col(c).cast("string").alias(c) for c in WORKLIST_COLUMNS])
-    path = delimited.write_tsv(worklist, f"{out_dir}/worklist.tsv")
-    return delimited.read_tsv(spark, path, ", ".join(f"{c} string" for c in WORKLIST_COLUMNS))
+    path = delimited.write_tsv(worklist, f"{out_dir}/worklist.tsv", null=NULL_FIELD)
+    return delimited.read_tsv(spark, path, ", ".join(f"{c} string" for c in WORKLIST_COLUMNS), null=NULL_FIELD)
 
 
 SNAPSHOT_ROUND_TRIP_SQL = "SELECT " + ", ".join(f.name for f in ROSTER_ROWS.schema.fields) + " FROM roster_rows"

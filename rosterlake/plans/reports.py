@@ -80,30 +80,12 @@ def unlabeled_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.unlabeled_worklist(_wh(spark, folder))
 
 
-def share_report(wh: dict[str, DataFrame], outside: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All report tables from one cohort: team, state map, extremes, overall,
-    conference ranking and season trend."""
-    base = cohort.position_cohort(wh)
-    teams = cohort.team_rate(wh, cohort=base)
-    states = cohort.state_rate(teams)
-    cyr = cohort.conference_year_rate(wh, cohort=base)
-    return {
-        "team_rate": teams,
-        "state_map": cohort.complete_with_lookup(states, wh["state_codes"]),
-        "extreme_states": cohort.extreme_states(states),
-        "overall_rate": cohort.overall_rate(teams),
-        "rank_conferences": cohort.rank_conferences(cohort.conference_rate(teams)),
-        "top_states": cohort.top_states(wh, cohort=base),
-        "trend": cohort.trend_with_benchmark(cyr, cohort.yearly_rate(cyr), outside),
-    }
-
-
 def qb_share_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write every report table under a new folder and return them stacked.
 
     The cohort is computed once and written first, so the seven reports read
     a materialised table instead of re-running the seven-table join.
-    Returned columns: section, name, year, rate, n, caption.
+    Returned columns: section, name, year, rate, n (players), rank (of conferences), caption.
     """
     out_dir = out_dir or fresh_dir(spark, "share-report")
     wh = _wh(spark, folder, ("state_codes",))
@@ -129,20 +111,19 @@ def qb_share_report(spark: SparkSession, folder: str, out_dir: str | None = None
             F.lit(None).cast("bigint").alias("n"), F.col("rate_rounded").cast("string").alias("caption")),
         "rank_conferences": cohort.rank_conferences(cohort.conference_rate(teams)).select(
             F.col("conference_name").alias("name"), F.lit(None).cast("int").alias("year"), "rate",
-            F.col("rank").cast("bigint").alias("n"),
-            F.format_string("%.3f-%.3f", "min_rate", "max_rate").alias("caption")),
+            F.lit(None).cast("bigint").alias("n"),
+            F.format_string("%.3f-%.3f", "min_rate", "max_rate").alias("caption"), F.col("rank").cast("int").alias("rank")),
         "top_states": cohort.top_states(wh, cohort=base).select(
             F.col("team_state").alias("name"), F.lit(None).cast("int").alias("year"), "rate",
-            "n", "label"),
+            "n", F.col("label").alias("caption")),
         "trend": cohort.trend_with_benchmark(cyr, cohort.yearly_rate(cyr)).select(
             F.col("series").alias("name"), "year", "rate", "n", F.lit(None).cast("string").alias("caption")),
     }
     out = teams.select(F.lit("team_rate").alias("section"), F.col("team_name").alias("name"),
                        F.lit(None).cast("int").alias("year"), "rate", "n",
-                       F.col("conference_name").alias("caption"))
+                       F.lit(None).cast("int").alias("rank"), F.col("conference_name").alias("caption"))
     for name, df in sections.items():
-        out = out.unionByName(df.toDF("name", "year", "rate", "n", "caption")
-                              .select(F.lit(name).alias("section"), "*"))
+        out = out.unionByName(df.select(F.lit(name).alias("section"), "*"), allowMissingColumns=True)
     report_path = f"{out_dir}/report.parquet"
     out.write.parquet(report_path)
     return spark.read.parquet(report_path)

@@ -41,13 +41,12 @@ def work_dir(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``; raise when the session names none,
     since a machine-local fallback would not survive executor loss.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
+    named, current = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext.getCheckpointDir()
+    if not (named or current):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if not current:
+        spark.sparkContext.setCheckpointDir(named)
+    return (named or current).rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -1,15 +1,11 @@
 """Keep the latest row per key of a file stream.
 
-A streaming aggregate keeps, per key, the maximum of a struct led by the
-ordering columns, so an older row arriving late never replaces a newer one.
-In update mode each micro-batch emits the keys it changed; ``foreachBatch``
-writes them under ``batch_id=N`` with overwrite, so a retried batch replaces
-its own output instead of doubling it. The checkpoint folder holds offsets
-and state, so a restarted query resumes where it stopped. The final table is
-the latest update per key.
-
-Key state lives in the state store; on a cluster with many keys use the
-RocksDB provider (``spark.sql.streaming.stateStore.providerClass``).
+Each micro-batch is reduced to its latest row per key, the maximum of a struct
+led by the ordering columns, and written under ``batch_id=N`` with overwrite,
+so a retried batch replaces its own output instead of doubling it. The final
+table is the latest row per key over all batches, so an older row arriving
+late never replaces a newer one. The checkpoint folder holds the offsets; a
+restarted query resumes where it stopped. No row is held as streaming state.
 """
 
 from __future__ import annotations
@@ -21,47 +17,33 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def latest_per_key(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
-                   payload: Sequence[str]) -> DataFrame:
-    """Streaming aggregate: per key, the row with the greatest ``order``."""
-    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])).alias("_best")
-    return stream.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"_best.{c}").alias(c) for c in list(order) + list(payload)])
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], payload: Sequence[str]) -> DataFrame:
+    """Per key, the row with the greatest ``order``."""
+    best = F.max(F.struct(*order, *payload)).alias("_best")
+    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in [*order, *payload]])
 
 
 def run_latest(spark: SparkSession, source: str, schema: T.StructType, keys: Sequence[str],
-               order: Sequence[str], payload: Sequence[str], out_dir: str, path_glob: str | None = None,
+               order: Sequence[str], payload: Sequence[str], out_dir: str,
                max_files_per_trigger: int | None = None, row_filter=None) -> DataFrame:
     """Run the stream over all files now available in ``source`` and return the
-    final latest-row table. Re-running with the same ``out_dir`` resumes from
-    its checkpoint and picks up only new files."""
+    final latest-row table. ``source`` is a folder of Parquet files or a pattern
+    that names such folders or files. Re-running with the same ``out_dir``
+    resumes from its checkpoint and picks up only new files."""
     reader = spark.readStream.schema(schema)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     if row_filter is not None:
         stream = stream.filter(row_filter)
-    latest = latest_per_key(stream, keys, order, payload)
     updates = f"{out_dir}/updates"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+        latest_per_key(batch, keys, order, payload).write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
 
-    query = (latest.writeStream.outputMode("update")
-             .option("checkpointLocation", f"{out_dir}/checkpoint")
+    query = (stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
              .foreachBatch(write_batch)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return final_table(spark, updates, keys, order, payload)
-
-
-def final_table(spark: SparkSession, updates: str, keys: Sequence[str], order: Sequence[str],
-                payload: Sequence[str]) -> DataFrame:
-    """The latest update per key from the written micro-batch outputs."""
-    written = spark.read.parquet(updates)
-    best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in payload])).alias("_best")
-    return written.groupBy(*keys).agg(best).select(
-        *keys, *[F.col(f"_best.{c}").alias(c) for c in list(order) + list(payload)])
+    return latest_per_key(spark.read.schema(schema).parquet(updates), keys, order, payload)

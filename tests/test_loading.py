@@ -1,10 +1,13 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from rosterlake.operators import maintain
 from rosterlake.plans import loading
+from rosterlake.session import fresh_dir, work_dir
 from rosterlake.sources import delimited, snapshot
-from rosterlake.sources.tables import read_tables
+from rosterlake.sources.tables import read_tables, write_tables
 
 from .oracle import assert_matches_sql
 
@@ -83,13 +86,84 @@ def test_load_twice_changes_nothing(spark, data_dir):
     wh = read_tables(spark, data_dir, loading.WAREHOUSE_TABLES)
     rows = spark.read.parquet(f"{data_dir}/roster_rows.parquet")
     cells = spark.read.parquet(f"{data_dir}/stat_cells.parquet")
-    from rosterlake.session import fresh_dir
-    once, checked = loading.load_into(spark, wh, rows, cells, fresh_dir(spark, "load-once"))
-    twice, _ = loading.load_into(spark, once, rows, cells, fresh_dir(spark, "load-twice"), before_violations=checked)
+    once = loading.load_into(spark, wh, rows, cells, fresh_dir(spark, "load-once"))
+    twice = loading.load_into(spark, once, rows, cells, fresh_dir(spark, "load-twice"))
     for t in loading.WAREHOUSE_TABLES:
         assert once[t].exceptAll(twice[t]).count() == 0 and twice[t].exceptAll(once[t]).count() == 0, t
-    # Existing players keep their ids and rows.
-    assert wh["player_dim"].exceptAll(once["player_dim"]).count() == 0
-    # New facts never point at a missing player.
-    new_facts = once["roster_fact"].exceptAll(wh["roster_fact"])
-    assert new_facts.join(once["player_dim"], "player_id", "left_anti").count() == 0
+    # Existing players keep their ids and rows, but for those that break a rule.
+    valid, aside = maintain.split_violations(wh)
+    assert valid["player_dim"].exceptAll(once["player_dim"]).count() == 0
+    assert wh["player_dim"].count() == valid["player_dim"].count() + aside.filter("table_name = 'player_dim'").count()
+    assert maintain.check_constraints(once).filter("violations > 0").count() == 0
+    assert once["player_dim"].filter("player_name LIKE 'TEAM,%'").count() == 0
+
+
+def test_load_sets_rows_aside_and_matches_players_without_hometown(spark, data_dir, scratch):
+    wh = read_tables(spark, data_dir, loading.WAREHOUSE_TABLES)
+    schema = spark.read.parquet(f"{data_dir}/roster_rows.parquet").schema
+    # Made-up roster rows: a known player in other letters, a totals row, no position, no class.
+    wh["player_dim"] = wh["player_dim"].unionByName(spark.createDataFrame(
+        [(900001, " Madeup, Marcus", None, None)], wh["player_dim"].schema))
+    base = dict(scrape_run=1, scraped_at=None, year=2017, team_name="Made-up Tech", ordinal=0, number=1, position_name="QB",
+                year_in_school="FR", height="6-2", weight=200, player_hometown=None, last_school=None, url=None)
+    people = [dict(player_name="MADEUP, Marcus"), dict(player_name="TEAM, Totals", url="/stats/team-totals/index.html"),
+              dict(player_name="New, Ann", position_name=None), dict(player_name="New, Bo", year_in_school=None)]
+    rows = spark.createDataFrame([tuple((base | p)[f.name] for f in schema) for p in people], _nullable(schema))
+    cells = spark.read.parquet(f"{data_dir}/stat_cells.parquet").limit(0)
+    out = fresh_dir(spark, "load-faults")
+    after = loading.load_into(spark, wh, rows, cells, out)
+    team = after["team_dim"].filter("team_name = 'Made-up Tech'").first().team_id
+    assert [r.player_id for r in after["roster_fact"].filter(F.col("team_id") == team).collect()] == [900001]
+    aside = spark.read.parquet(f"{out}/set_aside.parquet").filter("table_name = 'roster_rows'").collect()
+    assert sorted(r.reason for r in aside) == ["links to no player page", "no class or one too long", "no position or one too long"]
+
+
+def _nullable(schema):
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
+
+
+def test_refused_version_is_not_published(spark, data_dir, monkeypatch):
+    wh = read_tables(spark, data_dir, loading.WAREHOUSE_TABLES)
+    wh["team_dim"] = wh["team_dim"].unionByName(wh["team_dim"].limit(1))
+    monkeypatch.setattr(maintain, "split_violations", lambda tables: (tables, maintain.set_aside(
+        tables["team_dim"].limit(0), "team_dim", F.lit(""), ["team_id"])))
+    out = fresh_dir(spark, "refused")
+    with pytest.raises(ValueError, match="constraint violations"):
+        loading.publish(spark, wh, out)
+    assert not os.path.exists(f"{out.removeprefix('file:')}/published")
+
+
+def test_stopped_run_by_run_load_resumes(spark, data_dir, monkeypatch):
+    loads = []
+
+    def load(spark, wh, rows, cells, out_dir):
+        """Stands in for a load: adds one player a run, and stops before the third load."""
+        run = rows.first().scrape_run
+        if len(loads) == 2:
+            loads.append(None)
+            raise KeyboardInterrupt
+        loads.append(run)
+        player = spark.createDataFrame([(900000 + run, f"Run {run}", None, None)], wh["player_dim"].schema)
+        write_tables({**wh, "player_dim": wh["player_dim"].unionByName(player)}, f"{out_dir}/staged")
+        return read_tables(spark, f"{out_dir}/staged", loading.WAREHOUSE_TABLES)
+
+    monkeypatch.setattr(loading, "load_into", load)
+    out = fresh_dir(spark, "runs")
+    with pytest.raises(KeyboardInterrupt):
+        loading.load_snapshot_runs(spark, data_dir, out)
+    ledger = loading.load_snapshot_runs(spark, data_dir, out).orderBy("scrape_run").collect()
+    runs = [r.scrape_run for r in ledger]
+    assert [run for run in loads if run is not None] == runs == sorted(set(runs)) and len(runs) > 2
+    before = spark.read.parquet(f"{data_dir}/player_dim.parquet").count()
+    assert [r.players for r in ledger] == [before + i + 1 for i in range(len(runs))]
+
+
+def test_worklist_keeps_empty_text_apart_from_null(spark, scratch):
+    df = spark.createDataFrame([("a", ""), ("b", None), ("", "x")], "k string, v string")
+    path = delimited.write_tsv(df, os.path.join(scratch, "t.tsv"), null=loading.NULL_FIELD)
+    back = delimited.read_tsv(spark, path, "k string, v string", null=loading.NULL_FIELD)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted([("a", ""), ("b", None), ("", "x")], key=str)
+
+
+def test_work_folder_stays_the_same(spark):
+    assert work_dir(spark) == work_dir(spark)

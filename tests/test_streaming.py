@@ -47,3 +47,8 @@ def test_latest_stat_values_restart_matches_batch(spark, data_dir, scratch):
 def test_stream_jobs_match_sql(spark, data_dir):
     assert_matches_sql(pages.stream_current_pages(spark, data_dir), data_dir, pages.CURRENT_PAGES_SQL)
     assert_matches_sql(stats.stream_latest_stat_values(spark, data_dir), data_dir, stats.LATEST_STAT_VALUES_SQL)
+
+
+def test_stream_job_reads_a_table_of_several_files(spark, data_dir, scratch):
+    _split_into_files(spark, data_dir, "site_pages", os.path.join(scratch, "site_pages.parquet"), 3, 5)
+    assert_matches_sql(pages.stream_current_pages(spark, scratch), data_dir, pages.CURRENT_PAGES_SQL)
