@@ -7,8 +7,8 @@ writes the hashes of its own segments and of those pieces that can equal a
 segment of a line as long or up to ``edits`` characters shorter. Lines that
 meet under a hash form a block, named by its smallest line. Members are
 compared with this line by a banded bit-parallel edit distance; those that
-don't match it are looked up among all members, in parts of bounded size,
-through the same segments. Equal lines are one line from the start.
+don't match it are compared with all members in the same way, in parts of
+bounded size, where lengths and letter pairs allow a match. Equal lines are one line from the start.
 
 Of each group of linked lines the first one stays, by doc_id and place. Lines
 of under ``shortest`` characters stay all, as few edits make another line of
@@ -177,38 +177,32 @@ def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             .select("w.line_id", F.get("lines", F.col("w.place")).alias("line")).dropDuplicates(["line_id"]))
 
 
+def letter_pairs(line: str) -> np.ndarray:
+    """How often a line has each kind of two letters in a row; one edit changes the counts by 4 at most."""
+    chars = _chars(line)
+    return np.bincount((chars[:-1] * np.uint32(31) + chars[1:]) % np.uint32(128), minlength=128)
+
+
 def _part_links(members: list[tuple[int, str, bool]], queries: list[tuple[int, str]], edits: int) -> list[tuple[int, int]]:
-    """Links that join groups not yet connected, found through the part's own segments."""
-    texts = [line for _, line, _ in members] + [line for _, line in queries]
-    lengths = np.array([len(text) for text in texts])
-    _, keys = segments(_chars("".join(texts)), np.cumsum(lengths) - lengths, lengths, edits)
-    lists: dict[int, list[list[int]]] = defaultdict(lambda: [[], []])
-    for key, lines, own in keys:
-        for k, line in zip(key.tolist(), lines.tolist()):
-            lists[k][0 if own else 1].append(line)
-    n = len(members)
-    group = [-1 if linked else i for i, (*_, linked) in enumerate(members)] + [-2 - i for i in range(len(queries))]
-    ids = [key for key, *_ in members] + [key for key, _ in queries]
-    own_place = {key: i for i, key in enumerate(ids[:n])}
-    for i, (key, _) in enumerate(queries):
-        if key in own_place:
-            group[n + i] = group[own_place[key]]
-    alike: dict[int, list[int]] = defaultdict(list)
-    for i, g in enumerate(group):
-        alike[g].append(i)
-    links, tried = [], set()
-    for own, others in lists.values():
-        for a in own:
-            for b in own + others:
-                if (a >= n) == (b >= n) or group[a] == group[b] or (a, b) in tried:
-                    continue
-                tried |= {(a, b), (b, a)}
-                if within(texts[a], texts[b], edits):
-                    links.append((ids[a], ids[b]))
-                    kept, gone = sorted((group[a], group[b]), key=lambda g: -len(alike[g]))
-                    for i in alike[gone]:
-                        group[i] = kept
-                    alike[kept] += alike.pop(gone)
+    """Links that join groups not yet connected; members that match the block's name are one group.
+
+    Only lines of fitting length and letter pairs are compared in full.
+    """
+    lengths = np.array([len(line) for _, line, _ in members])
+    pairs = np.array([letter_pairs(line) for _, line, _ in members])
+    group = np.array([-1 if linked else i for i, (*_, linked) in enumerate(members)])
+    place, links = {key: i for i, (key, *_) in enumerate(members)}, []
+    for key, line in queries:
+        own, joined = place.get(key), set()
+        near = np.flatnonzero((np.abs(lengths - len(line)) <= edits) & (True if own is None else group != group[own]))
+        near = near[np.abs(pairs[near] - letter_pairs(line)).sum(axis=1) <= 4 * edits]
+        for i in near.tolist():
+            if group[i] not in joined and within(line, members[i][1], edits):
+                joined.add(group[i])
+                links.append((key, members[i][0]))
+        if joined:
+            together = joined if own is None else joined | {group[own]}
+            group[np.isin(group, list(together))] = min(together)
     return links
 
 
