@@ -247,3 +247,34 @@ def _rekey_sql() -> str:
 
 
 REKEY_CASCADE_SQL = _rekey_sql()
+
+
+def team_locations_update(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Give teams the city and state of ``team_location``, matched by exact name.
+
+    Locations of a name that disagree are rejected, and its teams stay as they
+    are. Writes the next team table, and in ``unused_locations`` the rejected
+    names and the locations without a team; returns the next team table.
+    """
+    out_dir = out_dir or fresh_dir(spark, "team-locations")
+    teams, places = read_table(spark, folder, "team_dim"), read_table(spark, folder, "team_location")
+    by_name = (places.select("team_name", F.struct("city", "state").alias("place")).distinct().groupBy("team_name")
+               .agg(F.count(F.lit(1)).alias("places"), F.first("place").alias("place")))
+    agreed = by_name.filter("places = 1").select("team_name", "place")
+    found = F.col("place").isNotNull()
+    nxt = teams.join(agreed, "team_name", "left").select(
+        "team_id", "team_name", F.when(found, F.col("place.city")).otherwise(F.col("team_city")).alias("team_city"),
+        F.when(found, F.col("place.state")).otherwise(F.col("team_state")).alias("team_state"))
+    without_team = agreed.join(teams, "team_name", "left_anti").select("team_name", F.lit("no such team").alias("reason"))
+    (by_name.filter("places > 1").select("team_name", F.lit("locations disagree").alias("reason")).unionByName(without_team)
+     .write.parquet(f"{out_dir}/unused_locations.parquet"))
+    write_table(nxt, out_dir, "team_dim")
+    return read_table(spark, out_dir, "team_dim")
+
+
+TEAM_LOCATIONS_UPDATE_SQL = """
+WITH d AS (SELECT DISTINCT team_name, city, state FROM team_location),
+one AS (SELECT * FROM d WHERE team_name IN (SELECT team_name FROM d GROUP BY team_name HAVING count(*) = 1))
+SELECT t.team_id, t.team_name, CASE WHEN o.team_name IS NULL THEN t.team_city ELSE o.city END AS team_city,
+       CASE WHEN o.team_name IS NULL THEN t.team_state ELSE o.state END AS team_state
+FROM team_dim t LEFT JOIN one o ON o.team_name = t.team_name"""

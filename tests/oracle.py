@@ -8,7 +8,7 @@ import duckdb
 
 TABLES = ["site_pages", "roster_rows", "stat_cells", "label_sheet", "state_codes",
           "conference_dim", "position_dim", "team_dim", "player_dim", "membership",
-          "roster_fact", "stat_fact"]
+          "roster_fact", "stat_fact", "team_location"]
 
 
 def duck(folder: str):

@@ -17,6 +17,7 @@ CASES = [
     ("delete_cascade", maintenance.DELETE_CASCADE_SQL),
     ("rekey_cascade", maintenance.REKEY_CASCADE_SQL),
     ("check_constraints", maintenance.CHECK_CONSTRAINTS_SQL),
+    ("team_locations_update", maintenance.TEAM_LOCATIONS_UPDATE_SQL),
 ]
 
 
