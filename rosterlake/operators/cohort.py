@@ -8,9 +8,8 @@ whose flags are all NULL has a NULL rate.
 
 Every step is an equi-join or an algebraic aggregate (min/max/sum/count of
 structs), so Spark combines partial aggregates on the map side and a hot
-team or player never lands whole in one task. Only the fixed position and
-conference dimensions are broadcast explicitly; the other joins are left to
-Catalyst and adaptive execution, which broadcast by measured size.
+team or player never lands whole in one task. No table is broadcast by a
+hint: Catalyst and adaptive execution do so by measured size.
 """
 
 from __future__ import annotations
@@ -80,7 +79,7 @@ def position_cohort(wh: dict[str, DataFrame], position: str = "QB") -> DataFrame
     (year, conference_id).
     """
     roster = (wh["roster_fact"]
-              .join(F.broadcast(position_ids(wh["position_dim"], position)), "position_id", "left_semi")
+              .join(position_ids(wh["position_dim"], position), "position_id", "left_semi")
               .select("player_id", "team_id", "year")
               .distinct())
     players_with_stats = wh["stat_fact"].select("player_id").distinct()
@@ -110,13 +109,12 @@ def team_rate(wh: dict[str, DataFrame], position: str = "QB", cohort: DataFrame
     per_team = (players_once(cohort).groupBy("team_id")
                 .agg(flag_rate(F.col("flag")).alias("rate"), F.count(F.lit(1)).alias("n")))
     conference = (team_latest_conference(wh["membership"])
-                  .join(F.broadcast(wh["conference_dim"]), "conference_id", "left")
+                  .join(wh["conference_dim"], "conference_id", "left")
                   .select("team_id", "conference_name"))
     teams = wh["team_dim"].select("team_id", "team_name", "team_city", "team_state")
     return (per_team.join(teams, "team_id", "inner")
             .join(conference, "team_id", "left")
-            .select("team_id", "team_name", "team_city", "team_state", "conference_name", "rate", "n")
-            .orderBy(F.desc_nulls_last("rate"), "team_id"))
+            .select("team_id", "team_name", "team_city", "team_state", "conference_name", "rate", "n"))
 
 
 def state_rate(team_rates: DataFrame) -> DataFrame:
@@ -150,10 +148,33 @@ def conference_year_rate(wh: dict[str, DataFrame], position: str = "QB",
                   .agg(F.min(F.struct("team_id", "conference_id", "flag")).alias("r"))
                   .select("year", F.col("r.conference_id").alias("conference_id"),
                           F.col("r.flag").alias("flag")))
-    return (per_season.join(F.broadcast(wh["conference_dim"]), "conference_id", "left")
+    return _by_conference_and_year(per_season, wh["conference_dim"])
+
+
+def _by_conference_and_year(players: DataFrame, conference_dim: DataFrame) -> DataFrame:
+    return (players.join(conference_dim, "conference_id", "left")
             .groupBy("conference_name", "year")
-            .agg(flag_rate(F.col("flag")).alias("rate"), F.count(F.lit(1)).alias("n"))
-            .orderBy("conference_name", "year"))
+            .agg(flag_rate(F.col("flag")).alias("rate"), F.count(F.lit(1)).alias("n")))
+
+
+def starter_rate(wh: dict[str, DataFrame], position: str = "QB") -> DataFrame:
+    """Rate among starters per conference and season, beside the rate among all listed players.
+
+    A team's starter of a season has its most passing attempts, at least one;
+    ties go to the lowest player id. ``listed_rate`` is that of ``conference_year_rate``.
+    """
+    cohort = position_cohort(wh, position)
+    thrown = F.col("passing_attempts")
+    attempts = (wh["stat_fact"].groupBy("player_id", "year").agg(F.max(F.when(~F.isnan(thrown), thrown)).alias("attempts"))
+                .filter("attempts > 0"))
+    best = F.max(F.struct("attempts", (-F.col("player_id")).alias("tie"), "conference_id", "flag"))
+    starters = (cohort.join(attempts, ["player_id", "year"]).groupBy("team_id", "year").agg(best.alias("s"))
+                .select("year", "s.conference_id", "s.flag"))
+    listed = conference_year_rate(wh, cohort=cohort).select(
+        F.col("conference_name").alias("_name"), F.col("year").alias("_year"), F.col("rate").alias("listed_rate"))
+    same = F.col("conference_name").eqNullSafe(F.col("_name")) & F.col("year").eqNullSafe(F.col("_year"))
+    return (_by_conference_and_year(starters, wh["conference_dim"]).join(listed, same, "left")
+            .select("conference_name", "year", "rate", "n", "listed_rate"))
 
 
 def yearly_rate(conference_year_rates: DataFrame) -> DataFrame:
@@ -258,7 +279,7 @@ def unlabeled_worklist(wh: dict[str, DataFrame], position: str = "QB") -> DataFr
     lowest (year, team_id); no conference is needed.
     """
     roster = (wh["roster_fact"]
-              .join(F.broadcast(position_ids(wh["position_dim"], position)), "position_id", "left_semi")
+              .join(position_ids(wh["position_dim"], position), "position_id", "left_semi")
               .join(wh["team_dim"].select("team_id").distinct(), "team_id", "left_semi")
               .join(wh["stat_fact"].select("player_id").distinct(), "player_id", "left_semi")
               .groupBy("player_id")

@@ -127,7 +127,7 @@ def weight_quantiles(roster_fact: DataFrame, position_dim: DataFrame,
                      accuracy: int = 10000) -> DataFrame:
     """(position_name, n, p50, p90) of listed weights; quantiles from a mergeable sketch."""
     weights = (roster_fact.filter(F.col("weight").isNotNull()).select("position_id", "weight")
-               .join(F.broadcast(position_dim.select("position_id", "position_name")), "position_id"))
+               .join(position_dim.select("position_id", "position_name"), "position_id"))
     q = F.percentile_approx("weight", [0.5, 0.9], accuracy)
     return (weights.groupBy("position_name")
             .agg(F.count("weight").alias("n"), q.alias("q"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions import html as H
-from ..functions.text import parse_int
+from ..functions.text import parse_double, parse_int, stat_name
 from ..schema import ROSTER_FIELDS
 
 # The HTML step runs in Python workers. Its code travels with the tasks
@@ -302,6 +302,27 @@ def team_seasons(pages: DataFrame) -> DataFrame:
         "year", "conference_name", "team_name", "index_url", "roster_url", "games_won", "games_lost")
 
 
+def crawled_rosters(rosters: DataFrame, teams: DataFrame) -> DataFrame:
+    """Roster entries with the season and team whose roster page they stand on.
+
+    ``teams`` has year, team_name and roster_url. A team that stands under
+    several conferences in one season has one roster.
+    """
+    owners = (teams.groupBy(F.col("roster_url").alias("page_url"))
+              .agg(F.min(F.struct("year", "team_name")).alias("t")).select("page_url", "t.year", "t.team_name"))
+    return rosters.join(owners, "page_url", "left")
+
+
+def statistic_fields(cells: DataFrame, known: Sequence[str]) -> DataFrame:
+    """Per season and statistic: pages and cells that carry it, how many cells are numbers, whether it is ``known``."""
+    named = cells.select(F.regexp_extract("page_url", PLAYER_PAGE, 1).cast("int").alias("year"),
+                         stat_name("caption", "header").alias("stat_name"), "page_url", parse_double("value").alias("number"))
+    return (named.groupBy("year", "stat_name")
+            .agg(F.count_distinct("page_url").alias("pages"), F.count(F.lit(1)).alias("cells"),
+                 F.count("number").alias("numeric_cells"))
+            .withColumn("in_warehouse", F.col("stat_name").isin(list(known))))
+
+
 def team_season_pages(memberships: DataFrame, pages: DataFrame) -> DataFrame:
     """Team pages named by memberships that are missing or unusable."""
     return resolve_pages(memberships, pages, "index_url").filter(F.col("status") != "ok")

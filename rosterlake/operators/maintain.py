@@ -31,13 +31,12 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Col
 def resolve_keys(rows: DataFrame, team_dim: DataFrame, position_dim: DataFrame) -> DataFrame:
     """Swap team and position names for ids; rows with an unknown name drop out.
 
-    The position dimension is fixed and small, so it is broadcast; the team
-    join is left to the planner, which broadcasts it by measured size.
+    Both joins are left to the planner, which broadcasts by measured size.
     """
     teams = team_dim.select("team_name", "team_id")
     positions = position_dim.select("position_name", "position_id")
     return (rows.join(teams, "team_name", "inner")
-            .join(F.broadcast(positions), "position_name", "inner"))
+            .join(positions, "position_name", "inner"))
 
 
 def resolve_player_keys(rows: DataFrame, players: DataFrame,

@@ -103,16 +103,11 @@ def player_stats_by_page(pages: DataFrame, fields=STAT_MEASURES) -> DataFrame:
 
 def assemble_player_seasons(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per roster entry: roster cells, season, team, player link and
-    all statistics of the linked player page (NULL without a link or page).
-
-    A team that stands under several conferences in one season has one roster.
-    """
+    all statistics of the linked player page (NULL without a link or page)."""
     pages = _pages(spark, folder)
-    teams = (extract.extract_teams(pages).groupBy(F.col("roster_url").alias("page_url"))
-             .agg(F.min(F.struct("year", "team_name")).alias("t")).select("page_url", "t.year", "t.team_name"))
-    rosters = extract.extract_rosters(pages)
+    rosters = extract.crawled_rosters(extract.extract_rosters(pages), extract.extract_teams(pages))
     stats = player_stats_by_page(pages).withColumnRenamed("page_url", "player_url")
-    rows = rosters.join(teams, "page_url", "left").withColumn(
+    rows = rosters.withColumn(
         "year", F.coalesce(F.col("year"), F.regexp_extract("page_url", r"^/([0-9]+)/", 1).try_cast("int")))
     return (rows.join(stats, "player_url", "left")
             .select("year", "team_name", "ordinal", "number", "player_name", "position_name", "year_in_school",
@@ -120,6 +115,12 @@ def assemble_player_seasons(spark: SparkSession, folder: str) -> DataFrame:
                     *STAT_MEASURES, "other_stats"))
 
 
+def statistic_field_survey(spark: SparkSession, folder: str) -> DataFrame:
+    """Which statistics the stored player pages carry per season, and which of them the warehouse has no column for."""
+    known = read_table(spark, folder, "stat_fact").columns
+    return extract.statistic_fields(extract.extract_stat_cells(_pages(spark, folder)), known)
+
+
 def stat_coverage_by_season(spark: SparkSession, folder: str) -> DataFrame:
     """Per season and position: roster entries, how many link a player page,
     how many of those pages are usable now, and how many have statistic cells.

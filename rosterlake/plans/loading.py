@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_ws
-from ..operators import clean, cohort, dedup, maintain
+from ..operators import clean, cohort, dedup, extract, maintain
 from ..operators.extract import PLAYER_PAGE
 from ..schema import ROSTER_ROWS, SPECS, STAT_MEASURES
 from ..session import fresh_dir, work_dir
@@ -150,7 +150,11 @@ def _with_player_ids(rows: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def page_statistics(cells: DataFrame, fields=STAT_MEASURES) -> DataFrame:
-    """One row per player page with its measures; rows with no measure dropped."""
+    """One row per player page with its measures; rows with no measure dropped.
+
+    Loads join these rows instead of cells: a page with a tenth of all cells is
+    reduced in every task first and never reaches one task whole.
+    """
     return clean.pivot_stats(cells, fields, drop_empty=True)
 
 
@@ -184,13 +188,38 @@ def roster_faults(rows: DataFrame) -> tuple[Column, Column]:
     return person, fact
 
 
-def load_snapshot(wh: dict[str, DataFrame], roster_rows: DataFrame, stat_cells: DataFrame,
+def load_memberships(wh: dict[str, DataFrame], memberships: DataFrame) -> dict[str, DataFrame]:
+    """Next conference_dim, team_dim and membership; ``set_aside`` holds rows without usable names.
+
+    ``memberships`` has year, conference_name, team_name, games_won and
+    games_lost. Names match exactly, a repeated name by its lowest id; unknown
+    names get new ids in their order. Memberships that exist never change.
+    """
+    columns = memberships.columns
+
+    def unusable(name: str, table: str) -> Column:
+        return F.col(name).isNull() | (F.col(name) == "") | (F.length(name) > SPECS[table].max_length[name])
+
+    reason = (F.when(unusable("conference_name", "conference_dim"), "no conference name or one too long")
+              .when(unusable("team_name", "team_dim"), "no team name or one too long"))
+    marked = memberships.withColumn("_reason", reason)
+    nxt = {"set_aside": maintain.set_aside(marked.filter(F.col("_reason").isNotNull()), "membership", F.col("_reason"), columns)}
+    rows = marked.filter(F.col("_reason").isNull())
+    for table, name, key in (("conference_dim", "conference_name", "conference_id"), ("team_dim", "team_name", "team_id")):
+        nxt[table], _ = maintain.insert_if_absent(wh[table], rows.select(name).distinct(), [name], key)
+        rows = rows.join(nxt[table].groupBy(name).agg(F.min(key).alias(key)), name)
+    nxt["membership"], _ = maintain.insert_if_absent(
+        wh["membership"], conform(rows, "membership"), ["team_id", "conference_id", "year"])
+    return nxt
+
+
+def load_snapshot(wh: dict[str, DataFrame], roster_rows: DataFrame, page_stats: DataFrame | None = None,
                   memberships: DataFrame | None = None) -> dict[str, DataFrame]:
     """The next warehouse after loading a snapshot; also ``inserted_players`` and
-    ``set_aside``, the roster rows that can't be loaded with the reason.
+    ``set_aside``, the rows that can't be loaded with the reason.
 
-    ``memberships`` (year, conference_name, team_name, games_won, games_lost)
-    is optional; without it memberships stay as they are.
+    ``page_stats`` comes from ``page_statistics``, ``memberships`` is as in
+    ``load_memberships``; without them statistics or memberships stay as they are.
     """
     columns = roster_rows.columns
     tidy = tidy_roster_rows(roster_rows).distinct()
@@ -199,23 +228,19 @@ def load_snapshot(wh: dict[str, DataFrame], roster_rows: DataFrame, stat_cells:
     rows = tidy.filter(F.col("_person").isNull())
     nxt = dict(wh)
     reason = F.coalesce("_person", "_fact")
-    nxt["set_aside"] = maintain.set_aside(tidy.filter(reason.isNotNull()), "roster_rows", reason, columns)
+    aside = maintain.set_aside(tidy.filter(reason.isNotNull()), "roster_rows", reason, columns)
+    if memberships is not None:
+        nxt.update(load_memberships(wh, memberships))
+        aside = aside.unionByName(nxt["set_aside"])
+    nxt["set_aside"] = aside
     teams = rows.select("team_name").filter(F.col("team_name").isNotNull()).distinct()
     teams, _ = maintain.valid_rows(teams, SPECS["team_dim"])
-    nxt["team_dim"], _ = maintain.insert_if_absent(wh["team_dim"], teams, ["team_name"], "team_id",
+    nxt["team_dim"], _ = maintain.insert_if_absent(nxt["team_dim"], teams, ["team_name"], "team_id",
                                                    [F.col("team_name").asc()])
     positions = rows.select("position_name").filter(F.col("position_name").isNotNull()).distinct()
     positions, _ = maintain.valid_rows(positions, SPECS["position_dim"])
     nxt["position_dim"], _ = maintain.insert_if_absent(wh["position_dim"], positions, ["position_name"],
                                                        "position_id", [F.col("position_name").asc()])
-    if memberships is not None:
-        confs = memberships.select("conference_name").filter(F.col("conference_name").isNotNull()).distinct()
-        nxt["conference_dim"], _ = maintain.insert_if_absent(
-            wh["conference_dim"], confs, ["conference_name"], "conference_id", [F.col("conference_name").asc()])
-        resolved = (memberships.join(nxt["team_dim"].select("team_name", "team_id"), "team_name")
-                    .join(nxt["conference_dim"].select("conference_name", "conference_id"), "conference_name"))
-        nxt["membership"], _ = maintain.insert_if_absent(
-            wh["membership"], conform(resolved, "membership"), ["team_id", "conference_id", "year"])
 
     inserted, mapping = player_targets(wh["player_dim"], rows)
     nxt["player_dim"] = wh["player_dim"].unionByName(inserted)
@@ -229,13 +254,12 @@ def load_snapshot(wh: dict[str, DataFrame], roster_rows: DataFrame, stat_cells:
     roster = dedup.first_per_key(conform(facts, "roster_fact"), ROSTER_KEY, ["year_in_school", "height", "weight"])
     nxt["roster_fact"], _ = maintain.insert_if_absent(wh["roster_fact"], roster, ROSTER_KEY,
                                                       one_row_per_key=True)
+    if page_stats is None:
+        return nxt
 
     pages = rows.filter(F.col("url").isNotNull()).select(
         F.col("url").alias("page_url"), "year", *PLAYER_KEY).distinct()
-    # Pivoted before the join: a page with a tenth of all cells is reduced in
-    # every task first, instead of reaching one task whole.
-    stats = page_statistics(stat_cells)
-    stats = _with_player_ids(stats.join(pages, "page_url"), mapping)
+    stats = _with_player_ids(page_stats.join(pages, "page_url"), mapping)
     stats = dedup.first_per_key(stats.select("player_id", "year", "page_url", *STAT_MEASURES),
                                 ["player_id", "year"], ["page_url"])
     stat_rows = conform(stats, "stat_fact")
@@ -244,10 +268,10 @@ def load_snapshot(wh: dict[str, DataFrame], roster_rows: DataFrame, stat_cells:
     return nxt
 
 
-def load_into(spark: SparkSession, wh: dict[str, DataFrame], roster_rows: DataFrame, stat_cells: DataFrame,
+def load_into(spark: SparkSession, wh: dict[str, DataFrame], roster_rows: DataFrame, page_stats: DataFrame,
               out_dir: str, memberships: DataFrame | None = None) -> dict[str, DataFrame]:
     """Load a snapshot and publish the next warehouse under ``out_dir``; returns it read back."""
-    nxt = load_snapshot(wh, roster_rows, stat_cells, memberships)
+    nxt = load_snapshot(wh, roster_rows, page_stats, memberships)
     written = publish(spark, {t: nxt[t] for t in WAREHOUSE_TABLES}, out_dir, nxt["set_aside"])
     nxt["inserted_players"].write.parquet(f"{out_dir}/inserted_players.parquet")
     return written
@@ -278,11 +302,31 @@ def load_warehouse(spark: SparkSession, folder: str, out_dir: str | None = None)
     out_dir = out_dir or fresh_dir(spark, "load-warehouse")
     wh = read_tables(spark, folder, WAREHOUSE_TABLES)
     written = load_into(spark, wh, read_table(spark, folder, "roster_rows"),
-                        read_table(spark, folder, "stat_cells"), out_dir)
+                        page_statistics(read_table(spark, folder, "stat_cells")), out_dir)
     aside = read_table(spark, out_dir, "set_aside")
     return load_summary({**wh, "set_aside": aside.limit(0)}, {**written, "set_aside": aside})
 
 
+def membership_load(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load the memberships, players and roster facts of newly crawled pages (new_pages).
+
+    Returns all memberships, also those whose rows break a rule and are set
+    aside from the published version.
+    """
+    out_dir = out_dir or fresh_dir(spark, "load-memberships")
+    wh = read_tables(spark, folder, WAREHOUSE_TABLES)
+    pages = read_table(spark, folder, "new_pages")
+    # Parsed once; the many steps of a load read the extracted rows.
+    write_tables({"team_seasons": extract.team_seasons(pages), "rosters": extract.extract_rosters(pages)}, f"{out_dir}/crawl")
+    crawl = read_tables(spark, f"{out_dir}/crawl", ["team_seasons", "rosters"])
+    rosters = extract.crawled_rosters(crawl["rosters"], crawl["team_seasons"]).withColumnRenamed("player_url", "url")
+    nxt = load_snapshot(wh, conform(rosters, "roster_rows"), memberships=crawl["team_seasons"])
+    nxt["membership"].write.parquet(f"{out_dir}/memberships.parquet")
+    nxt["membership"] = read_table(spark, out_dir, "memberships")
+    publish(spark, {t: nxt[t] for t in WAREHOUSE_TABLES}, out_dir, nxt["set_aside"])
+    return nxt["membership"]
+
+
 LEDGER = "scrape_run int, warehouse string, players long, roster_facts long, stat_facts long"
 
 
@@ -297,18 +341,21 @@ def load_snapshot_runs(spark: SparkSession, folder: str, out_dir: str | None = N
     out_dir = out_dir or fresh_dir(spark, "load-runs")
     ledger = f"{out_dir}/ledger"
     rows = read_table(spark, folder, "roster_rows")
-    cells = read_table(spark, folder, "stat_cells")
     runs = sorted(r[0] for r in rows.select("scrape_run").distinct().collect() if r[0] is not None)
     # A stop during the first write leaves a ledger folder without rows.
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
     done = {r["scrape_run"]: r["warehouse"] for r in spark.read.schema(LEDGER).parquet(ledger).collect()}
     current = done[max(done)] if done else folder
+    if set(runs) - set(done):  # every run joins the same statistics
+        pivoted = f"{out_dir}/page-statistics-{uuid.uuid4().hex}"
+        page_statistics(read_table(spark, folder, "stat_cells")).write.parquet(pivoted)
+        page_stats = spark.read.parquet(pivoted)
     for run in runs:
         if run in done:
             continue
         wh = read_tables(spark, current, WAREHOUSE_TABLES)
         target = f"{out_dir}/run-{run}-{uuid.uuid4().hex}"
-        written = load_into(spark, wh, rows.filter(F.col("scrape_run") == run), cells, target)
+        written = load_into(spark, wh, rows.filter(F.col("scrape_run") == run), page_stats, target)
         staged = f"{target}/staged"
         counts = {t: written[t].count() for t in ("player_dim", "roster_fact", "stat_fact")}
         spark.createDataFrame(

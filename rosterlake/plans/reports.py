@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cohort
+from ..operators import cohort, history
 from ..session import fresh_dir
-from ..sources.tables import read_tables
+from ..sources.tables import read_table, read_tables
 
 COHORT_TABLES = ["roster_fact", "position_dim", "player_dim", "stat_fact", "membership",
                  "team_dim", "conference_dim"]
@@ -30,7 +30,7 @@ def position_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 def team_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each team's quarterbacks carrying the flag (the flagship report)."""
-    return cohort.team_rate(_wh(spark, folder))
+    return cohort.team_rate(_wh(spark, folder)).orderBy(F.desc_nulls_last("rate"), "team_id")
 
 
 def state_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,7 +46,17 @@ def conference_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conference_year_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return cohort.conference_year_rate(_wh(spark, folder))
+    return cohort.conference_year_rate(_wh(spark, folder)).orderBy("conference_name", "year")
+
+
+def starter_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of starting quarterbacks carrying the flag, beside that of all listed ones."""
+    return cohort.starter_rate(_wh(spark, folder))
+
+
+def roster_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Who joined and who left each roster between scrapes, one row per unbroken stay."""
+    return history.roster_history(read_table(spark, folder, "roster_rows"))
 
 
 def yearly_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,6 +214,36 @@ conference_year_rate AS (
 CONFERENCE_YEAR_RATE_SQL = _CONFERENCE_YEAR_RATE_CTE + \
     "SELECT * FROM conference_year_rate ORDER BY conference_name, year"
 
+STARTER_RATE_SQL = _CONFERENCE_YEAR_RATE_CTE + """,
+attempts AS (SELECT player_id, year, max(CASE WHEN NOT isnan(passing_attempts) THEN passing_attempts END) AS attempts
+  FROM stat_fact GROUP BY player_id, year),
+starters AS (SELECT * FROM (
+  SELECT c.*, row_number() OVER (PARTITION BY c.team_id, c.year ORDER BY a.attempts DESC, c.player_id) AS rn
+  FROM cohort c JOIN attempts a ON a.player_id = c.player_id AND a.year = c.year WHERE a.attempts > 0) WHERE rn = 1),
+rates AS (
+  SELECT d.conference_name, s.year, CAST(sum(CAST(s.flag AS INT)) AS DOUBLE) / count(*) AS rate, CAST(count(*) AS BIGINT) AS n
+  FROM starters s LEFT JOIN conference_dim d ON d.conference_id = s.conference_id GROUP BY d.conference_name, s.year)
+SELECT r.*, l.rate AS listed_rate FROM rates r LEFT JOIN conference_year_rate l
+  ON l.conference_name IS NOT DISTINCT FROM r.conference_name AND l.year IS NOT DISTINCT FROM r.year"""
+
+ROSTER_HISTORY_SQL = r"""
+WITH scrapes AS (
+  SELECT *, row_number() OVER w AS place, lead(scrape_run) OVER w AS next_run
+  FROM (SELECT DISTINCT year, team_name, scrape_run FROM roster_rows WHERE scrape_run IS NOT NULL)
+  WINDOW w AS (PARTITION BY year, team_name ORDER BY scrape_run)),
+listed AS (
+  SELECT DISTINCT year, team_name, lower(regexp_replace(player_name, '^\s+|\s+$', '', 'g')) AS player_name, url, scrape_run
+  FROM roster_rows
+  WHERE url IS NULL OR regexp_full_match(url, '/[0-9]+/player/[^/]+/[^/]+/index\.html')),
+stays AS (
+  SELECT l.*, s.next_run,
+         s.place - row_number() OVER (PARTITION BY l.year, l.team_name, l.player_name, l.url ORDER BY l.scrape_run) AS stay
+  FROM listed l JOIN scrapes s ON s.scrape_run = l.scrape_run AND s.year IS NOT DISTINCT FROM l.year
+                              AND s.team_name IS NOT DISTINCT FROM l.team_name)
+SELECT year, team_name, player_name, url, min(scrape_run) AS first_run, max(scrape_run) AS last_run,
+       CASE WHEN count(next_run) = count(*) THEN max(next_run) END AS gone_run
+FROM stays GROUP BY year, team_name, player_name, url, stay"""
+
 _YEARLY_RATE_CTE = _CONFERENCE_YEAR_RATE_CTE + """,
 yearly_rate AS (SELECT year,
   CASE WHEN count(rate) = count(*) THEN sum(rate * n) / sum(n) END AS rate,

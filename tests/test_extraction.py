@@ -7,6 +7,7 @@ from rosterlake.functions import html as H
 from rosterlake.operators import extract
 from rosterlake.plans import extraction
 from rosterlake.sources import metadata
+from rosterlake.sources.tables import write_tables
 
 from . import pages_fixture as P
 from .oracle import assert_matches_sql
@@ -152,3 +153,22 @@ def test_stat_coverage_matches_sql(spark, data_dir):
 def test_stat_coverage_matches_sql_on_odd_rows(spark, odd_dir):
     assert_matches_sql(extraction.stat_coverage_by_season(spark, odd_dir), odd_dir,
                        extraction.STAT_COVERAGE_BY_SEASON_SQL)
+
+
+def test_player_seasons_keep_all_statistics(spark, pages, scratch):
+    write_tables({"site_pages": pages}, scratch)
+    rows = {(r.player_name, r.url): r for r in extraction.assemble_player_seasons(spark, scratch).collect()}
+    assert len(rows) == 4
+    sam = rows["Vale, Sam", "/2016/player/1/11/index.html"]
+    assert (sam.year, sam.team_name, sam.passing_games, sam.passing_attempts, sam.rushing_games) == (2016, "Alder A&M", 12, 300, 11)
+    assert [tuple(pair) for pair in sam.other_stats] == [("passing_yards_attempted", 7.5)]
+    assert rows["Vale, Sam", "http://other.example/p/9"].passing_games is None
+
+
+def test_statistic_fields_of_pages(pages):
+    cells = extract.extract_stat_cells(pages)
+    got = {r.stat_name: tuple(r) for r in extract.statistic_fields(cells, ["passing_games", "passing_interceptions"]).collect()}
+    assert got["passing_games"] == (2016, "passing_games", 1, 1, 1, True)
+    assert got["passing_interceptions"] == (2016, "passing_interceptions", 1, 1, 0, True)
+    assert got["passing_yards_attempted"] == (2016, "passing_yards_attempted", 1, 1, 1, False)
+    assert sum(row[3] for row in got.values()) == cells.count()

@@ -1,4 +1,6 @@
 import os
+from datetime import datetime
+from html import escape
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from rosterlake.sources import delimited, snapshot
 from rosterlake.sources.tables import read_tables, write_tables
 
 from .oracle import assert_matches_sql
+from .pages_fixture import SCHEMA
 
 
 def test_apply_labels_matches_sql(spark, data_dir):
@@ -85,9 +88,9 @@ def test_state_codes_keep_leading_zeros(spark, scratch):
 def test_load_twice_changes_nothing(spark, data_dir):
     wh = read_tables(spark, data_dir, loading.WAREHOUSE_TABLES)
     rows = spark.read.parquet(f"{data_dir}/roster_rows.parquet")
-    cells = spark.read.parquet(f"{data_dir}/stat_cells.parquet")
-    once = loading.load_into(spark, wh, rows, cells, fresh_dir(spark, "load-once"))
-    twice = loading.load_into(spark, once, rows, cells, fresh_dir(spark, "load-twice"))
+    stats = loading.page_statistics(spark.read.parquet(f"{data_dir}/stat_cells.parquet"))
+    once = loading.load_into(spark, wh, rows, stats, fresh_dir(spark, "load-once"))
+    twice = loading.load_into(spark, once, rows, stats, fresh_dir(spark, "load-twice"))
     for t in loading.WAREHOUSE_TABLES:
         assert once[t].exceptAll(twice[t]).count() == 0 and twice[t].exceptAll(once[t]).count() == 0, t
     # Existing players keep their ids and rows, but for those that break a rule.
@@ -109,9 +112,9 @@ def test_load_sets_rows_aside_and_matches_players_without_hometown(spark, data_d
     people = [dict(player_name="MADEUP, Marcus"), dict(player_name="TEAM, Totals", url="/stats/team-totals/index.html"),
               dict(player_name="New, Ann", position_name=None), dict(player_name="New, Bo", year_in_school=None)]
     rows = spark.createDataFrame([tuple((base | p)[f.name] for f in schema) for p in people], _nullable(schema))
-    cells = spark.read.parquet(f"{data_dir}/stat_cells.parquet").limit(0)
+    stats = loading.page_statistics(spark.read.parquet(f"{data_dir}/stat_cells.parquet").limit(0))
     out = fresh_dir(spark, "load-faults")
-    after = loading.load_into(spark, wh, rows, cells, out)
+    after = loading.load_into(spark, wh, rows, stats, out)
     team = after["team_dim"].filter("team_name = 'Made-up Tech'").first().team_id
     assert [r.player_id for r in after["roster_fact"].filter(F.col("team_id") == team).collect()] == [900001]
     aside = spark.read.parquet(f"{out}/set_aside.parquet").filter("table_name = 'roster_rows'").collect()
@@ -122,6 +125,34 @@ def _nullable(schema):
     return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema)
 
 
+def test_crawled_memberships_load_with_their_players(spark, data_dir, scratch):
+    """Made-up pages: a season with one known and one new team, a new conference and a conference without a name."""
+    wh = read_tables(spark, data_dir, loading.WAREHOUSE_TABLES)
+    known = wh["team_dim"].agg(F.min_by("team_name", "team_id")).first()[0]
+    index = (f"<div class='conference'><h1>Made-up League</h1><a href='/2031/team/1/index.html'>{escape(known)}</a>"
+             "<a href='/2031/team/2/index.html'>Made-up Tech</a></div>"
+             "<div class='conference'><h1></h1><a href='/2031/team/3/index.html'>Nowhere</a></div>")
+    record = "<div class='team-record'><table><tr><td>All</td><td>7-5</td></tr></table></div>"
+    roster = ("<div class='team-roster'><table><tr><th>No</th></tr><tr><td>1</td><td><a href='/2031/player/2/9/index.html'>"
+              "Madeup, Kim</a></td><td>QB</td><td>FR</td></tr></table></div>")
+    pages = [(1, "/2031/team/index-1.html", index), (2, "/2031/team/2/index.html", record), (3, "/2031/team/2/roster.html", roster)]
+    new_pages = spark.createDataFrame([(i, url, datetime(2031, 9, 1), 200, html) for i, url, html in pages], SCHEMA)
+    folder, out = os.path.join(scratch, "in"), fresh_dir(spark, "memberships")
+    write_tables({**wh, "new_pages": new_pages}, folder)
+    after = loading.membership_load(spark, folder, out)
+    assert wh["membership"].exceptAll(after).count() == 0
+    staged = read_tables(spark, f"{out}/staged", loading.WAREHOUSE_TABLES)
+    named = after.filter("year = 2031").join(staged["team_dim"], "team_id").join(staged["conference_dim"], "conference_id")
+    assert sorted((r.conference_name, r.team_name, r.games_won, r.games_lost) for r in named.collect()) == sorted(
+        [("Made-up League", known, None, None), ("Made-up League", "Made-up Tech", 7, 5)])
+    player = staged["player_dim"].filter("player_name = 'Madeup, Kim'").first().player_id
+    assert staged["roster_fact"].filter(F.col("player_id") == player).first().year == 2031
+    aside = spark.read.parquet(f"{out}/set_aside.parquet").filter("table_name = 'membership' and row like '%Nowhere%'")
+    assert [r.reason for r in aside.collect()] == ["no conference name or one too long"]
+    again = loading.load_memberships({**staged, "membership": after}, spark.read.parquet(f"{out}/crawl/team_seasons.parquet"))
+    assert again["membership"].count() == after.count() and again["team_dim"].count() == staged["team_dim"].count()
+
+
 def test_refused_version_is_not_published(spark, data_dir, monkeypatch):
     wh = read_tables(spark, data_dir, loading.WAREHOUSE_TABLES)
     wh["team_dim"] = wh["team_dim"].unionByName(wh["team_dim"].limit(1))
@@ -136,7 +167,7 @@ def test_refused_version_is_not_published(spark, data_dir, monkeypatch):
 def test_stopped_run_by_run_load_resumes(spark, data_dir, monkeypatch):
     loads = []
 
-    def load(spark, wh, rows, cells, out_dir):
+    def load(spark, wh, rows, page_stats, out_dir):
         """Stands in for a load: adds one player a run, and stops before the third load."""
         run = rows.first().scrape_run
         if len(loads) == 2:
