@@ -9,11 +9,12 @@ thresholds: P(grade >= k) = logistic(features . weights - t_k), so all
 thresholds share the weights. A document's expected severity is the sum of
 these probabilities.
 
-Fitting has three steps. Stems that stand significantly more often in toxic
-than in clean labelled documents are counted with Spark over all labelled
-documents; a bounded number of labelled rows with only these stems goes to the
-driver; there the model is fitted. Scoring is one narrow pass over all
-documents.
+The model is fitted to ``fit_rows`` labelled documents at most, chosen by a hash
+of their ids. Stems that stand significantly more often in toxic than in clean
+ones are counted with Spark. Each document is reduced to these stems' shares,
+and documents alike are counted, since most have none; the counted rows go to
+the driver, where the model is fitted. Scoring is one narrow pass over all
+documents. No text is shuffled.
 
 Labels that only say toxic or not are graded first: a toxic document whose
 share of telling stems is above the median of toxic documents has grade 2.
@@ -33,13 +34,19 @@ from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled rows that are fitted at most, and stems that carry weights at most.
+from ..session import fresh_dir
+
+#: Labelled documents that are fitted (about, where there are more), and stems that carry weights at most.
 FIT_ROWS, FIT_STEMS = 50_000, 256
 
+#: Expected severity from which a document counts as toxic.
+REJECT_FROM = 0.25
+
 WORD, STEM_LETTERS = r"[^\W\d_]+", (4, 5)
 
 
@@ -71,13 +78,14 @@ class OrdinalModel:
         return sum(1 / (1 + math.exp(min(t - score, 500.0))) for t in self.thresholds)
 
 
-def fit_ordinal(x: np.ndarray, grades: np.ndarray, penalty: float = 0.05, rounds: int = 400) -> tuple[np.ndarray, np.ndarray]:
+def fit_ordinal(x: np.ndarray, grades: np.ndarray, counts: np.ndarray, penalty: float = 0.05,
+                rounds: int = 400) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that maximise the penalised likelihood, by gradient steps of adaptive size.
 
-    Thresholds are the first one and positive distances, so they stay ordered.
+    Row i stands for ``counts[i]`` documents. Thresholds are the first one and positive distances, so they stay ordered.
     """
-    levels, n = int(grades.max()), len(grades)
-    share = [np.clip((grades >= k).mean(), 1e-4, 1 - 1e-4) for k in range(1, levels + 1)]
+    levels, n = int(grades.max()), counts.sum()
+    share = [np.clip(np.average(grades >= k, weights=counts), 1e-4, 1 - 1e-4) for k in range(1, levels + 1)]
     start = np.log(1 / np.array(share) - 1)
     steps = np.log(np.maximum(np.diff(start), 1e-2))
     theta = np.concatenate([np.zeros(x.shape[1]), start[:1], steps])
@@ -87,12 +95,12 @@ def fit_ordinal(x: np.ndarray, grades: np.ndarray, penalty: float = 0.05, rounds
         weights, gaps = theta[:x.shape[1]], np.exp(theta[x.shape[1] + 1:])
         thresholds = theta[x.shape[1]] + np.concatenate([[0], np.cumsum(gaps)])
         score = x @ weights
-        reach = np.column_stack([np.ones(n), *(logistic(score - t) for t in thresholds), np.zeros(n)])
-        rows = np.arange(n)
+        reach = np.column_stack([np.ones(len(x)), *(logistic(score - t) for t in thresholds), np.zeros(len(x))])
+        rows = np.arange(len(x))
         above, below = reach[rows, grades], reach[rows, grades + 1]
         chance = np.maximum(above - below, 1e-12)
         # Slope of the log likelihood by score - t_k, for the threshold under and over each row's grade.
-        low, high = above * (1 - above) / chance, -below * (1 - below) / chance
+        low, high = counts * above * (1 - above) / chance, -counts * below * (1 - below) / chance
         by_threshold = np.zeros(levels + 2)
         np.add.at(by_threshold, grades, -low)
         np.add.at(by_threshold, grades + 1, -high)
@@ -130,9 +138,19 @@ def telling_stems(labelled: DataFrame, limit: int = FIT_STEMS) -> list[str]:
             .orderBy(F.desc("z"), "stem").limit(limit).collect()]
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, fit_rows: int) -> DataFrame:
+    """(toxic, text) of the labelled documents, or of about ``fit_rows`` of them if there are more."""
+    spark = docs.sparkSession
+    usable = labels.filter("toxic is not null").select("doc_id", "toxic").join(docs.select("doc_id"), "doc_id", "left_semi")
+    share = min(1.0, fit_rows / max(1, usable.count()))
+    folder = fresh_dir(spark, "toxicity-labels")
+    usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(2**30)) < int(share * 2**30)).write.parquet(folder)
+    return docs.join(F.broadcast(spark.read.parquet(folder)), "doc_id").select("toxic", "text")
+
+
 def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> OrdinalModel:
     """Learn severity from documents (doc_id, text) and labels (doc_id, toxic)."""
-    labelled = docs.select("doc_id", "text").join(labels.filter("toxic is not null").select("doc_id", "toxic"), "doc_id")
+    labelled = labelled_sample(docs.select("doc_id", "text"), labels, fit_rows)
     stems = telling_stems(labelled)
     if not stems:
         return OrdinalModel()
@@ -148,32 +166,35 @@ def fit(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> Ordinal
                              "shares": list(shares.values())})
             yield pa.RecordBatch.from_pylist(rows, row)
 
-    sample = labelled if labelled.count() <= fit_rows else labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
-    rows = sample.select("toxic", "text").mapInArrow(run, "toxic int, places array<int>, shares array<double>").collect()
-    x = np.zeros((len(rows), len(stems)), np.float32)
-    for i, (_, places, shares) in enumerate(rows):
+    found = labelled.mapInArrow(run, "toxic int, places array<int>, shares array<double>")
+    rows = sorted(found.groupBy("toxic", "places", "shares").agg(F.count(F.lit(1))).collect())
+    x = np.zeros((len(rows), len(stems)))
+    for i, (_, places, shares, _) in enumerate(rows):
         x[i, places] = shares
-    toxic, share = np.array([r["toxic"] for r in rows]), x.sum(axis=1)
-    telling = share[(toxic == 1) & (share > 0)]
+    toxic, counts, share = np.array([row[0] for row in rows]), np.array([row[3] for row in rows]), x.sum(axis=1)
+    bad = (toxic == 1) & (share > 0)
+    telling = np.repeat(share[bad], counts[bad])
     if not len(telling):
         return OrdinalModel()
     typical = float(np.median(telling))
-    weights, thresholds = fit_ordinal(x / typical, toxic * (1 + (share > typical)))
+    weights, thresholds = fit_ordinal(x / typical, toxic * (1 + (share > typical)), counts)
     return OrdinalModel(dict(zip(stems, weights.tolist())), thresholds.tolist(), typical)
 
 
-def severities(docs: DataFrame, model: OrdinalModel, reject_from: float = 0.25) -> DataFrame:
-    """Per document its expected severity and whether it reaches ``reject_from``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [model.severity(text.as_py()) for text in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "severity"])
+def expected_severity(text: Column, model: OrdinalModel) -> Column:
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.severity(text) for text in texts], dtype="float64")
+
+    return score(text)
 
-    return (docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, severity double")
+
+def severities(docs: DataFrame, model: OrdinalModel, reject_from: float = REJECT_FROM) -> DataFrame:
+    """Per document its expected severity and whether it reaches ``reject_from``."""
+    return (docs.select("doc_id", expected_severity(F.col("text"), model).alias("severity"))
             .withColumn("toxic", F.col("severity") >= reject_from))
 
 
-def drop_toxic(docs: DataFrame, model: OrdinalModel) -> DataFrame:
-    """The documents whose severity stays below the limit, all columns kept."""
-    rejected = severities(docs, model).filter("toxic").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+def drop_toxic(docs: DataFrame, model: OrdinalModel, reject_from: float = REJECT_FROM) -> DataFrame:
+    """The documents whose severity stays below ``reject_from``, all columns kept."""
+    return docs.filter(expected_severity(F.col("text"), model) < reject_from)

@@ -101,6 +101,10 @@ def test_toxicity_on_held_out_documents(spark):
     assert model.thresholds == sorted(model.thresholds) and len(model.thresholds) == 2
     got = {r.doc_id: r.toxic for r in toxicity.severities(docs, model).collect()}
     assert sum(got[i] == bool(t) for i, _, t in rows[400:]) >= 198 and not got[9001] and not got[9002]
+    kept = {r.doc_id for r in toxicity.drop_toxic(docs, model).collect()}
+    assert kept == {i for i, toxic in got.items() if not toxic}
+    smaller = toxicity.labelled_sample(docs, labels, 200).count()
+    assert 150 <= smaller <= 250 and toxicity.labelled_sample(docs, labels, 1000).count() == 400
 
 
 def test_toxicity_without_labels(spark):
