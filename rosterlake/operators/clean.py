@@ -85,24 +85,32 @@ def split_labels(sheet: DataFrame) -> DataFrame:
     return sheet.select("player_id", "flag", action.alias("action"), new_flag.alias("new_flag"))
 
 
+def named_cells(cells: DataFrame, fields: Sequence[str] | None = STAT_MEASURES,
+                aliases: dict[str, str] | None = None) -> DataFrame:
+    """(page_url, stat_name, value_double, ord) per captioned cell; name and value are NULL for unlisted measures.
+
+    Without ``fields`` every measure is listed. ``ord`` is (scraped_at, cell_pos, cell_id).
+    """
+    name = stat_name("caption", "header", aliases)
+    listed = F.lit(True) if fields is None else name.isin(list(fields))
+    return (cells.filter(F.col("caption").isNotNull())
+            .select("page_url",
+                    F.when(listed, name).alias("stat_name"),
+                    F.when(listed, parse_double("value")).alias("value_double"),
+                    F.struct("scraped_at", "cell_pos", "cell_id").alias("ord")))
+
+
 def last_stat_values(cells: DataFrame, fields: Sequence[str] | None = STAT_MEASURES,
                      aliases: dict[str, str] | None = None) -> DataFrame:
-    """(page_url, stat_name, value): each page's last cell per listed measure.
+    """(page_url, stat_name, value): each page's last cell per listed measure; unparsable text gives NULL.
 
-    Without ``fields`` every measure is listed. Last is by (scraped_at, cell_pos, cell_id); unparsable text gives NULL.
     Cells of unlisted measures fold into one row per page with a NULL name
     and value, so every page with a captioned cell keeps a row. ``max_by`` is
     combined map-side, so a page scraped over and over does not land whole
     in one task.
     """
-    name = stat_name("caption", "header", aliases)
-    listed = F.lit(True) if fields is None else name.isin(list(fields))
-    named = (cells.filter(F.col("caption").isNotNull())
-             .select("page_url",
-                     F.when(listed, name).alias("stat_name"),
-                     F.when(listed, parse_double("value")).alias("value_double"),
-                     F.struct("scraped_at", "cell_pos", "cell_id").alias("ord")))
-    return named.groupBy("page_url", "stat_name").agg(F.max_by("value_double", "ord").alias("value"))
+    return (named_cells(cells, fields, aliases).groupBy("page_url", "stat_name")
+            .agg(F.max_by("value_double", "ord").alias("value")))
 
 
 def pivot_stats(cells: DataFrame, fields: Sequence[str] = STAT_MEASURES,
