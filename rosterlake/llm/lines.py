@@ -11,8 +11,9 @@ don't match it are compared with all members in the same way, in parts of
 bounded size, where lengths and letter pairs allow a match. Equal lines are one line from the start.
 
 Of each group of linked lines the first one stays, by doc_id and place. Lines
-of under ``shortest`` characters stay all, as few edits make another line of
-them. Lines end at line feeds; a carriage return before one belongs to the line.
+of under ``shortest`` characters are only grouped with equal lines, as few edits
+make another line of them; those of white space alone set paragraphs apart and
+stay all. Lines end at line feeds; a carriage return before one belongs to the line.
 Two of N different lines share an id with a chance of N * N / 2**65.
 
 Null text has no lines. Rows that repeat a doc_id and text are one document.
@@ -70,11 +71,12 @@ def _powers(n: int, base: int) -> np.ndarray:
     return np.concatenate([[np.uint64(1)], np.multiply.accumulate(np.full(n, base, np.uint64))])
 
 
-def segments(chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray, edits: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, bool]]]:
+def segments(chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray, edits: int,
+             shortest: int) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, bool]]]:
     """Ids of the lines, and their keys as (keys, indexes of lines, whether they are own segments).
 
-    ``chars`` has code points; a line of at least ``edits`` + 1 characters
-    starts at each of ``starts``.
+    ``chars`` has code points; a line starts at each of ``starts``. Those of
+    under ``shortest`` characters have an id but no keys.
     """
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(chars.astype(np.uint64) + np.uint64(1)) * _powers(len(chars), BASE)[:-1])])
     back = _powers(len(chars), pow(BASE, -1, 2**64))
@@ -82,7 +84,10 @@ def segments(chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray, edits:
     def piece(first: np.ndarray, last: np.ndarray) -> np.ndarray:
         return mixed((sums[last] - sums[first]) * back[first])
 
-    keys, parts, lines = [], edits + 1, np.arange(len(starts))
+    ids = piece(starts, starts + lengths).view(np.int64)
+    lines = np.flatnonzero(lengths >= shortest)
+    starts, lengths = starts[lines], lengths[lines]
+    keys, parts = [], edits + 1
     for shorter in range(edits + 1):
         length = lengths - shorter
         for i in range(parts):
@@ -95,7 +100,7 @@ def segments(chars: np.ndarray, starts: np.ndarray, lengths: np.ndarray, edits:
                 key = piece(starts[fits] + at[fits], starts[fits] + (at + size)[fits])
                 keys.append((mixed(key + mixed((length[fits] * parts + i).astype(np.uint64))).view(np.int64), lines[fits],
                              shorter == shift == 0))
-    return piece(starts, starts + lengths).view(np.int64), keys
+    return ids, keys
 
 
 def _chars(text: str) -> np.ndarray:
@@ -112,13 +117,15 @@ def _read_lines(docs: DataFrame, edits: int, shortest: int, folder: str) -> None
         starts = np.concatenate([[0], ends[:-1] + 1])
         counts = np.array([text.count("\n") + 1 for text in texts])
         places = np.arange(len(ends)) - np.repeat(np.cumsum(counts) - counts, counts)
-        long = np.flatnonzero(ends - starts >= shortest)
-        if not len(long):
+        long = ends - starts >= shortest
+        inked = np.concatenate([[0], np.cumsum((chars != 32) & ((chars < 9) | (chars > 13)))])
+        told = np.flatnonzero(long | (inked[ends] > inked[starts]))
+        if not len(told):
             return
-        ids, keys = segments(chars, starts[long], (ends - starts)[long], edits)
-        owners = pa.array(doc_ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(texts)), counts)[long]))
-        n = len(long)
-        yield pa.RecordBatch.from_arrays([owners, pa.array(places[long], pa.int32()), pa.array(ids), pa.nulls(n, pa.int64()),
+        ids, keys = segments(chars, starts[told], (ends - starts)[told], edits, shortest)
+        owners = pa.array(doc_ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(texts)), counts)[told]))
+        n = len(told)
+        yield pa.RecordBatch.from_arrays([owners, pa.array(places[told], pa.int32()), pa.array(ids), pa.nulls(n, pa.int64()),
                                           pa.nulls(n, pa.bool_())], schema=row)
         first = np.zeros(n, bool)  # a repeated line is found by its first copy's keys
         first[np.unique(ids, return_index=True)[1]] = True

@@ -90,11 +90,11 @@ def test_similar_lines_match_all_pairs(spark, monkeypatch, edits, block):
         for _ in range(draw.randint(0, 3)):
             at = draw.randrange(len(chars))
             chars[at:at + draw.randint(0, 1)] = draw.choice(["", "x", "é"])
-        return draw.choice(["".join(chars)] * 4 + ["", "short"])
+        return draw.choice(["".join(chars)] * 4 + ["", " \r", "short", "shorts"])
 
     rows = [(i, None if i % 20 == 7 else "\n".join(line() for _ in range(draw.randint(1, 4))), None, 1) for i in range(90)]
-    places = [(i, p, text) for i, whole, *_ in rows if whole is not None for p, text in enumerate(whole.split("\n")) if len(text) >= 20]
-    group = _components(sorted({text for *_, text in places}), lambda a, b: _edits(a, b) <= edits)
+    places = [(i, p, text) for i, whole, *_ in rows if whole is not None for p, text in enumerate(whole.split("\n")) if text.strip()]
+    group = _components(sorted({text for *_, text in places}), lambda a, b: min(len(a), len(b)) >= 20 and _edits(a, b) <= edits)
     first, expected = {}, {i: [] for i, *_ in rows}
     for i, p, text in places:
         if first.setdefault(group[text], (i, p)) != (i, p):
@@ -102,6 +102,11 @@ def test_similar_lines_match_all_pairs(spark, monkeypatch, edits, block):
     assert {r.doc_id: r.repeated for r in lines.similar_lines(spark.createDataFrame(rows, DOCS), edits).collect()} == expected
 
 
+def test_equal_short_lines_are_dropped_but_blank_ones_stay(spark):
+    docs = spark.createDataFrame([(1, "Menu\n\nHome\n \nx"), (2, "Home\n\nMenus\n \nx"), (3, "Menu")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.drop_similar_lines(docs).collect()} == {1: "Menu\n\nHome\n \nx", 2: "\nMenus\n ", 3: ""}
+
+
 def test_exact_groups(spark):
     rows, docs = _documents(spark, 3)
     plain = {doc_id: re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for doc_id, text, *_ in rows}
