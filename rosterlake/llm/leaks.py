@@ -12,9 +12,9 @@ more than ``BROADCAST_TERMS`` different terms, the joins are left to Spark.
 Postings are shuffled by document and start, so a frequent term or a passage
 that many documents share spreads over all tasks.
 
-Null and empty texts have no words and no hits. Repeated documents are each
-reported, provided their doc_id is the same document's; test items that repeat
-count once an item_id; a null item_id is a test item like others but isn't
+Null and empty texts have no words and no hits. Documents are searched by their
+text, so each row is reported, also where a doc_id is null or repeats; test
+items that repeat count once an item_id; a null item_id is a test item like others but isn't
 counted among the items. Columns other than ids and texts are ignored. Empty
 tables give reports without hits, or no rows.
 """
@@ -91,8 +91,8 @@ def intersect(index: DataFrame, probes: DataFrame) -> DataFrame:
     """(doc_id, probe_id, at): where all terms of a probe stand at their distances from position ``at``."""
     lists = probes.select("probe_id", F.size("probe").alias("needed"), F.explode("probe").alias("p")) \
                   .select("probe_id", "needed", "p.term", "p.shift")
-    shifted = index.join(small(lists), "term").select("doc_id", "probe_id", "needed", (F.col("pos") - F.col("shift")).alias("at"))
-    return (shifted.groupBy("doc_id", "probe_id", "at", "needed").agg(F.count(F.lit(1)).alias("found"))
+    shifted = index.join(small(lists), "term").select("doc_id", "probe_id", "needed", "shift", (F.col("pos") - F.col("shift")).alias("at"))
+    return (shifted.groupBy("doc_id", "probe_id", "at", "needed").agg(F.count_distinct("shift").alias("found"))
             .filter(F.col("found") == F.col("needed")).select("doc_id", "probe_id", "at"))
 
 
@@ -118,14 +118,10 @@ def near(index: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
             .select("doc_id", "window_id", F.col("first").alias("start")))
 
 
-def contamination(docs: DataFrame, items: DataFrame, width: int = 10, lists: int = 2) -> DataFrame:
-    """Per document: n_words, n_hit, n_items, items_sha256 and contaminated.
-
-    n_hit counts the words inside any occurrence of a window of ``width``
-    consecutive item words; items_sha256 digests the ids of the items found,
-    sorted as strings and joined by commas.
-    """
+def _search(docs: DataFrame, carried: list[str], items: DataFrame, width: int, lists: int) -> DataFrame:
+    """Per document: row, a struct of the ``carried`` columns, n_words, n_hit and the ids of the items found."""
     spark = docs.sparkSession
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")  # equal texts are one document to the index
     folder = fresh_dir(spark, "test-postings")
 
     def stored(table: DataFrame, name: str) -> DataFrame:
@@ -133,14 +129,14 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, lists: int
         return spark.read.parquet(f"{folder}/{name}")
 
     windows = stored(test_windows(items, width), "windows")
-    counts = term_counts(docs, windows.select(F.explode("terms").alias("term")).distinct())
+    counts = term_counts(texts, windows.select(F.explode("terms").alias("term")).distinct())
     searches = stored(rarest_terms(windows, counts, lists), "searches")
     probes = searches.select("probe_id", "probe").dropDuplicates(["probe_id"])
-    index = stored(postings(docs, probes.select(F.explode("probe.term").alias("term")).distinct()), "postings")
+    index = stored(postings(texts, probes.select(F.explode("probe.term").alias("term")).distinct()), "postings")
     starts = (intersect(index, probes).join(searches, "probe_id")
               .select("doc_id", F.struct((F.col("at") - F.col("lead")).alias("start"), "size", "window_id", "item_ids").alias("c"))
               .filter(F.col("c.start") >= 0))
-    candidates = stored(starts.groupBy("doc_id").agg(F.collect_list("c").alias("found")), "candidates")
+    candidates = stored(starts.groupBy(F.col("doc_id").alias("text_id")).agg(F.collect_list("c").alias("found")), "candidates")
     if (candidates.agg(F.sum(F.size("found"))).first()[0] or 0) <= BROADCAST_TERMS:
         candidates = F.broadcast(candidates)
 
@@ -154,13 +150,24 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, lists: int
                         F.greatest(end, done["end"]).alias("end"))
 
     ids = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda c: c["item_ids"]))).cast("array<string>"))
-    return (docs.select("doc_id", "text").join(candidates, "doc_id", "left")
-            .select("doc_id", words(F.col("text")).alias("w"), "found")
-            .select("doc_id", F.size("w").alias("n_words"),
+    return (docs.select(F.struct(*carried).alias("row"), "text", F.xxhash64("text").alias("text_id"))
+            .join(candidates, "text_id", "left")
+            .select("row", words(F.col("text")).alias("w"), "found")
+            .select("row", F.size("w").alias("n_words"),
                     F.when(F.col("found").isNotNull(), F.array_sort(exact)).alias("hits"))
-            .select("doc_id", "n_words", F.coalesce(F.aggregate("hits", none, cover)["hit"], F.lit(0)).alias("n_hit"),
-                    F.coalesce(ids, F.array().cast("array<string>")).alias("ids"))
-            .select("doc_id", F.col("n_words").cast("bigint"), F.col("n_hit").cast("bigint"),
+            .select("row", "n_words", F.coalesce(F.aggregate("hits", none, cover)["hit"], F.lit(0)).alias("n_hit"),
+                    F.coalesce(ids, F.array().cast("array<string>")).alias("ids")))
+
+
+def contamination(docs: DataFrame, items: DataFrame, width: int = 10, lists: int = 2) -> DataFrame:
+    """Per document: n_words, n_hit, n_items, items_sha256 and contaminated.
+
+    n_hit counts the words inside any occurrence of a window of ``width``
+    consecutive item words; items_sha256 digests the ids of the items found,
+    sorted as strings and joined by commas.
+    """
+    return (_search(docs, ["doc_id"], items, width, lists)
+            .select("row.doc_id", F.col("n_words").cast("bigint"), F.col("n_hit").cast("bigint"),
                     F.size("ids").cast("bigint").alias("n_items"),
                     F.sha2(F.array_join("ids", ","), 256).alias("items_sha256"),
                     (F.col("n_hit") > 0).alias("contaminated")))
@@ -168,5 +175,4 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10, lists: int
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
     """The documents without a test window, all columns kept."""
-    found = contamination(docs, items, width).filter("contaminated").select("doc_id")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return _search(docs, docs.columns, items, width, lists=2).filter("n_hit = 0").select("row.*")

@@ -164,6 +164,15 @@ def test_contamination_matches_a_scan(spark):
         assert r.items_sha256 == hashlib.sha256(",".join(names).encode()).hexdigest()
 
 
+def test_contaminated_rows_that_repeat_or_have_no_id(spark):
+    docs = spark.createDataFrame([(1, "x a b c d"), (1, "x a b c d"), (None, "a b c d"), (None, "a b d c"), (2, "a b"), (2, "b c d a b c d")],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(1, "a b c d")], "item_id long, text string")
+    got = sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in leaks.contamination(docs, items, width=4).collect())
+    assert got == [(0, 4, 0), (0, 4, 4), (1, 5, 4), (1, 5, 4), (2, 2, 0), (2, 7, 4)]
+    assert sorted(r.text for r in leaks.drop_contaminated(docs, items, width=4).collect()) == ["a b", "a b d c"]
+
+
 def test_proximity_matches(spark):
     docs = spark.createDataFrame([(1, "a b c"), (2, "a x b c"), (3, "c b a"), (4, "a x x x x b c")], "doc_id long, text string")
     windows = leaks.test_windows(spark.createDataFrame([(1, "a b c")], "item_id long, text string"), 3)
