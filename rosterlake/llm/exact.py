@@ -187,7 +187,22 @@ def exact_groups(docs: DataFrame) -> DataFrame:
                     "text_sha256"))
 
 
+def keyed_rows(docs: DataFrame) -> DataFrame:
+    """The documents with a key for each row, _row; they are written, so that every reading sees the same keys."""
+    folder = fresh_dir(docs.sparkSession, "keyed-documents")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without later exact copies, all columns kept."""
-    copies = exact_groups(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each text, one with the smallest doc_id; all columns kept. Ids may be null or repeat."""
+    spark = docs.sparkSession
+    rows = keyed_rows(docs.withColumn("_digest", text_digest(F.col("text"))))
+    known = rows.select("_row", "doc_id", F.col("_digest").alias("text_sha256"))
+    folder = fresh_dir(spark, "text-copies")
+    known.join(update_index(None, known).filter(F.col("copies") > 1), "text_sha256").write.parquet(folder)
+    copies = spark.read.parquet(folder)
+    stay = (copies.filter(F.col("doc_id").eqNullSafe(F.col("keep_id")))
+            .groupBy("text_sha256").agg(F.min("_row").alias("_row")).select("_row"))
+    later = copies.select("_row").join(stay, "_row", "left_anti")
+    return rows.join(later, "_row", "left_anti").select(docs.columns)

@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dedup import connected_components
 from ..session import fresh_dir
+from .exact import keyed_rows
 from .shingles import mixed, shingle_sets
 
 #: Counters for shingle frequencies (a power of 2), and the parts in which they are added up.
@@ -294,6 +295,12 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group, the one with the smallest doc_id; all columns kept."""
-    later = near_copies(docs, words, percent).filter("doc_id != component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group, one with the smallest doc_id; all columns kept. Ids may be null or repeat."""
+    rows = keyed_rows(docs)
+    groups = near_copies(rows.select(F.col("_row").alias("doc_id"), "text"), words, percent)
+    members = (groups.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
+               .join(rows.select("_row", "doc_id"), "_row"))
+    stay = (members.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first"))
+            .select("first._row"))
+    later = members.select("_row").join(stay, "_row", "left_anti")
+    return rows.join(later, "_row", "left_anti").select(docs.columns)

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -118,6 +119,14 @@ def test_exact_groups(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(plain.values()))
 
 
+@pytest.mark.parametrize("drop", [exact.drop_copies, jaccard.drop_near_copies])
+def test_copies_that_repeat_an_id_or_have_none_are_dropped(spark, drop):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    rows = [(None, a), (2, a), (1, a), (1, a), (None, b), (None, b), (3, c), (3, c), (4, None), (None, "alone")]
+    kept = drop(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (None, b), (3, c), (4, None), (None, "alone")])
+
+
 def test_cuckoo_index_grows_and_deletes():
     index, digests = exact.CuckooIndex(buckets=2), [hashlib.sha256(str(i).encode()).digest() for i in range(3000)]
     for i, digest in enumerate(digests):
