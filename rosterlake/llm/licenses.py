@@ -2,10 +2,10 @@
 
 Templates are compared with overlapping windows of a document. A template of n
 words gets windows of 1.5 n words that start every n / 2 words, so each copy
-lies wholly in one of them and makes up over half of its shingles. MinHash
-bands of one value each retrieve the templates of a window: with 16 bands a
-template that makes up half of a window's shingles is missed once in 65,000
-times. Exact containment of the template's shingles in the window decides.
+lies wholly in one of them and makes up at least half of its shingles, or a
+third if the template has only three words. MinHash bands of one value each
+retrieve the templates of a window: with 28 bands a template that makes up a
+third of a window's shingles is missed once in 85,000 times. Exact containment of the template's shingles in the window decides.
 
 Windows without any of a template's indispensable words can't reach the
 containment and are not hashed: without these words too few of the template's
@@ -28,7 +28,7 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHINGLE, BANDS = 3, 16
+SHINGLE, BANDS = 3, 28
 
 #: Licence or reservation -> how its notices are worded.
 NOTICES = {

@@ -198,3 +198,8 @@ def test_license_notices(spark):
         "doc_id long, text string")
     got = {r.doc_id: r.licenses for r in licenses.license_report(docs).collect()}
     assert got == {1: ["MIT"], 2: ["reserved"], 3: [], 4: [], 5: [], 6: ["CC-BY-NC-4.0", "reserved"]}
+
+
+def test_shortest_notice_is_found_within_other_words(spark):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "concat('a', id, ' b', id, ' All rights reserved') AS text")
+    assert licenses.license_report(docs).filter("licenses = array('reserved')").count() == 6000
