@@ -55,12 +55,6 @@ def drop_empty_columns(df: DataFrame, measures: Sequence[str] | None = None) ->
     return counts.select(F.inline(pairs))
 
 
-def non_empty_columns(df: DataFrame, measures: Sequence[str] | None = None) -> list[str]:
-    """Names of measures with at least one value (a one-row result reaches the driver)."""
-    flags = drop_empty_columns(df, measures).filter("has_value").select("column_name").collect()
-    return [r[0] for r in flags]
-
-
 def drop_empty_rows(df: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
     """Rows where some measure is neither NULL nor NaN; keys never count."""
     measures = list(measures or measure_columns(df))

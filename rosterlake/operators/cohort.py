@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from .clean import union_ragged
+
 
 def flag_rate(flag: Column) -> Column:
     """True flags over all rows; NULL when every flag is NULL."""
@@ -250,16 +252,12 @@ def trend_with_benchmark(conference_year_rates: DataFrame, yearly_rates: DataFra
     parts = [
         conference_year_rates.select(F.col("conference_name").alias("series"), "year", "rate",
                                      F.col("n").cast("bigint").alias("n")),
-        yearly_rates.select(F.lit(total_label).alias("series"), "year", "rate",
-                            F.lit(None).cast("bigint").alias("n")),
+        yearly_rates.select(F.lit(total_label).alias("series"), "year", "rate"),
     ]
     if outside is not None:
         parts.append(outside.select(F.col("series").cast("string"), F.col("year").cast("int"),
-                                    F.col("rate").cast("double"), F.lit(None).cast("bigint").alias("n")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("rate").isNotNull())
+                                    F.col("rate").cast("double")))
+    return select_series(union_ragged(parts), "series", drop_null="rate")
 
 
 def select_series(df: DataFrame, key: str, names: list[str] | None = None,

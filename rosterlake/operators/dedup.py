@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.similarity import MATCH_THRESHOLD, hometown_scores, split_hometown
-from ..session import work_dir
+from ..session import fresh_dir
 
 
 def distinct_dimension(rows: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
@@ -95,16 +95,6 @@ def fuzzy_dedup(players: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataF
             .withColumn("survives", F.col("kept_id") == F.col("player_id")))
 
 
-def survivors(players: DataFrame, id_map: DataFrame) -> DataFrame:
-    """Players whose id survives the de-duplication."""
-    return players.join(id_map.filter("survives").select("player_id"), "player_id", "left_semi")
-
-
-def one_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """GROUP BY with no aggregate: all columns come from the key's first row."""
-    return first_per_key(df, keys, order)
-
-
 def approx_distinct_per_group(df: DataFrame, group: str, items: Sequence[str],
                               rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct item tuples per group (NULL is a value)."""
@@ -227,47 +217,46 @@ def identity_links(players: DataFrame, threshold: float = MATCH_THRESHOLD) -> tu
     return nodes, member_edges.unionByName(match_edges)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, label): the smallest id reachable from each node.
 
     ``nodes`` has a column id, ``edges`` the columns src and dst.
 
     Min-label propagation with shortcutting: each round a node takes the
-    smallest label among itself and its neighbours, then the label of its
-    label, so rounds grow with the logarithm of a component's diameter.
-    Only nodes with an edge take part in the rounds; every other node is
-    its own component and is added at the end.
-    Rounds are cached, and every ``checkpoint_every`` rounds the labels are
-    checkpointed into the session's checkpoint folder, so the plan stays
-    short and a lost executor recomputes at most that many rounds. Only the
-    count of changed labels reaches the driver.
+    smallest label among itself and its neighbours, or the label of its label
+    where that is smaller, so rounds grow with the logarithm of a component's
+    diameter. Only nodes with an edge take part in the rounds; every other node
+    is its own component and is added at the end.
+
+    Each round's labels are written below the session's checkpoint folder and
+    read back, so plans don't grow with the rounds and a lost executor costs
+    tasks of one round at most. Only the count of changed labels reaches the
+    driver.
     """
-    work_dir(nodes.sparkSession)
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint()
-    linked = und.select(F.col("src").alias("id")).distinct()
-    labels = linked.select("id", F.col("id").alias("label")).checkpoint()
-    alone = nodes.select("id").distinct().join(linked, "id", "left_anti").select("id", F.col("id").alias("label"))
-    rounds, held = 0, None
+    spark = nodes.sparkSession
+    folder = fresh_dir(spark, "components")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+
+    pairs = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
+    both = stored(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "edges")
+    labels = stored(both.groupBy("src").agg(F.min("dst").alias("near"))
+                    .select(F.col("src").alias("id"), F.least("src", "near").alias("label")), "labels-0")
+    rounds = 0
     while True:
-        offers = (und.join(labels.withColumnRenamed("id", "src"), "src")
-                  .groupBy("dst").agg(F.min("label").alias("offer")))
-        spread = (labels.join(offers.withColumnRenamed("dst", "id"), "id", "left")
-                  .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                          F.col("label").alias("before")))
-        hop = spread.select(F.col("id").alias("label"), F.col("label").alias("hop"))
-        updated = (spread.join(hop, "label", "left")
-                   .select("id", F.least("label", F.coalesce("hop", "label")).alias("label"), "before"))
         rounds += 1
-        written = rounds % checkpoint_every == 0
-        updated = updated.checkpoint() if written else updated.persist()
-        changed = updated.filter(F.col("label") < F.col("before")).count()
-        if held is not None:
-            held.unpersist()
-        held = None if written else updated
-        labels = updated.select("id", "label")
-        if changed == 0:
-            return labels.unionByName(alone)
+        offers = (both.join(labels.withColumnRenamed("id", "src"), "src")
+                  .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
+        hop = labels.select(F.col("id").alias("label"), F.col("label").alias("hop"))
+        moved = stored(labels.join(offers, "id").join(hop, "label")
+                       .select("id", F.least("label", "offer", "hop").alias("label"), F.col("label").alias("before")), f"labels-{rounds}")
+        labels = moved.select("id", "label")
+        if moved.filter(F.col("label") < F.col("before")).isEmpty():
+            break
+    alone = nodes.select("id").distinct().join(labels, "id", "left_anti").select("id", F.col("id").alias("label"))
+    return labels.unionByName(alone)
 
 
 def player_identity_clusters(players: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:

@@ -160,3 +160,15 @@ def test_pivot_drop_empty_filters_one_column(spark):
     filters = [line for line in plan.splitlines() if "Filter" in line]
     assert any("_any" in line for line in filters)
     assert not [line for line in filters if any(m in line for m in clean.STAT_MEASURES)]
+
+
+def test_components_of_paths_have_short_plans(spark):
+    """Long paths need more rounds, which the plan doesn't show."""
+    def components(length):
+        edges = spark.range(length).selectExpr("id AS src", "id + 1 AS dst").union(spark.createDataFrame([(900, 901), (905, 905)], "src long, dst long"))
+        return dedup.connected_components(spark.range(length + 2).union(spark.range(900, 906)), edges)
+
+    short, long = components(2), components(60)
+    assert {r.id: r.label for r in long.collect()} == {**{i: 0 for i in range(61)}, 61: 61, 900: 900, 901: 900, **{i: i for i in range(902, 906)}}
+    plans = [len(df._jdf.queryExecution().optimizedPlan().toString()) for df in (short, long)]
+    assert abs(plans[0] - plans[1]) < 20

@@ -1,6 +1,8 @@
 import pytest
 
 from rosterlake.operators import history
+from rosterlake.operators.clean import union_ragged
+from rosterlake.operators.cohort import select_series
 from rosterlake.plans import reports
 from rosterlake.schema import SPECS, STAT_MEASURES
 from rosterlake.sources.tables import write_tables
@@ -85,3 +87,11 @@ def test_roster_history_splits_stays(spark):
         "scrape_run int, year int, team_name string, player_name string, url string")
     got = {(r.player_name, r.first_run, r.last_run, r.gone_run) for r in history.roster_history(rows).collect()}
     assert got == {("ann", 1, 1, 2), ("ann", 4, 4, 5), ("bo", 1, 4, 5), ("cy", 3, 3, None)}
+
+
+def test_series_of_a_trend(spark):
+    """Stacked series may lack columns; rows without a rate and series that aren't asked for go."""
+    wide = spark.createDataFrame([("a", 0.5, 3), ("b", None, 2)], "series string, rate double, n long")
+    narrow = spark.createDataFrame([("c", 0.1), ("a", 0.2)], "series string, rate double")
+    stacked = union_ragged([wide, narrow])
+    assert {tuple(r) for r in select_series(stacked, "series", ["a", "b"], "rate").collect()} == {("a", 0.5, 3), ("a", 0.2, None)}
