@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
+from .workers import free_name
 
 SLOTS, KICKS = 4, 200
 
@@ -187,22 +188,29 @@ def exact_groups(docs: DataFrame) -> DataFrame:
                     "text_sha256"))
 
 
-def keyed_rows(docs: DataFrame) -> DataFrame:
-    """The documents with a key for each row, _row; they are written, so that every reading sees the same keys."""
-    folder = fresh_dir(docs.sparkSession, "keyed-documents")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+def keyed_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key for each row, and the key's column, whose name no other column has.
+
+    They are written, so that every reading sees the same keys.
+    """
+    row, folder = free_name(docs.columns, "row_key"), fresh_dir(docs.sparkSession, "keyed-documents")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder), row
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """One row of each text, one with the smallest doc_id; all columns kept. Ids may be null or repeat."""
+    """One row of each text, one with the smallest doc_id; all columns kept. Ids may be null or repeat.
+
+    Further columns may have any names. An empty table gives no rows.
+    """
     spark = docs.sparkSession
-    rows = keyed_rows(docs.withColumn("_digest", text_digest(F.col("text"))))
-    known = rows.select("_row", "doc_id", F.col("_digest").alias("text_sha256"))
+    digest = free_name(docs.columns, "digest")
+    rows, row = keyed_rows(docs.withColumn(digest, text_digest(F.col("text"))))
+    known = rows.select(F.col(row).alias("row"), "doc_id", F.col(digest).alias("text_sha256"))
     folder = fresh_dir(spark, "text-copies")
     known.join(update_index(None, known).filter(F.col("copies") > 1), "text_sha256").write.parquet(folder)
     copies = spark.read.parquet(folder)
     stay = (copies.filter(F.col("doc_id").eqNullSafe(F.col("keep_id")))
-            .groupBy("text_sha256").agg(F.min("_row").alias("_row")).select("_row"))
-    later = copies.select("_row").join(stay, "_row", "left_anti")
-    return rows.join(later, "_row", "left_anti").select(docs.columns)
+            .groupBy("text_sha256").agg(F.min("row").alias("row")).select("row"))
+    later = copies.select("row").join(stay, "row", "left_anti").select(F.col("row").alias(row))
+    return rows.join(later, row, "left_anti").select(docs.columns)

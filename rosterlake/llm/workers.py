@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import sys
 import types
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import Any
 
+import pyarrow as pa
+
 
 def worker_state(key: str, make: Callable[[], Any]) -> Any:
     """The object under ``key`` in this worker process, made on first use.
@@ -43,3 +46,33 @@ class Memo(dict):
                 self.clear()
             self[key] = value
         return value
+
+
+def _values(column: pa.Array) -> list:
+    """The values of a column; lists of numbers as arrays."""
+    if pa.types.is_list(column.type):
+        numbers = column.values.to_numpy(zero_copy_only=False)
+        return [numbers[first:last] for first, last in pairwise(column.offsets.to_pylist())]
+    return column.to_pylist()
+
+
+def sorted_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, list[tuple]]]:
+    """Rows of a sorted partition, one group at a time: the first ``keys`` columns' values, then the other columns' rows."""
+    here, rows = None, []
+    for batch in batches:
+        for row in zip(*map(_values, batch.columns)):
+            if row[:keys] != here:
+                if rows:
+                    yield here, rows
+                here, rows = row[:keys], []
+            rows.append(row[keys:])
+    if rows:
+        yield here, rows
+
+
+def free_name(taken: list[str], name: str) -> str:
+    """``name``, with underscores before it until no column has it."""
+    taken = {column.lower() for column in taken}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
