@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import fresh_dir
 from ..sources.tables import read_table
-from . import bpe, exact, jaccard, leaks, licenses, lines, main_text, token_files, toxicity
+from . import bpe, exact, jaccard, leaks, licenses, lines, main_text, quality, token_files, toxicity
 
 
 def _vocabulary(name: str) -> str:
@@ -62,3 +63,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its lines that repeat an earlier one but for two edits."""
     return lines.similar_lines(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned without a quarter of the documents that is held out to test it.
+
+    predicted is 1 from a score of 0.7 on.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels").filter(~held_out)
+    model = quality.fit(docs.filter(~held_out), labels.filter("quality > 0"), quality.estimated_prior(labels))
+    return quality.quality_scores(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
