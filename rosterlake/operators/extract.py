@@ -11,6 +11,7 @@ de-duplication are Spark expressions.
 
 from __future__ import annotations
 
+import re
 import sys
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -162,6 +163,22 @@ def _stat_tables(url: str, root: H.Element):
         n += 1
 
 
+def _crawl_rows(url: str, root: H.Element):
+    """What a team index, team, roster or player page holds, in rows of one shape."""
+    if re.search(TEAM_INDEX, url):
+        for _, n, conference, team, link in _conference_teams(url, root):
+            yield "teams", url, n, conference, [team], None, link
+    elif re.search(TEAM_PAGE, url):
+        for _, record in _team_record(url, root):
+            yield "records", url, 0, record, None, None, None
+    elif re.search(ROSTER_PAGE, url):
+        for _, n, cells, link in _roster_rows(url, root):
+            yield "rosters", url, n, None, cells, None, link
+    else:
+        for _, n, caption, headers, values in _stat_tables(url, root):
+            yield "statistics", url, n, caption, headers, values, None
+
+
 def _image_sources(url: str, root: H.Element):
     srcs = [img.attrs["src"] for img in root.iter("img") if img.attrs.get("src") is not None]
     yield url, srcs
@@ -214,8 +231,11 @@ def extract_links(pages: DataFrame, base: str = BASE_URL) -> DataFrame:
 
 def extract_teams(pages: DataFrame) -> DataFrame:
     """(page_url, ordinal, year, conference_name, team_name, index_url, roster_url)."""
-    teams = _parse_pages(pages, TEAM_INDEX, _conference_teams,
-                         "page_url string, ordinal int, conference_name string, team_name string, index_url string")
+    return _typed_teams(_parse_pages(pages, TEAM_INDEX, _conference_teams,
+                                     "page_url string, ordinal int, conference_name string, team_name string, index_url string"))
+
+
+def _typed_teams(teams: DataFrame) -> DataFrame:
     return teams.select(
         "page_url", "ordinal", F.regexp_extract("page_url", TEAM_INDEX, 1).cast("int").alias("year"),
         "conference_name", "team_name", "index_url",
@@ -232,15 +252,21 @@ def split_record(record: Column) -> tuple[Column, Column]:
 
 def extract_team_records(pages: DataFrame) -> DataFrame:
     """(page_url, games_won, games_lost) from each team page's record table."""
-    recs = _parse_pages(pages, TEAM_PAGE, _team_record, "page_url string, record string")
+    return _typed_records(_parse_pages(pages, TEAM_PAGE, _team_record, "page_url string, record string"))
+
+
+def _typed_records(records: DataFrame) -> DataFrame:
     won, lost = split_record(F.col("record"))
-    return recs.select("page_url", won.alias("games_won"), lost.alias("games_lost"))
+    return records.select("page_url", won.alias("games_won"), lost.alias("games_lost"))
 
 
 def extract_rosters(pages: DataFrame) -> DataFrame:
     """One row per roster entry, cells read by position, with the row's own link."""
-    rows = _parse_pages(pages, ROSTER_PAGE, _roster_rows,
-                        "page_url string, ordinal int, cells array<string>, player_url string")
+    return _typed_rosters(_parse_pages(pages, ROSTER_PAGE, _roster_rows,
+                                       "page_url string, ordinal int, cells array<string>, player_url string"))
+
+
+def _typed_rosters(rows: DataFrame) -> DataFrame:
     fields = []
     for i, name in enumerate(ROSTER_FIELDS):
         raw = F.get(F.col("cells"), i)
@@ -251,9 +277,11 @@ def extract_rosters(pages: DataFrame) -> DataFrame:
 
 def extract_stat_cells(pages: DataFrame) -> DataFrame:
     """(page_url, table_ordinal, cell_ordinal, caption, header, value) of captioned tables."""
-    tables = _parse_pages(pages, PLAYER_PAGE, _stat_tables,
-                          "page_url string, table_ordinal int, caption string, "
-                          "headers array<string>, values array<string>")
+    return _paired_cells(_parse_pages(pages, PLAYER_PAGE, _stat_tables,
+                                      "page_url string, table_ordinal int, caption string, headers array<string>, values array<string>"))
+
+
+def _paired_cells(tables: DataFrame) -> DataFrame:
     pairs = tables.select("page_url", "table_ordinal", "caption",
                           F.posexplode(F.arrays_zip("headers", "values")).alias("cell_ordinal", "p"))
     return pairs.filter(F.col("p.headers").isNotNull() & F.col("p.values").isNotNull()).select(
@@ -291,17 +319,53 @@ def team_seasons(pages: DataFrame) -> DataFrame:
 
     Repeats keep their first occurrence, by index page number then position.
     """
-    teams = extract_teams(pages).withColumn(
+    return memberships_of(extract_teams(pages), extract_team_records(pages))
+
+
+def memberships_of(teams: DataFrame, records: DataFrame) -> DataFrame:
+    """The memberships of extracted teams, with the records of their pages."""
+    teams = teams.withColumn(
         "_page_no", F.coalesce(F.regexp_extract("page_url", r"index-([0-9]+)\.html$", 1).try_cast("int"),
                                F.lit(0)))
     first = (teams.groupBy("year", "conference_name", "team_name")
              .agg(F.min(F.struct("_page_no", "page_url", "ordinal", "index_url", "roster_url")).alias("f"))
              .select("year", "conference_name", "team_name", "f.index_url", "f.roster_url"))
-    records = extract_team_records(pages).withColumnRenamed("page_url", "index_url")
+    records = records.withColumnRenamed("page_url", "index_url")
     return first.join(records, "index_url", "left").select(
         "year", "conference_name", "team_name", "index_url", "roster_url", "games_won", "games_lost")
 
 
+def read_crawl(pages: DataFrame) -> DataFrame:
+    """What all pages that loads need hold, read in one pass; ``kind`` says what a row is."""
+    return _parse_pages(
+        pages, f"{TEAM_INDEX}|{TEAM_PAGE}|{ROSTER_PAGE}|{PLAYER_PAGE}", _crawl_rows,
+        "kind string, page_url string, ordinal int, name string, texts array<string>, more array<string>, link string")
+
+
+def save_crawl(pages: DataFrame, path: str) -> dict[str, DataFrame]:
+    """Write what the pages hold under ``path``, by kind.
+
+    Returns teams, records, rosters and stat_cells, as the functions for one
+    kind of page give them, and the memberships (team_seasons).
+    """
+    read_crawl(pages).write.partitionBy("kind").parquet(path)
+    rows = pages.sparkSession.read.schema(
+        "page_url string, ordinal int, name string, texts array<string>, more array<string>, link string, kind string").parquet(path)
+
+    def of(kind: str, *columns: Column) -> DataFrame:
+        return rows.filter(F.col("kind") == kind).select("page_url", *columns)
+
+    ordinal, name, texts, link = F.col("ordinal"), F.col("name"), F.col("texts"), F.col("link")
+    teams = _typed_teams(of("teams", ordinal, name.alias("conference_name"), F.get(texts, 0).alias("team_name"), link.alias("index_url")))
+    records = _typed_records(of("records", name.alias("record")))
+    return {
+        "teams": teams, "records": records, "team_seasons": memberships_of(teams, records),
+        "rosters": _typed_rosters(of("rosters", ordinal, texts.alias("cells"), link.alias("player_url"))),
+        "stat_cells": _paired_cells(of("statistics", ordinal.alias("table_ordinal"), name.alias("caption"), texts.alias("headers"),
+                                       F.col("more").alias("values"))),
+    }
+
+
 def crawled_rosters(rosters: DataFrame, teams: DataFrame) -> DataFrame:
     """Roster entries with the season and team whose roster page they stand on.
 

@@ -82,31 +82,37 @@ def extract_team_seasons(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def write_team_metadata(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """One JSON document per season, written as one text line each; returns (year, doc)."""
+    """One JSON document per season, written as one text line each; returns (year, doc).
+
+    Memberships without a conference or team name are listed in ``<out_dir>/unnamed.parquet``.
+    """
     out_dir = out_dir or fresh_dir(spark, "team-metadata")
-    path = metadata.write_team_metadata(extract.team_seasons(_pages(spark, folder)), f"{out_dir}/docs")
+    extract.team_seasons(_pages(spark, folder)).write.parquet(f"{out_dir}/team_seasons.parquet")  # parsed once
+    memberships = read_table(spark, out_dir, "team_seasons")
+    metadata.unnamed(memberships).write.parquet(f"{out_dir}/unnamed.parquet")
+    path = metadata.write_team_metadata(memberships, f"{out_dir}/docs")
     return metadata.doc_years(spark.read.text(path))
 
 
-def player_stats_by_page(pages: DataFrame, fields=STAT_MEASURES) -> DataFrame:
-    """One row per player page with its typed statistics (last cell per name wins).
-
-    Numbers outside ``fields`` are kept in other_stats, (name, value) sorted by name.
-    """
-    cells = extract.extract_stat_cells(pages).select(
+def in_page_order(cells: DataFrame) -> DataFrame:
+    """Cells of extracted pages in the columns of ``stat_cells``, in the order in which they stand."""
+    return cells.select(
         "page_url", "caption", "header", "value",
         F.lit(None).cast("timestamp").alias("scraped_at"),
         (F.shiftleft(F.col("table_ordinal").cast("bigint"), 32) + F.col("cell_ordinal")).alias("cell_pos"),
         F.lit(0).cast("bigint").alias("cell_id"))
-    return clean.pivot_stats(cells, fields, others="other_stats")
 
 
-def assemble_player_seasons(spark: SparkSession, folder: str) -> DataFrame:
+def assemble_player_seasons(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """One wide row per roster entry: roster cells, season, team, player link and
-    all statistics of the linked player page (NULL without a link or page)."""
-    pages = _pages(spark, folder)
-    rosters = extract.crawled_rosters(extract.extract_rosters(pages), extract.extract_teams(pages))
-    stats = player_stats_by_page(pages).withColumnRenamed("page_url", "player_url")
+    all statistics of the linked player page (NULL without a link or page). The
+    last cell of a name counts; other_stats holds numbers without a column, sorted by name.
+
+    What the pages hold is written under ``out_dir`` first, so each is parsed once.
+    """
+    crawl = extract.save_crawl(_pages(spark, folder), f"{out_dir or fresh_dir(spark, 'player-seasons')}/crawl")
+    rosters = extract.crawled_rosters(crawl["rosters"], crawl["teams"])
+    stats = clean.pivot_stats(in_page_order(crawl["stat_cells"]), STAT_MEASURES, others="other_stats").withColumnRenamed("page_url", "player_url")
     rows = rosters.withColumn(
         "year", F.coalesce(F.col("year"), F.regexp_extract("page_url", r"^/([0-9]+)/", 1).try_cast("int")))
     return (rows.join(stats, "player_url", "left")

@@ -20,13 +20,14 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import trim_ws
+from ..functions.text import parse_double, stat_name, trim_ws
 from ..operators import clean, cohort, dedup, extract, maintain
 from ..operators.extract import PLAYER_PAGE
 from ..schema import ROSTER_ROWS, SPECS, STAT_MEASURES
 from ..session import fresh_dir, work_dir
 from ..sources import delimited, snapshot
-from ..sources.tables import conform, read_table, read_tables, write_tables
+from ..sources.tables import conform, read_table, read_table_if_any, read_tables, table_path, write_tables
+from . import extraction
 
 WAREHOUSE_TABLES = ["conference_dim", "team_dim", "position_dim", "player_dim", "membership",
                     "roster_fact", "stat_fact"]
@@ -144,6 +145,13 @@ def player_targets(players: DataFrame, batch: DataFrame) -> tuple[DataFrame, Dat
     return inserted, mapping
 
 
+def equal_players(players: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As ``player_targets``, but only an equal name and hometown make two records one player."""
+    pairs = batch.select(*PLAYER_KEY).filter(F.col("player_name").isNotNull()).distinct()
+    every, inserted = maintain.insert_if_absent(players, pairs, PLAYER_KEY, "player_id")
+    return inserted, every.groupBy(*PLAYER_KEY).agg(F.min("player_id").alias("target"))
+
+
 def _with_player_ids(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     m = mapping.select(*PLAYER_KEY, F.col("target").alias("player_id"))
     return maintain.resolve_player_keys(rows, m, PLAYER_KEY)
@@ -214,12 +222,14 @@ def load_memberships(wh: dict[str, DataFrame], memberships: DataFrame) -> dict[s
 
 
 def load_snapshot(wh: dict[str, DataFrame], roster_rows: DataFrame, page_stats: DataFrame | None = None,
-                  memberships: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The next warehouse after loading a snapshot; also ``inserted_players`` and
-    ``set_aside``, the rows that can't be loaded with the reason.
+                  memberships: DataFrame | None = None, match=player_targets) -> dict[str, DataFrame]:
+    """The next warehouse after loading a snapshot; also ``inserted_players``,
+    ``player_ids`` (the target id of each name and hometown) and ``set_aside``,
+    the rows that can't be loaded with the reason.
 
     ``page_stats`` comes from ``page_statistics``, ``memberships`` is as in
     ``load_memberships``; without them statistics or memberships stay as they are.
+    ``match`` finds the players that rows are about.
     """
     columns = roster_rows.columns
     tidy = tidy_roster_rows(roster_rows).distinct()
@@ -242,9 +252,9 @@ def load_snapshot(wh: dict[str, DataFrame], roster_rows: DataFrame, page_stats:
     nxt["position_dim"], _ = maintain.insert_if_absent(wh["position_dim"], positions, ["position_name"],
                                                        "position_id", [F.col("position_name").asc()])
 
-    inserted, mapping = player_targets(wh["player_dim"], rows)
+    inserted, mapping = match(wh["player_dim"], rows)
     nxt["player_dim"] = wh["player_dim"].unionByName(inserted)
-    nxt["inserted_players"] = inserted
+    nxt["inserted_players"], nxt["player_ids"] = inserted, mapping
 
     facts = rows.filter(F.col("_fact").isNull()).select(
         "year", "team_name", "position_name", "year_in_school", "height", "weight", *PLAYER_KEY)
@@ -327,6 +337,48 @@ def membership_load(spark: SparkSession, folder: str, out_dir: str | None = None
     return nxt["membership"]
 
 
+#: An entry stands at one place of a roster page; each of its statistics is loaded once.
+ENTRY_STATISTIC = ["roster_url", "ordinal", "stat_name"]
+
+
+def entry_statistics(entries: DataFrame, cells: DataFrame, player_ids: DataFrame) -> DataFrame:
+    """Every statistic of each roster entry, also those that no warehouse column holds, with the player's id.
+
+    ``entries`` are rows of ``crawled_rosters`` with the player's link as url, ``cells`` those of
+    ``extract_stat_cells``. If a page repeats a statistic its last cell counts; one without a number gives no row.
+    """
+    values = (cells.groupBy(F.col("page_url").alias("url"), stat_name("caption", "header").alias("stat_name"))
+              .agg(F.max_by(parse_double("value"), F.struct("table_ordinal", "cell_ordinal")).alias("value"))
+              .filter(F.col("value").isNotNull()))
+    people = _with_player_ids(entries.select(F.col("page_url").alias("roster_url"), "ordinal", "url", "year", "team_name", *PLAYER_KEY), player_ids)
+    return people.join(values, "url").select(*ENTRY_STATISTIC, "value", "year", "team_name", *PLAYER_KEY, "player_id")
+
+
+def load_stored_pages(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Carry stored pages into the warehouse; returns every statistic of each roster entry, as loaded.
+
+    All pages are parsed once and what they hold is saved under ``<out_dir>/crawl``.
+    Besides the seven tables the next warehouse has ``entry_statistics``, one row
+    per entry and statistic, as players' pages carry many that ``stat_fact`` has no
+    column for. Loading the same pages into the result again changes nothing.
+    """
+    out_dir = out_dir or fresh_dir(spark, "load-pages")
+    wh = read_tables(spark, folder, WAREHOUSE_TABLES)
+    crawl = extract.save_crawl(read_table(spark, folder, "site_pages"), f"{out_dir}/crawl")
+    entries = (extract.crawled_rosters(crawl["rosters"], crawl["team_seasons"]).filter(F.col("year").isNotNull())
+               .withColumnRenamed("player_url", "url"))
+    nxt = load_snapshot(wh, conform(entries, "roster_rows"), page_statistics(extraction.in_page_order(crawl["stat_cells"])),
+                        crawl["team_seasons"], equal_players)
+    publish(spark, {t: nxt[t] for t in WAREHOUSE_TABLES}, out_dir, nxt["set_aside"])
+    no_person, _ = roster_faults(entries)
+    found = entry_statistics(entries.filter(no_person.isNull()), crawl["stat_cells"], nxt["player_ids"])
+    loaded = read_table_if_any(spark, folder, "entry_statistics")
+    if loaded is not None:
+        found, _ = maintain.insert_if_absent(loaded, found, ENTRY_STATISTIC, one_row_per_key=True)
+    found.write.parquet(table_path(f"{out_dir}/staged", "entry_statistics"))
+    return read_table(spark, f"{out_dir}/staged", "entry_statistics")
+
+
 LEDGER = "scrape_run int, warehouse string, players long, roster_facts long, stat_facts long"
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schema import SPECS, WAREHOUSE
@@ -22,6 +23,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_table_if_any(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """As ``read_table``, or None where the folder has no such table."""
+    try:
+        return read_table(spark, folder, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, name) for name in names}
 

@@ -1,3 +1,4 @@
+import json
 import os
 
 import pytest
@@ -172,3 +173,29 @@ def test_statistic_fields_of_pages(pages):
     assert got["passing_interceptions"] == (2016, "passing_interceptions", 1, 1, 0, True)
     assert got["passing_yards_attempted"] == (2016, "passing_yards_attempted", 1, 1, 1, False)
     assert sum(row[3] for row in got.values()) == cells.count()
+
+
+def test_one_pass_reads_all_kinds_of_pages(pages, scratch):
+    crawl = extract.save_crawl(pages, f"{scratch}/crawl")
+    for name, single in (("teams", extract.extract_teams), ("records", extract.extract_team_records), ("rosters", extract.extract_rosters),
+                         ("stat_cells", extract.extract_stat_cells), ("team_seasons", extract.team_seasons)):
+        expected = single(pages)
+        assert crawl[name].columns == expected.columns
+        assert sorted(map(str, crawl[name].collect())) == sorted(map(str, expected.collect())), name
+
+
+def test_one_pass_scans_page_bodies_once(spark, data_dir):
+    plan = extract.read_crawl(spark.read.parquet(f"{data_dir}/site_pages.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("html:string") == 1
+
+
+def test_metadata_of_memberships_without_names(spark, scratch):
+    """Documents and the separate list give back all rows; a season without names has an empty object."""
+    rows = spark.createDataFrame([(2016, "North", "Alder", "a", "b", 1, None), (2016, None, "Birch", "c", "d", None, 2), (2016, "North", None, None, None, 3, 4),
+                                  (2017, None, None, "e", None, None, None), (2018, "South", "Cedar", None, None, None, None)],
+                                 "year int, conference_name string, team_name string, index_url string, roster_url string, games_won int, games_lost int")
+    path = metadata.write_team_metadata(rows, f"{scratch}/docs")
+    back = metadata.read_team_metadata(spark, path).unionByName(metadata.unnamed(rows))
+    assert sorted(map(str, back.collect())) == sorted(map(str, rows.collect()))
+    docs = {r.year: json.loads(r.doc) for r in metadata.doc_years(spark.read.text(path)).collect()}
+    assert docs[2017] == {"2017": {}} and docs[2016] == {"2016": {"North": {"Alder": {"index_url": "a", "roster_url": "b", "wins": 1, "losses": None}}}}

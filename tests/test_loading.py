@@ -1,11 +1,13 @@
 import os
+import re
 from datetime import datetime
 from html import escape
 
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlake.operators import maintain
+from rosterlake.functions.text import stat_name
+from rosterlake.operators import extract, maintain
 from rosterlake.plans import loading
 from rosterlake.session import fresh_dir, work_dir
 from rosterlake.sources import delimited, snapshot
@@ -198,3 +200,45 @@ def test_worklist_keeps_empty_text_apart_from_null(spark, scratch):
 
 def test_work_folder_stays_the_same(spark):
     assert work_dir(spark) == work_dir(spark)
+
+
+def test_stored_pages_are_loaded_once(spark, data_dir, scratch):
+    """All statistics of all entries, compared with the page extraction; loading them again changes nothing."""
+    wh = read_tables(spark, data_dir, loading.WAREHOUSE_TABLES)
+    got = loading.load_stored_pages(spark, data_dir, f"{scratch}/first")
+    rows = [r.asDict() for r in got.collect()]
+    pages = spark.read.parquet(f"{data_dir}/site_pages.parquet")
+    rosters = {}
+    for t in extract.team_seasons(pages).collect():
+        rosters.setdefault(t.roster_url, []).append((t.year, t.team_name))
+    cells = {}
+    for c in extract.extract_stat_cells(pages).withColumn("stat_name", stat_name("caption", "header")).orderBy("table_ordinal", "cell_ordinal").collect():
+        text = c.value.strip()
+        cells.setdefault(c.page_url, {})[c.stat_name] = float(text) if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", text) else None
+    expected = {}
+    for e in extract.extract_rosters(pages).collect():
+        if e.page_url in rosters and e.player_name and len(e.player_name) <= 256 and len(e.player_hometown or "") <= 256:
+            for name, value in cells.get(e.player_url, {}).items():
+                if value is not None:
+                    expected[e.page_url, e.ordinal, name] = (value, *min(rosters[e.page_url]), e.player_name, e.player_hometown)
+    assert len(rows) == len(expected) > 0
+    known, ids = {}, {}
+    for p in wh["player_dim"].collect():
+        known.setdefault((p.player_name, p.player_hometown), []).append(p.player_id)
+    for r in rows:
+        person = r["player_name"], r["player_hometown"]
+        assert expected[r["roster_url"], r["ordinal"], r["stat_name"]] == (r["value"], r["year"], r["team_name"], *person)
+        assert ids.setdefault(person, r["player_id"]) == r["player_id"]
+        if len(known.get(person, [])) == 1:
+            assert known[person] == [r["player_id"]]
+    assert len(set(ids.values())) == len(ids)
+
+    first = f"{scratch}/first/staged"
+    write_tables({"site_pages": pages}, first)
+    again = loading.load_stored_pages(spark, first, f"{scratch}/second")
+    assert again.exceptAll(got).isEmpty() and again.count() == got.count()
+    for table in loading.WAREHOUSE_TABLES:
+        before, after = (spark.read.parquet(f"{scratch}/{load}/staged/{table}.parquet") for load in ("first", "second"))
+        assert before.count() == after.count() and after.exceptAll(before).isEmpty(), table
+    added = spark.read.parquet(f"{first}/membership.parquet").count() - wh["membership"].distinct().count()
+    assert added >= 0 and spark.read.parquet(f"{scratch}/first/set_aside.parquet").columns == ["table_name", "reason", "row"]
