@@ -99,10 +99,10 @@ def position_cohort(wh: dict[str, DataFrame], position: str = "QB") -> DataFrame
 
 
 def players_once(cohort: DataFrame) -> DataFrame:
-    """(player_id, team_id, flag): each player on the team of their lowest (year, team_id) row."""
+    """(player_id, year, team_id, flag): each player on the team of their lowest (year, team_id) row."""
     return (cohort.groupBy("player_id")
             .agg(F.min(F.struct("year", "team_id", "flag")).alias("r"))
-            .select("player_id", F.col("r.team_id").alias("team_id"), F.col("r.flag").alias("flag")))
+            .select("player_id", "r.year", "r.team_id", "r.flag"))
 
 
 def team_rate(wh: dict[str, DataFrame], position: str = "QB", cohort: DataFrame | None = None) -> DataFrame:
@@ -119,6 +119,44 @@ def team_rate(wh: dict[str, DataFrame], position: str = "QB", cohort: DataFrame
             .select("team_id", "team_name", "team_city", "team_state", "conference_name", "rate", "n"))
 
 
+def team_rate_changes(before: dict[str, DataFrame], after: dict[str, DataFrame], position: str = "QB") -> DataFrame:
+    """Per team with a deleted or relabelled player: its rate and number of players before and after.
+
+    ``after`` holds the tables with new labels and without deleted players;
+    other players keep their team, so each is counted once for both.
+    """
+    now = one_flag_per_player(after["player_dim"]).select("player_id", F.col("flag").alias("new_flag"), F.lit(True).alias("stays"))
+    players = (players_once(position_cohort(before, position)).join(now, "player_id", "left")
+               .withColumn("stays", F.coalesce("stays", F.lit(False))))
+    n, stay, removed = F.count(F.lit(1)), F.count_if("stays"), F.count_if(~F.col("stays"))
+    relabelled = F.count_if(F.col("stays") & ~F.col("flag").eqNullSafe(F.col("new_flag")))
+    teams = (players.groupBy("team_id")
+             .agg(flag_rate(F.col("flag")).alias("old_rate"), n.alias("old_n"),
+                  F.try_divide(F.sum(F.col("new_flag").cast("int")), stay).alias("new_rate"), stay.alias("new_n"),
+                  relabelled.alias("relabelled"), removed.alias("removed"))
+             .filter("relabelled + removed > 0"))
+    return (teams.join(before["team_dim"].select("team_id", "team_name"), "team_id")
+            .select("team_id", "team_name", "old_rate", "old_n", "new_rate", "new_n", "relabelled", "removed"))
+
+
+def position_moves(wh: dict[str, DataFrame], position: str = "QB") -> DataFrame:
+    """Per first season and flag of players who start at the position: how many are listed later, and how many elsewhere.
+
+    A recruit has moved if some later season lists them, but not at the position.
+    """
+    positions = wh["position_dim"].groupBy("position_id").agg(F.max(F.col("position_name") == position).alias("here"))
+    seasons = (wh["roster_fact"].join(positions, "position_id").groupBy("player_id", "year")
+               .agg(F.coalesce(F.max("here"), F.lit(False)).alias("here")))
+    players = (seasons.groupBy("player_id").agg(F.min(F.struct("year", "here")).alias("entry"), F.max("year").alias("last"),
+                                                F.max(F.when(~F.col("here"), F.col("year"))).alias("last_elsewhere"))
+               .filter("entry.here").join(one_flag_per_player(wh["player_dim"]), "player_id"))
+    entry = F.col("entry.year")
+    return (players.groupBy(entry.alias("entry_year"), "flag")
+            .agg(F.count(F.lit(1)).alias("recruits"), F.count_if(F.col("last") > entry).alias("returned"),
+                 F.count_if(F.col("last_elsewhere") > entry).alias("moved"))
+            .withColumn("rate", F.try_divide("moved", "returned")))
+
+
 def state_rate(team_rates: DataFrame) -> DataFrame:
     """Unweighted mean of team rates per team state, NULL state being one group."""
     return (team_rates.groupBy("team_state")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..functions.text import trim_ws
 from ..functions.similarity import MATCH_THRESHOLD, hometown_scores, split_hometown
 from ..session import fresh_dir
 
@@ -265,3 +266,33 @@ def player_identity_clusters(players: DataFrame, threshold: float = MATCH_THRESH
     nodes, edges = identity_links(players, threshold)
     comps = connected_components(nodes.withColumnRenamed("player_id", "id"), edges)
     return comps.select(F.col("id").alias("player_id"), F.col("label").alias("cluster_id"))
+
+
+#: A player's page; its last part but one is a number that the site gives one person in every season and team.
+NUMBERED_PLAYER = r"^/[0-9]+/player/[^/]+/([0-9]+)/index\.html$"
+
+
+def link_renamed_players(rows: DataFrame) -> DataFrame:
+    """(player_name, player_hometown, site_number, person_number, spellings): the entries of each person, however they are spelt.
+
+    Entries belong together if they share the site's number, or name and
+    hometown, also through others. So numbers are linked that a spelling with a
+    hometown has in common, each to the spelling's smallest one; the smallest
+    number of a component names the person. Rows that link to another page name
+    no player.
+    """
+    spelling, town = ["player_name", "player_hometown"], F.lower(trim_ws("player_hometown"))
+    number = F.regexp_extract("url", NUMBERED_PLAYER, 1).try_cast("bigint")
+    entries = (rows.filter(F.col("url").isNull() | F.col("url").rlike(NUMBERED_PLAYER))
+               .select(F.lower(trim_ws("player_name")).alias("player_name"), F.when(town != "", town).alias("player_hometown"), number.alias("site_number"))
+               .distinct())
+    named = (entries.filter(F.col("player_hometown").isNotNull()).groupBy(*spelling).agg(F.min("site_number").alias("first")))
+    numbered = entries.filter(F.col("site_number").isNotNull())
+    edges = numbered.join(named, spelling).select(F.col("site_number").alias("src"), F.col("first").alias("dst"))
+    people = connected_components(numbered.select(F.col("site_number").alias("id")), edges)
+    found = (entries.join(named, spelling, "left").withColumn("id", F.coalesce("site_number", "first"))
+             .join(people, "id", "left").select(*spelling, "site_number", F.col("label").alias("person_number")))
+    counts = (found.filter(F.col("person_number").isNotNull()).select("person_number", *spelling).distinct()
+              .groupBy("person_number").agg(F.count(F.lit(1)).alias("spellings")))
+    return (found.join(counts, "person_number", "left")
+            .select(*spelling, "site_number", "person_number", F.coalesce("spellings", F.lit(1)).alias("spellings")))

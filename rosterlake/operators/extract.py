@@ -179,6 +179,19 @@ def _crawl_rows(url: str, root: H.Element):
             yield "statistics", url, n, caption, headers, values, None
 
 
+def _layout_marks(url: str, root: H.Element):
+    """The different tags, tags with a class, and table headers with their place in the row; None stands for the page."""
+    marks = {None}
+    for element in (root, *root.iter()):
+        if element is not root:
+            marks.add(element.tag)
+            marks.update(f"{element.tag}.{name}" for name in (element.attrs.get("class") or "").split())
+        cells = [child for child in element.children if isinstance(child, H.Element) and child.tag in ("td", "th")]
+        marks.update(f"th:{place}:{cell.text().strip()}" for place, cell in enumerate(cells) if cell.tag == "th")
+    for mark in marks:
+        yield url, mark
+
+
 def _image_sources(url: str, root: H.Element):
     srcs = [img.attrs["src"] for img in root.iter("img") if img.attrs.get("src") is not None]
     yield url, srcs
@@ -297,6 +310,33 @@ def extract_image_urls(pages: DataFrame, n: int = 3) -> DataFrame:
         .select("page_url", F.col("ordinal").cast("int"), "image_url")
 
 
+#: Kinds of pages whose layout is watched.
+LAYOUTS = {"index": TEAM_INDEX, "team": TEAM_PAGE, "roster": r"^/([0-9]+)/team/([^/]+)/roster\.html$", "player": PLAYER_PAGE}
+
+
+def layout_drift(old: DataFrame, new: DataFrame, limit: float = 0.5) -> DataFrame:
+    """(kind, mark, old_share, new_share, drifted): how many of the old and new pages of a kind have each layout mark.
+
+    Marks are an element's tag, its tag with each class, and a table header's
+    place and text. A mark has drifted if the shares differ by more than
+    ``limit``. Kinds without pages on both sides are left out.
+    """
+    kind = F.lit(None).cast("string")
+    for name, pattern in LAYOUTS.items():
+        kind = F.when(F.col("page_url").rlike(pattern) & kind.isNull(), name).otherwise(kind)
+
+    def marks(pages: DataFrame, side: str) -> DataFrame:
+        return _parse_pages(pages, "|".join(LAYOUTS.values()), _layout_marks, "page_url string, mark string").withColumn("side", F.lit(side))
+
+    counts = (marks(old, "old").unionByName(marks(new, "new")).withColumn("kind", kind).groupBy("kind", "mark")
+              .agg(F.count_if(F.col("side") == "old").alias("old"), F.count_if(F.col("side") == "new").alias("new")))
+    pages = (counts.filter(F.col("mark").isNull() & (F.col("old") > 0) & (F.col("new") > 0))
+             .select("kind", F.col("old").alias("old_pages"), F.col("new").alias("new_pages")))
+    shares = (counts.filter(F.col("mark").isNotNull()).join(pages, "kind")
+              .select("kind", "mark", (F.col("old") / F.col("old_pages")).alias("old_share"), (F.col("new") / F.col("new_pages")).alias("new_share")))
+    return shares.withColumn("drifted", F.abs(F.col("old_share") - F.col("new_share")) > limit)
+
+
 def resolve_pages(links: DataFrame, pages: DataFrame, url_col: str = "url") -> DataFrame:
     """(url, page_id, http_status, status) for wanted urls: 'ok', 'missing' or 'empty'.
 
