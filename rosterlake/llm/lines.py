@@ -16,8 +16,9 @@ make another line of them; those of white space alone set paragraphs apart and
 stay all. Lines end at line feeds; a carriage return before one belongs to the line.
 Two of N different lines share an id with a chance of N * N / 2**65.
 
-Null text has no lines. Rows that repeat a doc_id and text are one document.
-Columns other than doc_id and text are ignored; an empty table gives no rows.
+Null text has no lines. Rows that repeat a doc_id and text are one document and
+are answered alike; ids may also be null, or stand for several texts. Rows never
+multiply. Other columns may have any names; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from ..operators.dedup import connected_components
 from ..session import fresh_dir
 from .shingles import mixed
+from .workers import free_name
 
 #: Lines that are searched or searched for in one part of a block.
 BLOCK_LINES = 1000
@@ -109,9 +111,9 @@ def _chars(text: str) -> np.ndarray:
 
 def _read_lines(docs: DataFrame, edits: int, shortest: int, folder: str) -> None:
     """One pass over the texts: rows with a place are lines, rows with a key are what they are found by."""
-    row = pa.schema([("doc_id", pa.int64()), ("place", pa.int32()), ("line_id", pa.int64()), ("key", pa.int64()), ("own", pa.bool_())])
+    row = pa.schema([("text_id", pa.int64()), ("doc_id", pa.int64()), ("place", pa.int32()), ("line_id", pa.int64()), ("key", pa.int64()), ("own", pa.bool_())])
 
-    def tables(doc_ids: list[int | None], texts: list[str]) -> Iterator[pa.RecordBatch]:
+    def tables(ids: list[tuple[int, int | None]], texts: list[str]) -> Iterator[pa.RecordBatch]:
         chars = _chars("\n".join(texts) + "\n")
         ends = np.flatnonzero(chars == 10)
         starts = np.concatenate([[0], ends[:-1] + 1])
@@ -122,34 +124,35 @@ def _read_lines(docs: DataFrame, edits: int, shortest: int, folder: str) -> None
         told = np.flatnonzero(long | (inked[ends] > inked[starts]))
         if not len(told):
             return
-        ids, keys = segments(chars, starts[told], (ends - starts)[told], edits, shortest)
-        owners = pa.array(doc_ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(texts)), counts)[told]))
+        line_ids, keys = segments(chars, starts[told], (ends - starts)[told], edits, shortest)
+        owner = pa.array(np.repeat(np.arange(len(texts)), counts)[told])
+        owners = [pa.array(column, pa.int64()).take(owner) for column in zip(*ids)]
         n = len(told)
-        yield pa.RecordBatch.from_arrays([owners, pa.array(places[told], pa.int32()), pa.array(ids), pa.nulls(n, pa.int64()),
+        yield pa.RecordBatch.from_arrays([*owners, pa.array(places[told], pa.int32()), pa.array(line_ids), pa.nulls(n, pa.int64()),
                                           pa.nulls(n, pa.bool_())], schema=row)
         first = np.zeros(n, bool)  # a repeated line is found by its first copy's keys
-        first[np.unique(ids, return_index=True)[1]] = True
+        first[np.unique(line_ids, return_index=True)[1]] = True
         for key, lines, own in keys:
-            key, line = key[first[lines]], ids[lines[first[lines]]]
+            key, line = key[first[lines]], line_ids[lines[first[lines]]]
             n = len(key)
-            yield pa.RecordBatch.from_arrays([pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.array(line), pa.array(key),
+            yield pa.RecordBatch.from_arrays([pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.array(line), pa.array(key),
                                               pa.array(np.full(n, own))], schema=row)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            doc_ids, texts, size = [], [], 0
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            ids, texts, size = [], [], 0
+            for text_id, doc_id, text in zip(batch.column("text_id").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("text")):
                 if text := text.as_py():
-                    doc_ids.append(doc_id)
+                    ids.append((text_id, doc_id))
                     texts.append(text)
                     size += len(text)
                     if size >= STEP:
-                        yield from tables(doc_ids, texts)
-                        doc_ids, texts, size = [], [], 0
+                        yield from tables(ids, texts)
+                        ids, texts, size = [], [], 0
             if texts:
-                yield from tables(doc_ids, texts)
+                yield from tables(ids, texts)
 
-    (docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, place int, line_id bigint, key bigint, own boolean")
+    (docs.select(_text_id().alias("text_id"), "doc_id", "text").mapInArrow(run, "text_id bigint, doc_id bigint, place int, line_id bigint, key bigint, own boolean")
      .write.partitionBy("own").parquet(folder))
 
 
@@ -176,11 +179,16 @@ def _blocks(keys: DataFrame) -> DataFrame:
             .mapInArrow(run, "block bigint, line_id bigint").distinct())
 
 
+def _text_id() -> Column:
+    """Tells documents apart: rows that share it have one id and one text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """(line_id, line) of each wanted line, read at one place where it stands."""
-    by_doc = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("place", "line_id")).alias("wanted"))
+    by_doc = wanted.groupBy("text_id").agg(F.collect_list(F.struct("place", "line_id")).alias("wanted"))
     lines = F.split("text", "\n")
-    return (docs.select("doc_id", "text").join(by_doc, "doc_id").select(lines.alias("lines"), F.explode("wanted").alias("w"))
+    return (docs.select(_text_id().alias("text_id"), "text").join(by_doc, "text_id").select(lines.alias("lines"), F.explode("wanted").alias("w"))
             .select("w.line_id", F.get("lines", F.col("w.place")).alias("line")).dropDuplicates(["line_id"]))
 
 
@@ -253,8 +261,8 @@ def _open_links(compared: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
             .select(*keys, "asks", "line_id", "linked", "line").mapInArrow(run, "src bigint, dst bigint"))
 
 
-def similar_lines(docs: DataFrame, edits: int = 2, shortest: int = 20) -> DataFrame:
-    """Per document: doc_id, n_lines and repeated, the places (from 0) of lines that an earlier similar line makes needless."""
+def _repeated_places(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
+    """(text_id, repeated): the places of needless lines, for each document that has some."""
     if shortest < 2 * edits + 1:
         raise ValueError("shortest must be at least 2 * edits + 1, so that every segment has a character")
     spark = docs.sparkSession
@@ -265,12 +273,12 @@ def similar_lines(docs: DataFrame, edits: int = 2, shortest: int = 20) -> DataFr
         return spark.read.parquet(f"{folder}/{name}")
 
     _read_lines(docs, edits, shortest, f"{folder}/read")
-    read = spark.read.schema("doc_id bigint, place int, line_id bigint, key bigint, own boolean").parquet(f"{folder}/read")
-    lines = read.filter("own is null").select("doc_id", "place", "line_id")
+    read = spark.read.schema("text_id bigint, doc_id bigint, place int, line_id bigint, key bigint, own boolean").parquet(f"{folder}/read")
+    lines = read.filter("own is null").select("text_id", "doc_id", "place", "line_id")
     blocks = stored(_blocks(read.filter("own is not null").select("key", "own", "line_id")), "blocks")
     involved = blocks.select("line_id").union(blocks.select("block")).distinct()
-    sources = (lines.join(involved, "line_id").groupBy("line_id").agg(F.min(F.struct("doc_id", "place")).alias("at"))
-               .select("line_id", "at.doc_id", "at.place"))
+    sources = (lines.join(involved, "line_id").groupBy("line_id").agg(F.min(F.struct("text_id", "place")).alias("at"))
+               .select("line_id", "at.text_id", "at.place"))
     texts = stored(_line_texts(docs, sources), "texts")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,19 +293,27 @@ def similar_lines(docs: DataFrame, edits: int = 2, shortest: int = 20) -> DataFr
     links = stored(compared.filter("linked").select(F.col("block").alias("src"), F.col("line_id").alias("dst"))
                    .unionByName(_open_links(compared, texts, edits)), "links")
     groups = connected_components(links.select(F.col("src").alias("id")), links).withColumnsRenamed({"id": "line_id", "label": "group"})
-    grouped = stored(lines.join(groups, "line_id", "left").select("doc_id", "place", F.coalesce("group", "line_id").alias("group")), "grouped")
-    first = (grouped.groupBy("group").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+    grouped = stored(lines.join(groups, "line_id", "left").select("text_id", "doc_id", "place", F.coalesce("group", "line_id").alias("group")), "grouped")
+    # Documents without an id come last.
+    at = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id", "place")
+    first = (grouped.groupBy("group").agg(F.min(at).alias("first"), F.count(F.lit(1)).alias("n"))
              .filter("n > 1").select("group", "first"))
-    later = (grouped.join(first, "group").filter(F.struct("doc_id", "place") != F.col("first"))
-             .groupBy("doc_id").agg(F.array_sort(F.collect_set("place")).alias("repeated")))
+    later = (grouped.join(first, "group").filter((F.col("text_id") != F.col("first.text_id")) | (F.col("place") != F.col("first.place")))
+             .groupBy("text_id").agg(F.array_sort(F.collect_set("place")).alias("repeated")))
+    return later
+
+
+def similar_lines(docs: DataFrame, edits: int = 2, shortest: int = 20) -> DataFrame:
+    """Per row: doc_id, n_lines and repeated, the places (from 0) of lines that an earlier similar line makes needless."""
     count = F.when(F.col("text").isNull(), 0).otherwise(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1)
-    return (docs.select("doc_id", count.cast("bigint").alias("n_lines")).join(later, "doc_id", "left")
+    return (docs.select(_text_id().alias("text_id"), "doc_id", count.cast("bigint").alias("n_lines"))
+            .join(_repeated_places(docs, edits, shortest), "text_id", "left")
             .select("doc_id", "n_lines", F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated")))
 
 
 def drop_similar_lines(docs: DataFrame, edits: int = 2, shortest: int = 20) -> DataFrame:
     """The documents without lines that repeat an earlier one, all columns kept."""
-    found = similar_lines(docs, edits, shortest).filter(F.size("repeated") > 0).select("doc_id", F.col("repeated").alias("_repeated"))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains("_repeated", place)), "\n")
-    return (docs.join(found, "doc_id", "left")
-            .withColumn("text", F.when(F.col("_repeated").isNull(), F.col("text")).otherwise(kept)).select(docs.columns))
+    text_id, places = free_name(docs.columns, "text_id"), free_name(docs.columns, "repeated")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, place: ~F.array_contains(places, place)), "\n")
+    return (docs.withColumn(text_id, _text_id()).join(_repeated_places(docs, edits, shortest).toDF(text_id, places), text_id, "left")
+            .withColumn("text", F.when(F.col(places).isNull(), F.col("text")).otherwise(kept)).select(docs.columns))

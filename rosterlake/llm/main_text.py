@@ -13,7 +13,8 @@ of one's own, ``layouts`` makes some from the usual arrangements of a page.
 Fitting takes seconds on the driver; reading the pages is one narrow pass.
 
 Null, empty and text-free pages have an empty text. Broken markup is read as
-far as it goes. Repeated pages are each read. Scripts, styles, the page head
+far as it goes. Repeated pages are each read, and ids may be null. Other columns,
+whatever their names, are ignored. An empty table gives no rows. Scripts, styles, the page head
 and markup never count as text. Whole pages are read, whatever their length.
 """
 
@@ -91,7 +92,7 @@ def read_tree(html: str | None) -> Tree:
 
 
 def features(tree: Tree) -> list[list[str]]:
-    """Per node its tag, the words of its class, id and role, and how long and how linked its text is."""
+    """Per node its tag and its parent's, the words of its class, id and role, and how long and how linked its text is."""
     words, linked = tree.words[:], tree.linked[:]
     for node in range(len(words) - 1, 0, -1):
         words[tree.parents[node]] += words[node]
@@ -100,7 +101,7 @@ def features(tree: Tree) -> list[list[str]]:
     for node, element in enumerate(tree.elements):
         names = " ".join(str(element.attrs.get(key) or "") for key in ("class", "id", "role"))
         own = tree.words[node]
-        found.append([f"tag {element.tag}", f"own {min(6, own.bit_length())}", f"all {min(9, words[node].bit_length())}",
+        found.append([f"tag {element.tag}", f"in {tree.elements[max(0, tree.parents[node])].tag}", f"own {min(6, own.bit_length())}", f"all {min(9, words[node].bit_length())}",
                       f"links {round(4 * min(1, linked[node] / max(1, words[node])))}",
                       *{f"name {name.lower().removesuffix('s')}" for name in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}])
     return found
@@ -156,11 +157,16 @@ def _share(scores: list[float]) -> float:
 
 
 def labels(tree: Tree) -> list[int]:
-    """Each node's nearest mark, its own first; 0 where there is none."""
+    """Each node's nearest mark, its own first; 0 where there is none.
+
+    The root can't have a mark: it has that of its only child, and is content if it has no child.
+    """
     marks: list[int] = []
     for parent, element in zip(tree.parents, tree.elements):
         mark = element.attrs.get("data-main")
         marks.append(int(mark) if mark in ("0", "1") else marks[parent] if parent >= 0 else 0)
+    if tree.parents.count(0) < 2:
+        marks[0] = marks[1] if len(marks) > 1 else 1
     return marks
 
 
@@ -194,15 +200,15 @@ def fit(pages: Iterable[str], rounds: int = 40, penalty: float = 0.01) -> TreeMo
     return model
 
 
-def layouts(n: int = 160, seed: int = 7) -> list[str]:
-    """Labelled pages in the usual arrangements, with filler for text."""
+def layouts(n: int = 500, seed: int = 8) -> list[str]:
+    """Labelled pages in the usual arrangements, with filler for text; some are short or have next to no markup."""
     draw = random.Random(seed)
 
     def words(low: int, high: int, end: str = ".") -> str:
         return " ".join("lorem" if draw.random() < 0.5 else "ipsum" for _ in range(draw.randint(low, high))) + end
 
     def prose() -> str:
-        inner = words(*draw.choice([(3, 12), (15, 60), (40, 200)]))
+        inner = words(*draw.choice([(1, 3), (3, 12), (15, 60), (40, 200), (200, 900)]))
         return draw.choice(["{}", "{}", "<b>{}</b>", "{} <a href='/x'>lorem</a> ipsum.", "{}<br>lorem ipsum."]).format(inner)
 
     def links(tag: str) -> str:
@@ -230,12 +236,13 @@ def layouts(n: int = 160, seed: int = 7) -> list[str]:
         return comments()
 
     def comments() -> str:
-        inner = "".join(f"<{tag} class='comment'><p>{words(5, 60)}</p></{tag}>" for tag in
-                        draw.choices(["div", "li", "article"], k=draw.randint(1, 5)))
-        return f"<{(tag := draw.choice(['section', 'div']))} {named('comments responses discussion')}><h2>{words(1, 3, '')}</h2>{inner}</{tag}>"
+        inner = "".join((f"<{tag} class='comment'><p>{words(2, 60)}</p></{tag}>" if tag != "p" else f"<p>{words(2, 60)}</p>") for tag in
+                        draw.choices(["div", "li", "article", "p"], k=draw.randint(1, 5)))
+        title = draw.choice(["", f"<h2>{words(1, 3, '')}</h2>"])
+        return f"<{(tag := draw.choice(['section', 'div']))} {named('comments responses discussion disqus_thread comment-list')}>{title}{inner}</{tag}>"
 
     def body() -> str:
-        parts = [f"<h1>{words(2, 12, '')}</h1>"] if draw.random() < 0.85 else []
+        parts = [f"<h1>{words(*draw.choice([(1, 2), (2, 12), (12, 30)]), '')}</h1>"] if draw.random() < 0.85 else []
         for _ in range(draw.choice([1, 1, 2, 4, 8, 15])):
             parts.append(draw.choices(
                 [f"<p>{prose()}</p>", f"<p>{prose()}", f"<h2>{words(2, 7, '')}</h2><p>{prose()}</p>",
@@ -244,9 +251,24 @@ def layouts(n: int = 160, seed: int = 7) -> list[str]:
                 [12, 3, 3, 2, 1, 1, 1])[0])
         for _ in range(draw.choice([0, 0, 1, 2])):
             parts.insert(draw.randint(1, len(parts)), aside().replace(" ", " data-main='0' ", 1))
+        if draw.random() < 0.2:
+            parts.append(comments().replace(" ", " data-main='0' ", 1))
         return "".join(parts)
 
+    def plain() -> str:
+        """A page without the usual surroundings."""
+        text = body()
+        around = draw.choice([str, str, lambda: aside().replace(" ", " data-main='0' ", 1)])
+        return draw.choice(["<p data-main='1'>{1}</p>", words(2, 60), "<html><body>{2}<div data-main='1' " + named('content post entry story') + ">{0}</div></body></html>",
+                            "<html><body data-main='1'>{0}{2}</body></html>", "<html><body>{2}<main data-main='1'>{0}</main></body></html>",
+                            "<html><body>{2}<main data-main='1'><p>{1}</p></main></body></html>", "<body data-main='1'>{1}</body>",
+                            "<html><body data-main='1'><table><tr><td>{1}</td></tr></table>{2}</body></html>",
+                            "<html><body>{2}<article data-main='1'>{0}</article></body></html>",
+                            "{2}<article data-main='1'>{0}</article><footer>" + words(1, 20) + "</footer>"]).format(text, prose(), around())
+
     def page() -> str:
+        if draw.random() < 0.4:
+            return plain()
         wrap = draw.choice(["<article data-main='1'>{}</article>"] * 3 + ["<main data-main='1'>{}</main>",
                            "<main><article data-main='1'>{}</article></main>", "<div data-main='1'>{}</div>",
                            f"<div data-main='1' {named('content post entry article story text main body')}>{{}}</div>"])

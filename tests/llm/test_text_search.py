@@ -108,6 +108,19 @@ def test_equal_short_lines_are_dropped_but_blank_ones_stay(spark):
     assert {r.doc_id: r.text for r in lines.drop_similar_lines(docs).collect()} == {1: "Menu\n\nHome\n \nx", 2: "\nMenus\n ", 3: ""}
 
 
+def test_similar_lines_of_rows_that_repeat_or_share_an_id(spark):
+    line = "a line that stands in several of these documents"
+    rows = [(1, f"{line}\nonly here", 7, "k"), (1, f"{line}\nonly here", 8, None), (1, "another text of this id", 7, "k"), (None, f"x\n{line}", 7, "k"),
+            (None, None, 7, "k"), (2, f"{line}!\n{line}", 7, "k")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, text_id long, repeated string")
+    assert Counter((r.doc_id, r.n_lines, tuple(r.repeated)) for r in lines.similar_lines(docs).collect()) == Counter(
+        [(1, 2, ()), (1, 2, ()), (1, 1, ()), (None, 2, (1,)), (None, 0, ()), (2, 2, (0, 1))])
+    dropped = lines.drop_similar_lines(docs)
+    assert dropped.columns == docs.columns
+    assert Counter(map(tuple, dropped.collect())) == Counter([*rows[:3], (None, "x", 7, "k"), rows[4], (2, "", 7, "k")])
+    assert lines.drop_similar_lines(docs.limit(0)).count() == 0
+
+
 def test_exact_groups(spark):
     rows, docs = _documents(spark, 3)
     plain = {doc_id: re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for doc_id, text, *_ in rows}

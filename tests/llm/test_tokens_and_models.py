@@ -127,6 +127,40 @@ def test_main_text_of_held_out_layouts(page_model):
     assert right >= 160
 
 
+#: Made-up pages, written by hand, and their main text.
+WRITTEN = [
+    ('<p>Only one bare paragraph of text.</p>',
+     'Only one bare paragraph of text.'),
+    ("<html><body><div class='cookie-notice'><p>We use cookies.</p></div><main><p>Short news.</p></main></body></html>",
+     'Short news.'),
+    ("<html><body><nav><a href='/'>Home</a></nav><article><h1>Title</h1><p>A story that goes on for a while and says something.</p><div id='disqus_thread'><p>First comment here!</p><p>Second comment there.</p></div></article><footer>c</footer></body></html>",
+     'Title A story that goes on for a while and says something.'),
+    ("<html><body><nav><ul><li><a href='/'>Home</a></li></ul></nav><article><h1>Eaux.</h1><p>Eaux.</p></article><footer>Copyright</footer></body></html>",
+     'Eaux. Eaux.'),
+    ('<html><body><h1>Notes</h1><p>Some text without any container at all.</p><p>More of it.</p></body></html>',
+     'Notes Some text without any container at all. More of it.'),
+    ("<html><body><div id='menu'><a href='/a'>A</a> <a href='/b'>B</a></div><div id='content'><p>The text of the page.</p><ul><li>one thing</li><li>another</li></ul></div><div id='footer'>Imprint</div></body></html>",
+     'The text of the page. one thing another'),
+    ('Plain text and nothing else',
+     'Plain text and nothing else'),
+    ("<html><body><header><h1>Site</h1></header><main><h1>Headline</h1><p>Word.</p></main><aside><h3>Related</h3><ul><li><a href='/x'>x</a></li></ul></aside></body></html>",
+     'Headline Word.'),
+    ("<html><body><div class='post'><h2>Post</h2><p>Text of the post, a few words long.</p></div><section id='comments'><h2>Comments</h2><div class='comment'><p>Nice one.</p></div></section></body></html>",
+     'Post Text of the post, a few words long.'),
+    ("<html><body><article><p>Text before an advert.</p><div class='advert'>Buy now!</div><p>Text after it.</p></article></body></html>",
+     'Text before an advert. Text after it.'),
+    ("<html><body><form class='newsletter'><label>Mail</label><p>Get our letter.</p></form><article><p>News.</p></article></body></html>",
+     'News.'),
+    ('<html><body><table><tr><td>Text in a table, as old pages have it, with many words in one cell.</td></tr></table></body></html>',
+     'Text in a table, as old pages have it, with many words in one cell.'),
+]
+
+
+@pytest.mark.parametrize("page,text", WRITTEN)
+def test_main_text_of_hand_written_pages(page_model, page, text):
+    assert page_model.text(page) == text
+
+
 def test_marginals_equal_enumeration():
     model = main_text.TreeModel({"a": 0.7, "b": -1.1, "c": 0.2}, [[0.3, -0.4], [-0.8, 1.2]])
     parents, found = [-1, 0, 0, 1, 1], [["a"], ["b"], ["c"], ["a", "c"], ["b"]]
