@@ -198,6 +198,17 @@ def keyed_rows(docs: DataFrame) -> tuple[DataFrame, str]:
     return docs.sparkSession.read.parquet(folder), row
 
 
+def without_rows(rows: DataFrame, row: str, later: DataFrame) -> DataFrame:
+    """The ``rows`` whose key isn't in ``later``, a table of keys alone.
+
+    The keys are written first. So Spark knows their size when it plans the
+    join, and shuffles the texts only where the keys are too many to broadcast.
+    """
+    folder = fresh_dir(rows.sparkSession, "dropped-rows")
+    later.toDF(row).write.parquet(folder)
+    return rows.join(rows.sparkSession.read.schema(f"`{row}` bigint").parquet(folder), row, "left_anti")
+
+
 def drop_copies(docs: DataFrame) -> DataFrame:
     """One row of each text, one with the smallest doc_id; all columns kept. Ids may be null or repeat.
 
@@ -212,5 +223,4 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     copies = spark.read.parquet(folder)
     stay = (copies.filter(F.col("doc_id").eqNullSafe(F.col("keep_id")))
             .groupBy("text_sha256").agg(F.min("row").alias("row")).select("row"))
-    later = copies.select("row").join(stay, "row", "left_anti").select(F.col("row").alias(row))
-    return rows.join(later, row, "left_anti").select(docs.columns)
+    return without_rows(rows, row, copies.select("row").join(stay, "row", "left_anti")).select(docs.columns)

@@ -49,7 +49,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dedup import connected_components
 from ..session import fresh_dir
-from .exact import keyed_rows
+from .exact import keyed_rows, without_rows
 from .shingles import mixed, shingle_sets
 from .workers import sorted_groups
 
@@ -399,5 +399,4 @@ def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
                .join(rows.select(F.col(row).alias("row"), "doc_id"), "row"))
     stay = (members.groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
             .select("first.row"))
-    later = members.join(stay, "row", "left_anti").select(F.col("row").alias(row))
-    return rows.join(later, row, "left_anti").select(docs.columns)
+    return without_rows(rows, row, members.join(stay, "row", "left_anti").select("row")).select(docs.columns)
