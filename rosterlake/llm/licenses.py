@@ -38,8 +38,10 @@ NOTICES = {
                      "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0",
                      "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3",
-                "under the terms of the GNU General Public License as published by the Free Software Foundation"],
+    # The notice that source files carry is the same for all versions.
+    "GPL": ["under the terms of the GNU General Public License as published by the Free Software Foundation"],
+    "GPL-3.0": ["licensed under the GNU General Public License, version 3"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "MIT": ["Released under the MIT License", "Licensed under the MIT License",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"],

@@ -213,6 +213,14 @@ def test_license_notices(spark):
     assert got == {1: ["MIT"], 2: ["reserved"], 3: [], 4: [], 5: [], 6: ["CC-BY-NC-4.0", "reserved"]}
 
 
+def test_notices_for_all_versions_name_the_family(spark):
+    gpl = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
+           "by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.")
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that"
+    docs = spark.createDataFrame([(1, gpl), (2, isc)], "doc_id long, text string")
+    assert {r.doc_id: r.licenses for r in licenses.license_report(docs).collect()} == {1: ["GPL"], 2: ["ISC"]}
+
+
 def test_shortest_notice_is_found_within_other_words(spark):
     docs = spark.range(6000).selectExpr("id AS doc_id", "concat('a', id, ' b', id, ' All rights reserved') AS text")
     assert licenses.license_report(docs).filter("licenses = array('reserved')").count() == 6000
