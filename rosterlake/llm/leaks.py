@@ -6,6 +6,11 @@ each window the rarest of its terms are looked up first: their position lists,
 shifted by the term's place in the window, are intersected, and what is left
 is compared word for word. A window found in a document marks its words as hit.
 
+A proximity match has all words of a window, each at most ``slop`` words from
+its place: others were put in between, or some were swapped. For it the lists are
+intersected with that tolerance. Items shorter than a window are only searched
+exactly, as a few common words stand near each other by chance.
+
 Everything is a DataFrame expression. Term counts and postings come from
 narrow passes that broadcast only terms of the test set; if the test set has
 more than ``BROADCAST_TERMS`` different terms, the joins are left to Spark.
@@ -84,42 +89,44 @@ def rarest_terms(windows: DataFrame, counts: DataFrame, lists: int) -> DataFrame
     probe = F.transform("rare", lambda x: F.struct((x["shift"] - lead).alias("shift"), x["term"].alias("term")))
     return (rare.select("window_id", lead.alias("lead"), probe.alias("probe"))
             .withColumn("probe_id", F.xxhash64("probe"))
-            .join(windows.select("window_id", "size", "item_ids"), "window_id"))
+            .join(windows.select("window_id", "size", "item_ids", F.transform("terms", lambda term: F.xxhash64(term)).alias("terms")), "window_id"))
+
 
+def intersect(index: DataFrame, probes: DataFrame, slop: int = 0) -> DataFrame:
+    """(doc_id, probe_id, at): where all terms of a probe stand at their distances from position ``at``.
 
-def intersect(index: DataFrame, probes: DataFrame) -> DataFrame:
-    """(doc_id, probe_id, at): where all terms of a probe stand at their distances from position ``at``."""
+    With ``slop`` each distance may differ by twice as much: both terms can be that far from their places.
+    """
     lists = probes.select("probe_id", F.size("probe").alias("needed"), F.explode("probe").alias("p")) \
                   .select("probe_id", "needed", "p.term", "p.shift")
-    shifted = index.join(small(lists), "term").select("doc_id", "probe_id", "needed", "shift", (F.col("pos") - F.col("shift")).alias("at"))
+    drift = F.when(F.col("shift") == 0, F.array(F.lit(0))).otherwise(F.array(*map(F.lit, range(-2 * slop, 2 * slop + 1))))
+    shifted = (index.join(small(lists), "term").withColumn("drift", F.explode(drift) if slop else F.lit(0))
+               .select("doc_id", "probe_id", "needed", "shift", (F.col("pos") - F.col("shift") + F.col("drift")).alias("at")))
     return (shifted.groupBy("doc_id", "probe_id", "at", "needed").agg(F.count_distinct("shift").alias("found"))
             .filter(F.col("found") == F.col("needed")).select("doc_id", "probe_id", "at"))
 
 
-def near(index: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
-    """(doc_id, window_id, start): proximity matches.
+def stands_near(w: Column, window: Column, slop: int) -> Column:
+    """Whether the words ``w`` have all terms of a window at most ``slop`` words from their places.
+
+    The places are counted from a start that is itself at most ``slop`` words from the window's.
+    """
+    def begins(start: Column) -> Column:
+        def placed(shift: Column) -> Column:
+            first = F.greatest(start + shift - slop, F.lit(0))
+            around = F.slice(w, first + 1, F.greatest(start + shift + slop + 1 - first, F.lit(0)))
+            return F.exists(around, lambda word: F.xxhash64(word) == F.get(window["terms"], shift))
+
+        return F.forall(F.sequence(F.lit(0), window["size"] - 1), placed)
+
+    return F.exists(F.sequence(window["start"] - slop, window["start"] + slop), begins)
+
 
-    Every term of the window stands at most ``slop`` words from its place in
-    the window, counted from where the first term stands. ``index`` must have
-    the postings of all terms of the windows. Starts are put in steps of
-    slop + 1 words, so that a term is only compared with its surroundings.
+def _search(docs: DataFrame, carried: list[str], items: DataFrame, width: int, lists: int, slop: int = 0) -> DataFrame:
+    """Per document: row, a struct of the ``carried`` columns, n_words, n_hit and the ids of the items found.
+
+    ``near_ids`` are the items of which only proximity matches were found.
     """
-    placed = windows.select("window_id", "size", F.posexplode("terms").alias("shift", "term"))
-    starts = index.join(placed, "term").select(
-        "doc_id", "window_id", "size", "shift", (F.col("pos") - F.col("shift")).alias("start"))
-    step = F.floor(F.col("start") / (slop + 1))
-    firsts = starts.filter(F.col("shift") == 0).select(
-        "doc_id", "window_id", F.col("start").alias("first"),
-        F.explode(F.array(step - 1, step, step + 1)).alias("step"))
-    return (starts.withColumn("step", step).join(firsts, ["doc_id", "window_id", "step"])
-            .filter(F.abs(F.col("start") - F.col("first")) <= slop)
-            .groupBy("doc_id", "window_id", "size", "first").agg(F.count_distinct("shift").alias("found"))
-            .filter(F.col("found") == F.col("size"))
-            .select("doc_id", "window_id", F.col("first").alias("start")))
-
-
-def _search(docs: DataFrame, carried: list[str], items: DataFrame, width: int, lists: int) -> DataFrame:
-    """Per document: row, a struct of the ``carried`` columns, n_words, n_hit and the ids of the items found."""
     spark = docs.sparkSession
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")  # equal texts are one document to the index
     folder = fresh_dir(spark, "test-postings")
@@ -133,15 +140,17 @@ def _search(docs: DataFrame, carried: list[str], items: DataFrame, width: int, l
     searches = stored(rarest_terms(windows, counts, lists), "searches")
     probes = searches.select("probe_id", "probe").dropDuplicates(["probe_id"])
     index = stored(postings(texts, probes.select(F.explode("probe.term").alias("term")).distinct()), "postings")
-    starts = (intersect(index, probes).join(searches, "probe_id")
-              .select("doc_id", F.struct((F.col("at") - F.col("lead")).alias("start"), "size", "window_id", "item_ids").alias("c"))
-              .filter(F.col("c.start") >= 0))
+    starts = (intersect(index, probes, slop).join(searches, "probe_id")
+              .select("doc_id", F.struct((F.col("at") - F.col("lead")).alias("start"), "size", "window_id", "item_ids", "terms").alias("c"))
+              .filter(F.col("c.start") >= -slop))
     candidates = stored(starts.groupBy(F.col("doc_id").alias("text_id")).agg(F.collect_list("c").alias("found")), "candidates")
     if (candidates.agg(F.sum(F.size("found"))).first()[0] or 0) <= BROADCAST_TERMS:
         candidates = F.broadcast(candidates)
 
     w = F.col("w")
-    exact = F.filter("found", lambda c: F.xxhash64(F.slice(w, c["start"] + 1, c["size"])) == c["window_id"])
+    exact = F.filter("found", lambda c: (c["start"] >= 0) & (
+        F.xxhash64(F.slice(w, F.greatest(c["start"], F.lit(0)) + 1, c["size"])) == c["window_id"]))
+    close = F.filter("found", lambda c: (c["size"] == width) & stands_near(w, c, slop))
     none = F.struct(F.lit(0).alias("hit"), F.lit(0).alias("end"))
 
     def cover(done: Column, c: Column) -> Column:
@@ -149,28 +158,32 @@ def _search(docs: DataFrame, carried: list[str], items: DataFrame, width: int, l
         return F.struct((done["hit"] + F.greatest(F.lit(0), end - F.greatest(c["start"], done["end"]))).alias("hit"),
                         F.greatest(end, done["end"]).alias("end"))
 
-    ids = F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda c: c["item_ids"]))).cast("array<string>"))
+    def ids(found: str) -> Column:
+        named = F.array_distinct(F.flatten(F.transform(found, lambda c: c["item_ids"]))).cast("array<string>")
+        return F.coalesce(F.array_sort(named), F.array().cast("array<string>"))
+
     return (docs.select(F.struct(*carried).alias("row"), "text", F.xxhash64("text").alias("text_id"))
             .join(candidates, "text_id", "left")
             .select("row", words(F.col("text")).alias("w"), "found")
-            .select("row", F.size("w").alias("n_words"),
-                    F.when(F.col("found").isNotNull(), F.array_sort(exact)).alias("hits"))
-            .select("row", "n_words", F.coalesce(F.aggregate("hits", none, cover)["hit"], F.lit(0)).alias("n_hit"),
-                    F.coalesce(ids, F.array().cast("array<string>")).alias("ids")))
+            .select("row", F.size("w").alias("n_words"), F.when(F.col("found").isNotNull(), F.array_sort(exact)).alias("hits"),
+                    F.when(F.col("found").isNotNull(), close).alias("close"))
+            .select("row", "n_words", F.coalesce(F.aggregate("hits", none, cover)["hit"], F.lit(0)).alias("n_hit"), ids("hits").alias("ids"),
+                    F.array_except(ids("close"), ids("hits")).alias("near_ids")))
 
 
-def contamination(docs: DataFrame, items: DataFrame, width: int = 10, lists: int = 2) -> DataFrame:
-    """Per document: n_words, n_hit, n_items, items_sha256 and contaminated.
+def contamination(docs: DataFrame, items: DataFrame, width: int = 10, lists: int = 2, slop: int = 1) -> DataFrame:
+    """Per document: n_words, n_hit, n_items, items_sha256, contaminated and near_items.
 
     n_hit counts the words inside any occurrence of a window of ``width``
     consecutive item words; items_sha256 digests the ids of the items found,
-    sorted as strings and joined by commas.
+    sorted as strings and joined by commas. near_items are the ids of further
+    items that the document has with words added or swapped (proximity matches).
     """
-    return (_search(docs, ["doc_id"], items, width, lists)
+    return (_search(docs, ["doc_id"], items, width, lists, slop)
             .select("row.doc_id", F.col("n_words").cast("bigint"), F.col("n_hit").cast("bigint"),
                     F.size("ids").cast("bigint").alias("n_items"),
                     F.sha2(F.array_join("ids", ","), 256).alias("items_sha256"),
-                    (F.col("n_hit") > 0).alias("contaminated")))
+                    (F.col("n_hit") > 0).alias("contaminated"), F.col("near_ids").alias("near_items")))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:

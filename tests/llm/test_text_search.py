@@ -195,12 +195,38 @@ def test_contaminated_rows_that_repeat_or_have_no_id(spark):
     assert sorted(r.text for r in leaks.drop_contaminated(docs, items, width=4).collect()) == ["a b", "a b d c"]
 
 
-def test_proximity_matches(spark):
-    docs = spark.createDataFrame([(1, "a b c"), (2, "a x b c"), (3, "c b a"), (4, "a x x x x b c")], "doc_id long, text string")
-    windows = leaks.test_windows(spark.createDataFrame([(1, "a b c")], "item_id long, text string"), 3)
-    index = leaks.postings(docs, spark.createDataFrame([("a",), ("b",), ("c",)], "term string"))
-    for slop, expected in ((0, [1]), (1, [1, 2]), (4, [1, 2, 3, 4])):
-        assert sorted(r.doc_id for r in leaks.near(index, windows, slop).collect()) == expected
+@pytest.mark.parametrize("slop", [0, 1, 3])
+def test_proximity_matches_equal_a_scan(spark, slop):
+    """Made-up texts: item passages with words added, swapped or replaced, among others of the same words."""
+    draw = random.Random(slop)
+    words = [f"w{i}" for i in range(12)]
+    items = [(i, draw.choices(words, k=draw.choice([2, 5, 5, 8]))) for i in range(9)]
+    rows = []
+    for i in range(150):
+        text = list(draw.choice(items)[1])
+        for _ in range(draw.randint(0, 3)):
+            at = draw.randrange(len(text))
+            text[at:at + 2] = draw.choice([text[at:at + 2][::-1], [text[at], "w1", *text[at + 1:at + 2]], ["w2", *text[at + 1:at + 2]]])
+        rows.append((i, " ".join(draw.choices(words, k=draw.randint(0, 3)) + text) if i else None))
+
+    def near(w, window):
+        return any(all(term in w[max(0, start + i - slop):max(0, start + i + slop + 1)] for i, term in enumerate(window))
+                   for start in range(-slop, len(w) + slop))
+
+    got = leaks.contamination(spark.createDataFrame(rows, "doc_id long, text string"),
+                              spark.createDataFrame([(i, " ".join(w)) for i, w in items], "item_id long, text string"), width=5, slop=slop)
+    matches = 0
+    for r, (_, t) in zip(got.orderBy("doc_id").collect(), rows):
+        w, exact, close = (t or "").split(), set(), set()
+        for item, run in items:
+            for window in [run[i:i + 5] for i in range(max(1, len(run) - 4))]:
+                if any(w[i:i + len(window)] == window for i in range(len(w))):
+                    exact.add(str(item))
+                if len(window) == 5 and near(w, window):
+                    close.add(str(item))
+        assert (r.n_items, r.near_items) == (len(exact), sorted(close - exact))
+        matches += len(close - exact)
+    assert bool(matches) == bool(slop)
 
 
 def test_license_notices(spark):
