@@ -59,6 +59,31 @@ def season_progress(rows: DataFrame, cells: DataFrame) -> DataFrame:
     return last.select("page_url", "stat_name", "run.scrape_run", "value", (F.col("value") - before).alias("gain"))
 
 
+def statistics_as_of_scrape(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Every statistic of the player pages with the roster entry that was the latest one when it was scraped.
+
+    Returns (cell_id, page_url, scraped_at, stat_name, value, listed_at, year, team_name, player_name, position_name,
+    year_in_school). An entry scraped at the same moment counts; of entries scraped together the first of the roster is
+    taken. Statistics from before a player's first roster entry have NULL in its place.
+
+    All cells of one scrape of a page have the same answer, so only pages' scrape times are put in order with the entries.
+    """
+    fields = ["year", "team_name", "player_name", "position_name", "year_in_school"]
+    timed = F.col("scraped_at").isNotNull()
+    entries = (rows.filter(F.col("url").rlike(PLAYER_PAGE) & timed).groupBy(F.col("url").alias("page_url"), "scraped_at")
+               .agg(F.min(F.struct("ordinal", *fields)).alias("first"))
+               .select("page_url", "scraped_at", F.struct(F.col("scraped_at").alias("listed_at"), *[f"first.{f}" for f in fields]).alias("entry")))
+    cells = cells.filter(F.col("page_url").rlike(PLAYER_PAGE))
+    scrapes = cells.filter(timed).select("page_url", "scraped_at").distinct()
+    # Entries come before the scrapes of the same moment.
+    order = Window.partitionBy("page_url").orderBy("scraped_at", F.col("scrape")).rowsBetween(Window.unboundedPreceding, 0)
+    latest = (entries.withColumn("scrape", F.lit(False)).unionByName(scrapes.withColumn("scrape", F.lit(True)), allowMissingColumns=True)
+              .withColumn("entry", F.last("entry", ignorenulls=True).over(order)).filter("scrape").select("page_url", "scraped_at", "entry"))
+    return (cells.select("cell_id", "page_url", "scraped_at", stat_name("caption", "header").alias("stat_name"), "value")
+            .join(latest, ["page_url", "scraped_at"], "left")
+            .select("cell_id", "page_url", "scraped_at", "stat_name", "value", "entry.*"))
+
+
 def _person(columns: DataFrame) -> DataFrame:
     return columns.select(*ROSTER, F.lower(trim_ws("player_name")).alias("player_name"), F.lower(trim_ws("player_hometown")).alias("player_hometown"))
 

@@ -25,6 +25,11 @@ def season_progress(spark: SparkSession, folder: str) -> DataFrame:
     return history.season_progress(read_table(spark, folder, "roster_rows"), read_table(spark, folder, "stat_cells"))
 
 
+def statistics_as_of_scrape(spark: SparkSession, folder: str) -> DataFrame:
+    """Every statistic with the team, position and class that its player had when it was scraped."""
+    return history.statistics_as_of_scrape(read_table(spark, folder, "roster_rows"), read_table(spark, folder, "stat_cells"))
+
+
 def page_layout_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How the layout of newly crawled pages differs from that of the stored ones."""
     return extract.layout_drift(read_table(spark, folder, "site_pages"), read_table(spark, folder, "new_pages"))
@@ -77,6 +82,26 @@ numbers AS (SELECT s.*, n.c || '_' || coalesce(a.alias, n.h) AS stat_name, CAST(
 last AS (SELECT page_url, stat_name, run, max_by(number, (scraped_at, cell_pos, cell_id)) AS value FROM numbers GROUP BY page_url, stat_name, run)
 SELECT page_url, stat_name, run[2] AS scrape_run, value, value - lag(value) OVER (PARTITION BY page_url, stat_name ORDER BY run) AS gain FROM last"""
 
+STATISTICS_AS_OF_SCRAPE_SQL = r"""
+WITH names AS (SELECT DISTINCT caption, header,
+  regexp_replace(regexp_replace(lower(caption), '[\s/\\%-]', '_', 'g'), '\.', '', 'g') AS c,
+  regexp_replace(regexp_replace(lower(header), '[\s/\\%-]', '_', 'g'), '\.', '', 'g') AS h FROM stat_cells),
+aliases AS (SELECT * FROM (VALUES ('g', 'games'), ('tfl', 'tackles_for_loss'), ('tfl_yards', 'tackles_for_loss_yards'), ('att', 'attempts'),
+  ('yards_att', 'yards_attempted'), ('fg', 'field_goals'), ('int', 'interceptions'), ('int_ret', 'interceptions_returned'), ('1xp', 'one_xp'),
+  ('2xp', 'two_xp'), ('rating', 'passer_rating'), ('comp', 'completion'), ('td', 'touchdown')) a(h, alias)),
+entries AS (SELECT url, scraped_at AS listed_at, year, team_name, player_name, position_name, year_in_school,
+    row_number() OVER (PARTITION BY url, scraped_at ORDER BY ordinal NULLS FIRST, year NULLS FIRST, team_name NULLS FIRST, player_name NULLS FIRST,
+      position_name NULLS FIRST, year_in_school NULLS FIRST) AS place
+  FROM roster_rows WHERE scraped_at IS NOT NULL),
+times AS (SELECT p.page_url, p.scraped_at, max(e.listed_at) AS listed_at FROM (SELECT DISTINCT page_url, scraped_at FROM stat_cells) p
+  JOIN entries e ON e.url = p.page_url AND e.listed_at <= p.scraped_at GROUP BY p.page_url, p.scraped_at)
+SELECT s.cell_id, s.page_url, s.scraped_at, n.c || '_' || coalesce(a.alias, n.h) AS stat_name, s.value,
+  e.listed_at, e.year, e.team_name, e.player_name, e.position_name, e.year_in_school
+FROM stat_cells s LEFT JOIN names n ON n.caption IS NOT DISTINCT FROM s.caption AND n.header IS NOT DISTINCT FROM s.header
+LEFT JOIN aliases a ON a.h = n.h LEFT JOIN times t ON t.page_url = s.page_url AND t.scraped_at = s.scraped_at
+LEFT JOIN entries e ON e.url = s.page_url AND e.listed_at = t.listed_at AND e.place = 1
+WHERE regexp_matches(s.page_url, '^/[0-9]+/player/[^/]+/[^/]+/index\.html$')"""
+
 LOAD_RECONCILIATION_SQL = r"""
 WITH scraped AS (SELECT DISTINCT year, team_name, lower(trim(player_name)) AS name, lower(trim(player_hometown)) AS town FROM roster_rows
   WHERE url IS NULL OR regexp_matches(url, '^/[0-9]+/player/[^/]+/[^/]+/index\.html$')),

@@ -7,11 +7,14 @@ folder (``spark.checkpoint.dir``) and return what they wrote, read back.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import trim_ws
 from ..operators import dedup, maintain
+from ..operators.dependencies import dependencies
 from ..session import fresh_dir
 from ..sources.tables import read_table, read_tables, write_table
 
@@ -130,6 +133,16 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return maintain.check_constraints(read_tables(spark, folder, WAREHOUSE_TABLES))
 
 
+def discover_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """(table_name, determinants, dependent): rules that the warehouse tables keep without a declaration.
+
+    They are proposals for the declared rules that ``check_constraints`` counts violations of.
+    """
+    found = [dependencies(table).select(F.lit(name).alias("table_name"), "determinants", "dependent")
+             for name, table in read_tables(spark, folder, WAREHOUSE_TABLES).items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 # SQL statements of the same results, over views named after the tables.
 
 RESOLVE_KEYS_SQL = """

@@ -1,16 +1,18 @@
+import datetime
 import itertools
 import re
 
 import numpy as np
 import pytest
 
-from rosterlake.operators import extract, inference
+from rosterlake.operators import extract, history, inference
 from rosterlake.plans import comparisons
 
 from .oracle import assert_matches_sql
 from .pages_fixture import PAGES, SCHEMA
 
-CASES = [("season_progress", comparisons.SEASON_PROGRESS_SQL), ("load_reconciliation", comparisons.LOAD_RECONCILIATION_SQL),
+CASES = [("season_progress", comparisons.SEASON_PROGRESS_SQL), ("statistics_as_of_scrape", comparisons.STATISTICS_AS_OF_SCRAPE_SQL),
+         ("load_reconciliation", comparisons.LOAD_RECONCILIATION_SQL),
          ("team_rate_changes", comparisons.TEAM_RATE_CHANGES_SQL), ("quarterback_moves", comparisons.QUARTERBACK_MOVES_SQL)]
 
 
@@ -64,6 +66,23 @@ def test_layout_drift(spark):
     assert extract.layout_drift(old, new.limit(0)).count() == 0
 
 
+def test_statistics_take_the_latest_earlier_entry(spark):
+    """Made-up scrapes of one player: before, between and at the moment of roster entries, two of them scraped together."""
+    page = "/2017/player/1/7/index.html"
+    at = lambda day: datetime.datetime(2017, 9, day)
+    rows = spark.createDataFrame(
+        [(at(day), 2017, team, ordinal, "Doe, J", position, "FR", url) for day, team, ordinal, position, url in [
+            (3, "A", 9, "QB", page), (5, "A", 4, "WR", page), (5, "A", 2, "TE", page), (5, "A", 2, "TE", page), (4, "A", 1, "Totals", "/stats/totals.html"),
+            (1, "A", 1, "K", None)]],
+        "scraped_at timestamp, year int, team_name string, ordinal int, player_name string, position_name string, year_in_school string, url string")
+    cells = spark.createDataFrame(
+        [(i, page, day and at(day), "Passing", "G", str(i)) for i, day in enumerate([2, 3, 4, 5, 9, None])] + [(6, "/stats/totals.html", at(9), "Passing", "G", "1")],
+        "cell_id long, page_url string, scraped_at timestamp, caption string, header string, value string")
+    got = {r.cell_id: (r.listed_at and r.listed_at.day, r.position_name) for r in history.statistics_as_of_scrape(rows, cells).collect()}
+    assert got == {0: (None, None), 1: (3, "QB"), 2: (3, "QB"), 3: (5, "TE"), 4: (5, "TE"), 5: (None, None)}
+    assert history.statistics_as_of_scrape(rows.limit(0), cells).count() == 6
+
+
 PLAYERS = "conference_name string, year int, state string, flag boolean"
 
 
