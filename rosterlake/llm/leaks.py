@@ -140,8 +140,9 @@ def _search(docs: DataFrame, carried: list[str], items: DataFrame, width: int, l
     searches = stored(rarest_terms(windows, counts, lists), "searches")
     probes = searches.select("probe_id", "probe").dropDuplicates(["probe_id"])
     index = stored(postings(texts, probes.select(F.explode("probe.term").alias("term")).distinct()), "postings")
+    terms = F.col("terms") if slop else F.array().cast("array<bigint>")  # only proximity matches are compared by term
     starts = (intersect(index, probes, slop).join(searches, "probe_id")
-              .select("doc_id", F.struct((F.col("at") - F.col("lead")).alias("start"), "size", "window_id", "item_ids", "terms").alias("c"))
+              .select("doc_id", F.struct((F.col("at") - F.col("lead")).alias("start"), "size", "window_id", "item_ids", terms.alias("terms")).alias("c"))
               .filter(F.col("c.start") >= -slop))
     candidates = stored(starts.groupBy(F.col("doc_id").alias("text_id")).agg(F.collect_list("c").alias("found")), "candidates")
     if (candidates.agg(F.sum(F.size("found"))).first()[0] or 0) <= BROADCAST_TERMS:
