@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cohort, history
+from ..operators import cohort, history, sketches
 from ..session import fresh_dir
 from ..sources.tables import read_table, read_tables
 
@@ -90,6 +90,17 @@ def unlabeled_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return cohort.unlabeled_worklist(_wh(spark, folder))
 
 
+def weight_trend(spark: SparkSession, folder: str, out_dir: str | None = None, seasons: int = 3) -> DataFrame:
+    """Median and 90th-percentile weight per position over every three seasons.
+
+    One sketch per position and season is written to ``<out_dir>/weight_sketches.parquet``; other spans can be read from these.
+    """
+    out_dir = out_dir or fresh_dir(spark, "weight-trend")
+    sketches.weight_sketches(read_table(spark, folder, "roster_fact"), read_table(spark, folder, "position_dim")) \
+        .write.parquet(f"{out_dir}/weight_sketches.parquet")
+    return sketches.span_quantiles(spark.read.parquet(f"{out_dir}/weight_sketches.parquet"), seasons)
+
+
 def qb_share_report(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Write every report table under a new folder and return them stacked.
 
