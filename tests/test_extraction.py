@@ -1,6 +1,7 @@
 import json
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -27,6 +28,16 @@ def test_html_tree_survives_malformed_markup():
     assert rows == [["1", "2"], ["3"]]
 
 
+def test_rows_of_many_pages_are_handed_on_in_parts():
+    page = '<div class="team-roster"><table><tr><th>No</th></tr>' + "<tr><td>1</td><td>Made, Up</td></tr>" * 1000 + "</table></div>"
+    n = 3 * extract.STEP // len(page)
+    batch = pa.RecordBatch.from_pydict({"page_id": range(n), "url": ["/2016/team/1/roster.html"] * n, "html": [page] * n})
+    row = pa.schema([("page_id", pa.int64()), ("page_url", pa.string()), ("ordinal", pa.int32()), ("cells", pa.list_(pa.string())),
+                     ("player_url", pa.string())])
+    sizes = [rows.num_rows for rows in extract._page_rows(iter([batch]), extract._roster_rows, row)]
+    assert sum(sizes) == 1000 * n and max(sizes) <= 1000 * (extract.STEP // len(page) + 1)
+
+
 def test_seasons(pages):
     got = [tuple(r) for r in extract.extract_seasons(pages).orderBy("ordinal").collect()]
     assert got == [("/2016/conference/index.html", 0, 2015), ("/2016/conference/index.html", 1, 2016)]
