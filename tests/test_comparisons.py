@@ -5,6 +5,7 @@ import re
 import numpy as np
 import pytest
 
+from rosterlake.functions import html as H
 from rosterlake.operators import extract, history, inference
 from rosterlake.plans import comparisons
 
@@ -53,6 +54,11 @@ def test_renamed_players_equal_a_search(spark, request, tables):
     assert any(spellings > 1 for *_, spellings in got)
 
 
+def test_a_page_gives_one_row_of_layout_marks():
+    root = H.parse('<table class="a b"><tr><td>1</td><th>G</th></tr></table><table class="a"></table>')
+    assert list(extract._layout_marks("/p", root)) == [("/p", ["table", "table.a", "table.b", "td", "th", "th:1:G", "tr"])]
+
+
 def test_layout_drift(spark):
     """A made-up new crawl in which rosters swap two columns and lose their container's class."""
     old = spark.createDataFrame(PAGES, SCHEMA)

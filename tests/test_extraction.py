@@ -28,6 +28,21 @@ def test_html_tree_survives_malformed_markup():
     assert rows == [["1", "2"], ["3"]]
 
 
+@pytest.mark.parametrize("page", [
+    "<!DOCTYPE html><html><head><title>A &amp; B</title></head><body class='x'>1 < 2",
+    '<!-- a --><table class="a b"><tr><th>G<th>TD<tr><td>1&nbsp;<td>A&amp;M</table><p>x<p>y<br>z',
+    '<script>if (a && b) "<a href=1>"</script><a href="/x?a=1&amp;b=2">l</a></p>',
+    '<style>a { b: c }</style><IMG SRC="a>b"><title><b>t</b></title>'])
+def test_quick_reading_gives_the_parsers_tree(page):
+    def flat(element):
+        return element.tag, element.attrs, [flat(c) if isinstance(c, H.Element) else c for c in element.children]
+
+    builder = H._TreeBuilder()
+    builder.feed(page)
+    builder.close()
+    assert flat(H.parse(page)) == flat(builder.root)
+
+
 def test_rows_of_many_pages_are_handed_on_in_parts():
     page = '<div class="team-roster"><table><tr><th>No</th></tr>' + "<tr><td>1</td><td>Made, Up</td></tr>" * 1000 + "</table></div>"
     n = 3 * extract.STEP // len(page)
