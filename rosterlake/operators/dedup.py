@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.text import trim_ws
-from ..functions.similarity import MATCH_THRESHOLD, hometown_scores, split_hometown
+from ..functions.similarity import MATCH_THRESHOLD, char_score, hometown_scores, split_hometown, tokens
 from ..session import fresh_dir
 
 
@@ -132,53 +132,49 @@ def _name_key(c: str) -> Column:
     return F.lower(F.trim(F.col(c)))
 
 
-def _candidate_spelling_pairs(spellings: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of distinct town spellings in one (name, state) block that may match.
+def matching_towns(towns: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+    """(area, town_a, town_b): the pairs of different towns of one area that match, each once.
 
-    Exact filters, so no matching pair is lost and no block emits all pairs:
+    Each score is computed for the pairs that an exact filter leaves, so no
+    matching pair is lost and not all pairs of an area are compared:
 
     * characters: two towns within the edit bound share a character trigram
       among the first 3*d+1 trigrams of each (prefix filter under one global
       order of trigrams, rarest first), where d bounds the edit distance a
-      match allows for that town's length; towns of up to five characters
-      match only when equal, which the spelling key already covers;
+      match allows for that town's length; their lengths differ by d at most.
+      Towns of up to five characters match only when equal;
     * tokens: a token match needs the smaller token set's rarest token to
       occur in the larger set.
     """
     if threshold < MATCH_THRESHOLD:
-        raise ValueError("the candidate filters are exact only for thresholds of at least 0.8")
-    s = spellings
-    town_len = F.length("town")
+        raise ValueError("the filters are exact only for thresholds of at least 0.8")
+    towns = towns.select("area", "town", F.length("town").alias("len"), tokens(F.col("town")).alias("toks"))
     # Grams with their occurrence number, so repeated grams stay distinct.
-    grams = (s.select("block", "sid", "town", F.posexplode(
-                F.transform(F.sequence(F.lit(1), F.greatest(town_len - 2, F.lit(1))),
+    grams = (towns.select("area", "town", "len", F.posexplode(
+                F.transform(F.sequence(F.lit(1), F.greatest(F.col("len") - 2, F.lit(1))),
                             lambda i: F.substr(F.col("town"), i, F.lit(3)))).alias("pos", "gram"))
              .filter(F.length("gram") == 3))
     grams = grams.withColumn("gram", F.concat_ws("#", "gram", F.row_number().over(
-        Window.partitionBy("sid", "gram").orderBy("pos")).cast("string")))
+        Window.partitionBy("area", "town", "gram").orderBy("pos")).cast("string")))
     freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("freq"))
-    ranked = grams.join(freq, "gram")
-    w = Window.partitionBy("sid").orderBy("freq", "gram")
-    dmax = F.ceil(F.length("town") * (1 - threshold) / threshold) - 1
-    gram_prefix = (ranked.withColumn("r", F.row_number().over(w))
-                   .filter(F.col("r") <= 3 * dmax + 1)
-                   .select("block", "gram", "sid"))
-    by_gram = (gram_prefix.alias("x").join(gram_prefix.alias("y"), ["block", "gram"])
-               .filter(F.col("x.sid") < F.col("y.sid"))
-               .select(F.col("x.sid").alias("sid_a"), F.col("y.sid").alias("sid_b")))
-
-    toks = (s.select("block", "sid", F.explode(F.array_distinct(
-                F.filter(F.split("town", r"(?U)\s+"), lambda t: F.length(t) > 0))).alias("tok"),
-                F.size(F.array_distinct(F.filter(F.split("town", r"(?U)\s+"),
-                                                 lambda t: F.length(t) > 0))).alias("ntok")))
+    d = F.ceil(F.col("len") * (1 - threshold) / threshold) - 1
+    prefix = (grams.join(freq, "gram")
+              .withColumn("r", F.row_number().over(Window.partitionBy("area", "town").orderBy("freq", "gram")))
+              .filter(F.col("r") <= 3 * d + 1).select("area", "gram", "town", "len", d.alias("d")))
+    a, b = F.col("x.town"), F.col("y.town")
+    by_gram = (prefix.alias("x").join(prefix.alias("y"), ["area", "gram"])
+               .filter((F.abs(F.col("x.len") - F.col("y.len")) <= F.greatest("x.d", "y.d")) & (a < b) & (char_score(a, b) > threshold))
+               .select("area", a.alias("town_a"), b.alias("town_b")))
+
+    toks = towns.select("area", "town", "toks", F.size("toks").alias("ntok"), F.explode("toks").alias("tok"))
     tfreq = toks.groupBy("tok").agg(F.count(F.lit(1)).alias("freq"))
-    tw = Window.partitionBy("sid").orderBy("freq", "tok")
-    rarest = (toks.join(tfreq, "tok").withColumn("r", F.row_number().over(tw))
-              .filter(F.col("r") <= F.col("ntok") - F.floor(F.col("ntok") * threshold))
-              .select("block", "tok", "sid", "ntok"))
-    by_tok = (rarest.alias("p").join(toks.alias("q"), ["block", "tok"])
-              .filter((F.col("p.sid") != F.col("q.sid")) & (F.col("p.ntok") <= F.col("q.ntok")))
-              .select(F.least("p.sid", "q.sid").alias("sid_a"), F.greatest("p.sid", "q.sid").alias("sid_b")))
+    rarest = (toks.join(tfreq, "tok")
+              .withColumn("r", F.row_number().over(Window.partitionBy("area", "town").orderBy("freq", "tok")))
+              .filter(F.col("r") <= F.col("ntok") - F.floor(F.col("ntok") * threshold)))
+    by_tok = (rarest.alias("x").join(toks.alias("y"), ["area", "tok"])
+              .filter((F.col("x.ntok") <= F.col("y.ntok")) & (a != b)
+                      & (F.size(F.array_intersect("x.toks", "y.toks")) / F.col("x.ntok") > threshold))
+              .select("area", F.least(a, b).alias("town_a"), F.greatest(a, b).alias("town_b")))
     return by_gram.unionByName(by_tok).distinct()
 
 
@@ -189,32 +185,24 @@ def identity_links(players: DataFrame, threshold: float = MATCH_THRESHOLD) -> tu
     hometown (town and state) are equal after normalisation share a spelling
     and are linked through it; distinct spellings of one name and state are
     linked when the hometown rule matches.
+
+    Towns are compared once per state, not once per name: there are far fewer
+    of them than players, and each name only looks up the matches of its towns.
     """
     town, state = split_hometown(F.col("player_hometown"))
-    recs = players.select("player_id", _name_key("player_name").alias("name_key"),
-                          "player_hometown", town.alias("town"), state.alias("state"))
+    # The state as a text that is never NULL, as a missing state equals a missing one.
+    area = F.coalesce(F.concat(F.lit("="), state), F.lit(""))
+    recs = players.select("player_id", _name_key("player_name").alias("name_key"), area.alias("area"), town.alias("town"))
     nodes = recs.select("player_id").distinct()
     usable = recs.filter(F.col("town").isNotNull() & (F.length("town") > 0))
-    spellings = (usable.groupBy("name_key", "state", "town")
-                 .agg(F.min("player_id").alias("sid"), F.min("player_hometown").alias("hometown"))
-                 .withColumn("block", F.xxhash64("name_key", "state")))
-    member_edges = (usable.join(spellings.select("name_key", "state", "town", "sid"),
-                                [usable.name_key == spellings.name_key,
-                                 usable.state.eqNullSafe(spellings.state),
-                                 usable.town == spellings.town])
+    spelling = ["name_key", "area", "town"]
+    spellings = usable.groupBy(*spelling).agg(F.min("player_id").alias("sid"))
+    member_edges = (usable.join(spellings, spelling)
                     .select(F.col("player_id").alias("src"), F.col("sid").alias("dst")))
-    pairs = _candidate_spelling_pairs(spellings, threshold)
-    towns = spellings.select("sid", "town", "state", "name_key")
-    checked = (pairs.join(towns.toDF("sid_a", "town_a", "state_a", "name_a"), "sid_a")
-               .join(towns.toDF("sid_b", "town_b", "state_b", "name_b"), "sid_b")
-               .filter((F.col("name_a") == F.col("name_b")) & F.col("state_a").eqNullSafe(F.col("state_b"))))
-    lev = F.levenshtein("town_a", "town_b")
-    longer = F.greatest(F.length("town_a"), F.length("town_b"))
-    ta = F.array_distinct(F.filter(F.split("town_a", r"(?U)\s+"), lambda t: F.length(t) > 0))
-    tb = F.array_distinct(F.filter(F.split("town_b", r"(?U)\s+"), lambda t: F.length(t) > 0))
-    tok = F.size(F.array_intersect(ta, tb)) / F.least(F.size(ta), F.size(tb))
-    match_edges = (checked.filter(((F.lit(1.0) - lev / longer) > threshold) | (tok > threshold))
-                   .select(F.col("sid_a").alias("src"), F.col("sid_b").alias("dst")))
+    matches = matching_towns(usable.select("area", "town").distinct(), threshold)
+    match_edges = (spellings.withColumnRenamed("town", "town_a").join(matches, ["area", "town_a"])
+                   .select("name_key", "area", F.col("town_b").alias("town"), F.col("sid").alias("src"))
+                   .join(spellings, spelling).select("src", F.col("sid").alias("dst")))
     return nodes, member_edges.unionByName(match_edges)
 
 

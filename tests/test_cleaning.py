@@ -1,7 +1,9 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from rosterlake.functions.similarity import char_score, token_score
 from rosterlake.operators import clean, dedup
 from rosterlake.plans import cleaning
 
@@ -110,6 +112,17 @@ def test_hometown_pairs(spark):
     assert kept[2] == 1 and kept[8] == 8 and kept[14] == 14
 
 
+def test_matching_towns_are_found_once_an_area(spark):
+    towns = ["cedar falls", "cedar fals", "ceder falls", "falls cedar", "pine creek", "pine creeks", "creek", "st. paul", "st paul", "rome", "roma",
+             "north pine creek", "aaaaaaaaaaaa", "aaaaaaaaaaa", "aaaabaaaaaaa"]
+    rows = spark.createDataFrame([(area, town) for area in ("=tx", "") for town in towns], "area string, town string")
+    got = [tuple(r) for r in dedup.matching_towns(rows).collect()]
+    scores = rows.selectExpr("area", "town as town_a").join(rows.selectExpr("area", "town as town_b"), "area").filter("town_a < town_b")
+    a, b = F.col("town_a"), F.col("town_b")
+    want = [tuple(r) for r in scores.filter((char_score(a, b) > 0.8) | (token_score(a, b) > 0.8)).collect()]
+    assert sorted(got) == sorted(want) and len(got) > 10
+
+
 def test_identity_clusters_follow_chains(spark):
     # Made-up hometown spellings: each neighbour pair differs by one letter.
     rows = [(1, "Vale, Sam", "Abcdefghij, OH"), (2, " vale, sam", "Abcdefghiz, OH"),
