@@ -25,6 +25,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -140,7 +141,8 @@ class LibraryEncoder:
     """Whole texts to ids with the tokenizers library.
 
     The vocabulary drops white space and never joins symbols across it, so
-    the chunks between spaces and line ends are encoded apart and remembered.
+    the ids of the chunks between spaces and line ends are remembered. Chunks
+    that a text is the first to have go through the library in one call.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -152,13 +154,23 @@ class LibraryEncoder:
         largest = max(self.tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
         self.wide = 2 if max(largest, end_id) < 2**16 else 4
         self.end = end_id.to_bytes(self.wide, "little")
-        self.memo = Memo(self._chunk)
+        self.memo = Memo(self._chunk, limit=700_000)
 
     def _chunk(self, chunk: str) -> bytes:
         return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, f"<u{self.wide}").tobytes()
 
+    def _chunks(self, chunks: list[str]) -> list[bytes]:
+        """Ids of each chunk; the library says where in the joined text each id begins."""
+        found = self.tokenizer.encode(" ".join(chunks), add_special_tokens=False)
+        ids = np.array(found.ids, f"<u{self.wide}").tobytes()
+        starts = np.array([start for start, _ in found.offsets], np.int64)
+        ends = self.wide * np.searchsorted(starts, np.cumsum([0] + [len(chunk) + 1 for chunk in chunks]))
+        return [ids[first:last] for first, last in pairwise(ends.tolist())]
+
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.memo.__getitem__, text.replace("\n", " ").split(" "))) + self.end
+        chunks = text.replace("\n", " ").split(" ")
+        self.memo.learn(chunks, self._chunks)
+        return b"".join(map(self.memo.__getitem__, chunks)) + self.end
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 import types
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Any
 
@@ -41,12 +41,29 @@ class Memo(dict):
         if value is None:
             value = self.compute(key)
         if len(key) <= self.longest:
-            if len(self) >= self.limit:
-                self.old = dict(self)
-                self.clear()
-            self[key] = value
+            self._keep(key, value)
         return value
 
+    def _keep(self, key: str, value: bytes) -> None:
+        if len(self) >= self.limit:
+            self.old = dict(self)
+            self.clear()
+        self[key] = value
+
+    def learn(self, keys: Iterable[str], compute: Callable[[list[str]], Iterable[bytes]]) -> None:
+        """Compute the missing values of short keys together, where that costs less than one at a time."""
+        new = [key for key in set(keys) if key not in self and key not in self.old and len(key) <= self.longest]
+        if new:
+            for key, value in zip(new, compute(new)):
+                self._keep(key, value)
+
+
+def short_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``rows`` rows, so that what is computed from a part stays small."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
 
 def _values(column: pa.Array) -> list:
     """The values of a column; lists of numbers as arrays."""

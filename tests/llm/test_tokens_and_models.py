@@ -65,6 +65,25 @@ def test_token_files_keep_documents_in_order(spark):
         at += n
 
 
+def test_new_words_of_a_text_go_through_the_library_at_once():
+    class Counting:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.calls = tokenizer, 0
+
+        def encode(self, *args, **options):
+            self.calls += 1
+            return self.tokenizer.encode(*args, **options)
+
+    path = _vocabulary("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = token_files.LibraryEncoder(file.read(), end_id=2)
+    library, encoder.tokenizer = Tokenizer.from_file(path), Counting(encoder.tokenizer)
+    for i, text in enumerate([*_texts(2000, 6), " ".join(f"{n}th É\u0323\u0301{n}" for n in range(500)), "seen " + "long" * 40]):
+        before = encoder.tokenizer.calls
+        assert np.frombuffer(encoder.encode(text), "<u2").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
+        assert encoder.tokenizer.calls - before <= 1 + sum(len(word) > 64 for word in text.split(" "))
+
+
 def test_escaping_is_reversible():
     for text in ["<|end|>", r"<\|end|>", r"<\\\|", "<", "|", r"\<|<||>", "plain"]:
         assert chat.unescape(chat.escape(text)) == text and "<|" not in chat.escape(text)
