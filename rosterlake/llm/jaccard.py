@@ -51,7 +51,7 @@ from ..operators.dedup import connected_components
 from ..session import fresh_dir
 from .exact import keyed_rows, without_rows
 from .shingles import mixed, shingle_sets
-from .workers import sorted_groups
+from .workers import short_batches, sorted_groups
 
 #: Counters for shingle frequencies (a power of 2), and the parts in which they are added up.
 COUNTERS, PARTS = 2**22, 64
@@ -101,28 +101,18 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
                      ("part", pa.int32()), ("counts", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, waiting, size = np.zeros(COUNTERS, np.uint32), [], 0
-
-        def add_up() -> None:
-            if waiting:
-                np.add(counts, np.bincount(_counter(np.concatenate(waiting)), minlength=COUNTERS), out=counts, casting="unsafe")
-
-        for batch in batches:
+        counts = np.zeros(COUNTERS, np.uint32)
+        for batch in short_batches(batches):
             sizes, ids, signatures = [], [], []
             for shingles in shingle_sets(batch.column("text"), words):
                 sizes.append(len(shingles))
                 ids.append(set_id(shingles) if len(shingles) else None)
                 signatures.append(signature(shingles) if len(shingles) else None)
-                waiting.append(shingles)
-                size += len(shingles)
-                if size > 4_000_000:
-                    add_up()
-                    waiting, size = [], 0
+                np.add.at(counts, _counter(shingles), np.uint32(1))
             n = len(sizes)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(signatures, pa.binary()),
                  pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=row)
-        add_up()
         yield pa.RecordBatch.from_pylist([{"part": part, "counts": zlib.compress(counts_part.tobytes(), 1)}
                                           for part, counts_part in enumerate(counts.reshape(PARTS, -1)) if counts_part.any()], row)
 
@@ -154,7 +144,7 @@ def _postings(docs: DataFrame, words: int, percent: int, levels: np.ndarray) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, posted = shared.value, set()
-        for batch in batches:
+        for batch in short_batches(batches):
             found, sizes = {}, []
             for shingles in shingle_sets(batch.column("text"), words):
                 if n := len(shingles):
@@ -247,7 +237,7 @@ def _stored_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, given = shared.value, set()
-        for batch in batches:
+        for batch in short_batches(batches):
             found = {}
             for shingles in shingle_sets(batch.column("text"), words):
                 if len(shingles):

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text that are hashed at a time; a longer text is hashed alone.
-STEP = 2_000_000
+STEP = 250_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

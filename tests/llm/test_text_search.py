@@ -3,11 +3,14 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from rosterlake.llm import exact, jaccard, leaks, licenses, lines
+from rosterlake.llm.shingles import shingle_sets
 
 DOCS = "doc_id long, text string, lang string, block long"
 
@@ -58,6 +61,17 @@ def test_near_copies_match_all_pairs(spark, monkeypatch, words, percent, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {d: (len(sets[d]), expected[d]) for d in sets}
 
 
+def test_shingles_of_a_large_batch_take_little_memory():
+    texts = pa.array([" ".join(f"w{i}x{n}" for n in range(300)) for i in range(2000)])
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0]
+    sizes = [len(shingles) for shingles in shingle_sets(texts, 5)]
+    peak = tracemalloc.get_traced_memory()[1] - before
+    tracemalloc.stop()
+    assert sizes == [296] * 2000
+    assert peak < 30_000_000
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert jaccard.near_copies(spark.createDataFrame([], DOCS)).count() == 0
 
