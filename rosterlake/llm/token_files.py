@@ -143,8 +143,13 @@ class LibraryEncoder:
     The vocabulary drops white space and never joins symbols across it, so
     the ids of the chunks between spaces and line ends are remembered. Chunks
     that a text is the first to have go through the library in one call.
+
+    Where the vocabulary takes A-Z as a-z and cuts marks off words, "Word," has
+    the ids of "word" and ","; so it is put together if these are known.
     """
 
+    MARKS = (",", ".")
+
     def __init__(self, definition: str, end_id: int):
         from tokenizers import Tokenizer
 
@@ -154,12 +159,33 @@ class LibraryEncoder:
         largest = max(self.tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
         self.wide = 2 if max(largest, end_id) < 2**16 else 4
         self.end = end_id.to_bytes(self.wide, "little")
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.folds = bool(normalizer and cutter and normalizer.normalize_str("Word") == "word"
+                          and all(len(cutter.pre_tokenize_str("word" + mark)) == 2 for mark in self.MARKS))
+        self.marks = {mark: self._chunk(mark) for mark in self.MARKS} | {"": b""}
         self.memo = Memo(self._chunk, limit=700_000)
 
     def _chunk(self, chunk: str) -> bytes:
         return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, f"<u{self.wide}").tobytes()
 
+    def _from_known(self, chunk: str) -> bytes | None:
+        """Ids of a chunk of ASCII letters, perhaps with a mark at its end, if the same word in a-z is known."""
+        mark = chunk[-1:] if chunk.endswith(self.MARKS) else ""
+        word = chunk.removesuffix(mark)
+        if not (word.isascii() and word.isalpha()):
+            return None
+        ids = self.memo.known(word.lower())
+        return None if ids is None else ids + self.marks[mark]
+
     def _chunks(self, chunks: list[str]) -> list[bytes]:
+        """Ids of each chunk, from words that are known or from the library."""
+        if not self.folds:
+            return self._joined(chunks)
+        found = list(map(self._from_known, chunks))
+        rest = iter(self._joined([chunk for chunk, ids in zip(chunks, found) if ids is None]))
+        return [next(rest) if ids is None else ids for ids in found]
+
+    def _joined(self, chunks: list[str]) -> list[bytes]:
         """Ids of each chunk; the library says where in the joined text each id begins."""
         found = self.tokenizer.encode(" ".join(chunks), add_special_tokens=False)
         ids = np.array(found.ids, f"<u{self.wide}").tobytes()

@@ -50,6 +50,10 @@ class Memo(dict):
             self.clear()
         self[key] = value
 
+    def known(self, key: str) -> bytes | None:
+        """The value of a key, or None if it would have to be computed."""
+        return self.get(key) or self.old.get(key)
+
     def learn(self, keys: Iterable[str], compute: Callable[[list[str]], Iterable[bytes]]) -> None:
         """Compute the missing values of short keys together, where that costs less than one at a time."""
         new = [key for key in set(keys) if key not in self and key not in self.old and len(key) <= self.longest]

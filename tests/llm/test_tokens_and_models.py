@@ -68,11 +68,11 @@ def test_token_files_keep_documents_in_order(spark):
 def test_new_words_of_a_text_go_through_the_library_at_once():
     class Counting:
         def __init__(self, tokenizer):
-            self.tokenizer, self.calls = tokenizer, 0
+            self.tokenizer, self.calls, self.last = tokenizer, 0, None
 
-        def encode(self, *args, **options):
-            self.calls += 1
-            return self.tokenizer.encode(*args, **options)
+        def encode(self, text, **options):
+            self.calls, self.last = self.calls + 1, text
+            return self.tokenizer.encode(text, **options)
 
     path = _vocabulary("word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
@@ -82,6 +82,10 @@ def test_new_words_of_a_text_go_through_the_library_at_once():
         before = encoder.tokenizer.calls
         assert np.frombuffer(encoder.encode(text), "<u2").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
         assert encoder.tokenizer.calls - before <= 1 + sum(len(word) > 64 for word in text.split(" "))
+    encoder.encode("known words")
+    text = "Known WORDS, words. Known."
+    assert np.frombuffer(encoder.encode(text), "<u2").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2]
+    assert encoder.tokenizer.last == ""
 
 
 def test_escaping_is_reversible():
