@@ -247,9 +247,11 @@ def token_file_report(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist()):
                 shard = Shard(path)
-                rows = [(shard.doc_id(i), start + shard.bounds[i], len(ids := shard.tokens(i)),
-                         zlib.crc32(ids.astype("<u4").tobytes())) for i in range(shard.n_docs)]
-                yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)],
+                # All documents are read, so the sequences are decoded whole.
+                bounds, named = shard.bounds.values(), shard.first_id + shard.doc_ids.values()
+                sums = [zlib.crc32(shard.ids[first:last].astype("<u4").tobytes()) for first, last in pairwise(bounds.tolist())]
+                columns = [None] * shard.unnamed + named.tolist(), start + bounds[:-1], np.diff(bounds), sums
+                yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns],
                                                  ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     files = shards(spark, folder).select("path", "start")
