@@ -51,7 +51,7 @@ from ..operators.dedup import connected_components
 from ..session import fresh_dir
 from .exact import keyed_rows, without_rows
 from .shingles import mixed, shingle_sets
-from .workers import short_batches, sorted_groups
+from .workers import free_states, short_batches, sorted_groups
 
 #: Counters for shingle frequencies (a power of 2), and the parts in which they are added up.
 COUNTERS, PARTS = 2**22, 64
@@ -101,6 +101,7 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
                      ("part", pa.int32()), ("counts", pa.binary())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_states()
         counts = np.zeros(COUNTERS, np.uint32)
         for batch in short_batches(batches):
             sizes, ids, signatures = [], [], []
@@ -143,6 +144,7 @@ def _postings(docs: DataFrame, words: int, percent: int, levels: np.ndarray) ->
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_states()
         levels, posted = shared.value, set()
         for batch in short_batches(batches):
             found, sizes = {}, []
@@ -190,6 +192,7 @@ def _blocks(postings: DataFrame, percent: int) -> DataFrame:
 def _small_blocks(members: DataFrame, percent: int) -> DataFrame:
     """(block, set_id, n, parts) of the members of small blocks that can link with another one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_states()
         blocks, sets, sizes = [], [], []
 
         def rows() -> pa.RecordBatch:
@@ -236,6 +239,7 @@ def _stored_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_filter_of(wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_states()
         table, given = shared.value, set()
         for batch in short_batches(batches):
             found = {}
@@ -312,6 +316,7 @@ def _part_links(members: list[tuple[int, np.ndarray]], queries: list[tuple[int,
 def _searched(rows: DataFrame, sets: DataFrame, keys: list[str], percent: int) -> DataFrame:
     """(src, dst) of the links in each part, from rows that ask, are members, or both."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_states()
         for _, group in sorted_groups(batches, len(keys)):
             members = [(key, shingles) for _, asks, member, key, shingles in group if member]
             queries = [(key, shingles) for _, asks, member, key, shingles in group if asks]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import sys
 import types
 from collections.abc import Callable, Iterable, Iterator
@@ -18,12 +19,27 @@ def worker_state(key: str, make: Callable[[], Any]) -> Any:
     anew each time; what should outlive a task (a loaded vocabulary, a memo)
     therefore lives in a module of its own.
     """
-    kept = sys.modules.setdefault("_rosterlake_worker_state", types.ModuleType("_rosterlake_worker_state")).__dict__
+    kept = _states()
     if key not in kept:
         kept[key] = make()
     return kept[key]
 
 
+def _states() -> dict[str, Any]:
+    module = sys.modules.setdefault("_rosterlake_worker_state", types.ModuleType("_rosterlake_worker_state"))
+    return module.__dict__.setdefault("states", {})
+
+
+def free_states() -> None:
+    """Free what earlier tasks left in this worker process, before a task that needs much memory itself.
+
+    A vocabulary with its memo takes up to 200 MB. A later task that needs it makes it anew.
+    """
+    if states := _states():
+        states.clear()
+        gc.collect()  # memos refer to the objects that hold them
+
+
 class Memo(dict):
     """A bounded memo: ``memo[text]`` computes a missing value once.
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import tracemalloc
+import weakref
 from collections import Counter
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pytest
 
 from rosterlake.llm import exact, jaccard, leaks, licenses, lines
 from rosterlake.llm.shingles import shingle_sets
+from rosterlake.llm.workers import worker_state
 
 DOCS = "doc_id long, text string, lang string, block long"
 
@@ -72,6 +74,25 @@ def test_shingles_of_a_large_batch_take_little_memory():
     assert peak < 30_000_000
 
 
+def test_near_copies_free_what_other_tasks_left_in_a_worker():
+    class Memo:
+        def __init__(self):
+            self.compute = self.__init__  # refers to itself, as an encoder's memo does
+
+    class Table:
+        def select(self, *columns):
+            return self
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    left = weakref.ref(worker_state("encoder", Memo))
+    run = jaccard._describe(Table(), 5)
+    rows = list(run(iter([pa.record_batch({"doc_id": [1], "text": ["one text"]})])))
+    assert rows[0].column("n_shingles").to_pylist() == [1]
+    assert left() is None
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert jaccard.near_copies(spark.createDataFrame([], DOCS)).count() == 0
 
