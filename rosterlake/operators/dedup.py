@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from ..functions.text import trim_ws
 from ..functions.similarity import MATCH_THRESHOLD, char_score, hometown_scores, split_hometown, tokens
-from ..session import fresh_dir
+from ..session import fresh_dir, stored
 
 
 def distinct_dimension(rows: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
@@ -192,7 +192,7 @@ def identity_links(players: DataFrame, threshold: float = MATCH_THRESHOLD) -> tu
     town, state = split_hometown(F.col("player_hometown"))
     # The state as a text that is never NULL, as a missing state equals a missing one.
     area = F.coalesce(F.concat(F.lit("="), state), F.lit(""))
-    recs = players.select("player_id", _name_key("player_name").alias("name_key"), area.alias("area"), town.alias("town"))
+    recs = stored(players.select("player_id", _name_key("player_name").alias("name_key"), area.alias("area"), town.alias("town")), "identity-records")
     nodes = recs.select("player_id").distinct()
     usable = recs.filter(F.col("town").isNotNull() & (F.length("town") > 0))
     spelling = ["name_key", "area", "town"]
@@ -225,13 +225,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     spark = nodes.sparkSession
     folder = fresh_dir(spark, "components")
 
-    def stored(table: DataFrame, name: str) -> DataFrame:
+    def kept(table: DataFrame, name: str) -> DataFrame:
         table.write.parquet(f"{folder}/{name}")
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     pairs = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    both = stored(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "edges")
-    labels = stored(both.groupBy("src").agg(F.min("dst").alias("near"))
+    both = kept(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "edges")
+    labels = kept(both.groupBy("src").agg(F.min("dst").alias("near"))
                     .select(F.col("src").alias("id"), F.least("src", "near").alias("label")), "labels-0")
     rounds = 0
     while True:
@@ -239,7 +239,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         offers = (both.join(labels.withColumnRenamed("id", "src"), "src")
                   .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer")))
         hop = labels.select(F.col("id").alias("label"), F.col("label").alias("hop"))
-        moved = stored(labels.join(offers, "id").join(hop, "label")
+        moved = kept(labels.join(offers, "id").join(hop, "label")
                        .select("id", F.least("label", "offer", "hop").alias("label"), F.col("label").alias("before")), f"labels-{rounds}")
         labels = moved.select("id", "label")
         if moved.filter(F.col("label") < F.col("before")).isEmpty():

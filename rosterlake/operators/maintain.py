@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 from ..functions.text import trim_ws
 from ..schema import SPECS, TableSpec, WAREHOUSE
 from .dedup import first_per_key
-from ..session import work_dir
+from ..session import stored, work_dir
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
@@ -205,6 +205,7 @@ def split_violations(wh: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Da
     Set aside are rows that break a NOT NULL or length rule, later copies of a
     key that must be unique, and rows that refer to a row that is gone, in this
     order of reasons. The second table has table_name, reason and the row as JSON.
+    Each table is computed once and stored, as later tables refer to its rows.
     """
     kept, aside = dict(wh), None
     for spec in WAREHOUSE:
@@ -222,7 +223,7 @@ def split_violations(wh: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], Da
             found = kept[parent].select(F.col(parent_col).alias(col), F.lit(True).alias(f"_has_{col}")).distinct()
             df = df.join(found, col, "left")
             reason = reason.when(F.col(col).isNotNull() & F.col(f"_has_{col}").isNull(), f"refers to no {col}")
-        marked = df.withColumn("_reason", reason)
+        marked = stored(df.select(*columns, reason.alias("_reason")), f"checked-{spec.name}")
         kept[spec.name] = marked.filter(F.col("_reason").isNull()).select(columns)
         rows = set_aside(marked.filter(F.col("_reason").isNotNull()), spec.name, F.col("_reason"), columns)
         aside = rows if aside is None else aside.unionByName(rows)

@@ -103,6 +103,15 @@ def test_load_twice_changes_nothing(spark, data_dir):
     assert once["player_dim"].filter("player_name LIKE 'TEAM,%'").count() == 0
 
 
+def test_each_table_is_checked_once(spark, data_dir, capsys):
+    valid, aside = maintain.split_violations(read_tables(spark, data_dir, loading.WAREHOUSE_TABLES))
+    capsys.readouterr()
+    for table in (*valid.values(), aside):
+        table.explain()
+    plans = capsys.readouterr().out
+    assert "Scan parquet" in plans and "Join" not in plans and "Window" not in plans
+
+
 def test_load_sets_rows_aside_and_matches_players_without_hometown(spark, data_dir, scratch):
     wh = read_tables(spark, data_dir, loading.WAREHOUSE_TABLES)
     schema = spark.read.parquet(f"{data_dir}/roster_rows.parquet").schema
