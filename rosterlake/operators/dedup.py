@@ -132,6 +132,11 @@ def _name_key(c: str) -> Column:
     return F.lower(F.trim(F.col(c)))
 
 
+def home_area(hometown: str) -> Column:
+    """The state of a hometown as a text that is never NULL, as a missing state equals a missing one."""
+    return F.coalesce(F.concat(F.lit("="), split_hometown(hometown)[1]), F.lit(""))
+
+
 def matching_towns(towns: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """(area, town_a, town_b): the pairs of different towns of one area that match, each once.
 
@@ -178,7 +183,11 @@ def matching_towns(towns: DataFrame, threshold: float = MATCH_THRESHOLD) -> Data
     return by_gram.unionByName(by_tok).distinct()
 
 
-def identity_links(players: DataFrame, threshold: float = MATCH_THRESHOLD) -> tuple[DataFrame, DataFrame]:
+#: Up to so many towns of one name and state are compared pair by pair.
+CROWDED = 1000
+
+
+def identity_links(players: DataFrame, threshold: float = MATCH_THRESHOLD, crowded: int = CROWDED) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges) of the same-person graph.
 
     Nodes are player ids. Records whose name (trimmed, lower-cased) and
@@ -186,26 +195,61 @@ def identity_links(players: DataFrame, threshold: float = MATCH_THRESHOLD) -> tu
     and are linked through it; distinct spellings of one name and state are
     linked when the hometown rule matches.
 
-    Towns are compared once per state, not once per name: there are far fewer
-    of them than players, and each name only looks up the matches of its towns.
+    The few towns that one name has in a state are compared directly, so the
+    work grows with the players. Names with more than ``crowded`` towns in a
+    state look up the matches among these towns, found once a state.
     """
-    town, state = split_hometown(F.col("player_hometown"))
-    # The state as a text that is never NULL, as a missing state equals a missing one.
-    area = F.coalesce(F.concat(F.lit("="), state), F.lit(""))
-    recs = stored(players.select("player_id", _name_key("player_name").alias("name_key"), area.alias("area"), town.alias("town")), "identity-records")
+    recs = stored(players.select("player_id", _name_key("player_name").alias("name_key"), home_area("player_hometown").alias("area"),
+                                 split_hometown("player_hometown")[0].alias("town")), "identity-records")
     nodes = recs.select("player_id").distinct()
     usable = recs.filter(F.col("town").isNotNull() & (F.length("town") > 0))
-    spelling = ["name_key", "area", "town"]
+    group, spelling = ["name_key", "area"], ["name_key", "area", "town"]
     spellings = usable.groupBy(*spelling).agg(F.min("player_id").alias("sid"))
     member_edges = (usable.join(spellings, spelling)
                     .select(F.col("player_id").alias("src"), F.col("sid").alias("dst")))
-    matches = matching_towns(usable.select("area", "town").distinct(), threshold)
-    match_edges = (spellings.withColumnRenamed("town", "town_a").join(matches, ["area", "town_a"])
-                   .select("name_key", "area", F.col("town_b").alias("town"), F.col("sid").alias("src"))
-                   .join(spellings, spelling).select("src", F.col("sid").alias("dst")))
+    sizes = stored(spellings.groupBy(*group).agg(F.count(F.lit(1)).alias("towns")).filter("towns > 1"), "towns-of-names")
+    # Small tables with many pairs: an explicit number of partitions keeps adaptive execution from joining them in a few tasks.
+    tasks = int(players.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    few = (spellings.join(sizes.filter(F.col("towns") <= crowded), group, "left_semi").repartition(tasks, *group)
+           .withColumn("toks", tokens(F.col("town"))).withColumn("len", F.length("town"))
+           .withColumn("letters", _bits(F.split("town", ""))).withColumn("words", _bits("toks")))
+    match_edges = (few.alias("x").join(few.alias("y"), group)
+                   .filter((F.col("x.town") < F.col("y.town")) & _towns_match(threshold))
+                   .select(F.col("x.sid").alias("src"), F.col("y.sid").alias("dst")))
+    many = sizes.filter(F.col("towns") > crowded)
+    if not many.isEmpty():
+        rest = spellings.join(many, group, "left_semi")
+        matches = matching_towns(rest.select("area", "town").distinct(), threshold)
+        match_edges = match_edges.unionByName(
+            rest.withColumnRenamed("town", "town_a").join(matches, ["area", "town_a"])
+            .select("name_key", "area", F.col("town_b").alias("town"), F.col("sid").alias("src"))
+            .join(rest, spelling).select("src", F.col("sid").alias("dst")))
     return nodes, member_edges.unionByName(match_edges)
 
 
+def _bits(texts: Column | str) -> Column:
+    """A set of texts as 64 bits, one bit for all texts of a hash value."""
+    return F.aggregate(texts, F.lit(0).cast("bigint"), lambda bits, text: bits.bitwiseOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.xxhash64(text), F.lit(64)).cast("int"))))
+
+
+def _towns_match(threshold: float) -> Column:
+    """Whether the towns of x and y match.
+
+    Most pairs are ruled out by their bits: an edit changes two of a town's
+    letters at most, and each token that only one town has sets one bit.
+    """
+    longer, fewer = F.greatest("x.len", "y.len"), F.least(F.size("x.toks"), F.size("y.toks"))
+    both = F.col("x.words").bitwiseAND(F.col("y.words"))
+    edits = F.bit_count(F.col("x.letters").bitwiseXOR(F.col("y.letters"))) / 2
+    alone = F.least(F.bit_count(F.col("x.words").bitwiseXOR(both)), F.bit_count(F.col("y.words").bitwiseXOR(both)))
+    # The bounds are a little wider than the scores, whose last digit is rounded.
+    near = F.greatest(edits, F.abs(F.col("x.len") - F.col("y.len"))) <= longer * (1 - threshold) + 0.001
+    by_letters = near & (char_score(F.col("x.town"), F.col("y.town")) > threshold)
+    by_words = (alone <= fewer * (1 - threshold) + 0.001) & (F.size(F.array_intersect("x.toks", "y.toks")) / fewer > threshold)
+    return by_letters | by_words
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, label): the smallest id reachable from each node.
 
@@ -230,7 +274,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
     pairs = edges.select("src", "dst").filter(F.col("src") != F.col("dst"))
-    both = kept(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "edges")
+    # Both directions of a pair from one row; a union would find the pairs twice.
+    turned = F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    both = kept(pairs.select(F.inline(F.array(F.struct("src", "dst"), turned))).distinct(), "edges")
     labels = kept(both.groupBy("src").agg(F.min("dst").alias("near"))
                     .select(F.col("src").alias("id"), F.least("src", "near").alias("label")), "labels-0")
     rounds = 0

@@ -9,6 +9,7 @@ Natural keys compare null-safe: a NULL hometown matches a NULL hometown.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -199,23 +200,51 @@ def valid_rows(df: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
     return marked.filter("_ok").drop("_ok"), marked.filter(~F.col("_ok")).drop("_ok")
 
 
+def _key_sets(spec: TableSpec) -> list[tuple[str, ...]]:
+    """The column sets whose values must be unique."""
+    return [*([(spec.surrogate_key,)] if spec.surrogate_key else []), *map(tuple, spec.unique_keys)]
+
+
+def _whole(cols: Sequence[str]) -> Column:
+    """True for rows in which no column of a key is NULL."""
+    whole = F.lit(True)
+    for c in cols:
+        whole = whole & F.col(c).isNotNull()
+    return whole
+
+
+def _breaks_keys(df: DataFrame, spec: TableSpec, parents: dict[str, DataFrame]) -> bool:
+    """Whether a key repeats or refers to a row that the parent table doesn't have."""
+    broken = [df.filter(_whole(cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("n")
+              for cols in _key_sets(spec)]
+    for col, (parent, parent_col) in spec.foreign_keys.items():
+        known = parents[parent].select(F.col(parent_col).alias(col))
+        broken.append(df.filter(F.col(col).isNotNull()).select(col).join(known, col, "left_anti").select(F.lit(1).cast("bigint").alias("n")))
+    return bool(broken) and reduce(DataFrame.unionByName, broken).agg(F.count("n")).first()[0] > 0
+
+
 def split_violations(wh: dict[str, DataFrame]) -> tuple[dict[str, DataFrame], DataFrame]:
     """(tables without rows that break a rule, the rows set aside).
 
     Set aside are rows that break a NOT NULL or length rule, later copies of a
     key that must be unique, and rows that refer to a row that is gone, in this
     order of reasons. The second table has table_name, reason and the row as JSON.
-    Each table is computed once and stored, as later tables refer to its rows.
+    Keys are looked at first, without the other columns. Only a table in which
+    one is broken has its whole rows sorted and joined; it is then stored, as
+    later tables refer to its rows.
     """
     kept, aside = dict(wh), None
     for spec in WAREHOUSE:
         df = wh[spec.name]
         columns = df.columns
         reason = F.when(~row_rules(spec, columns), "breaks a row rule")
-        for cols in [*([(spec.surrogate_key,)] if spec.surrogate_key else []), *spec.unique_keys]:
-            whole = F.lit(True)
-            for c in cols:
-                whole = whole & F.col(c).isNotNull()
+        if not _breaks_keys(df, spec, kept):
+            kept[spec.name] = df.filter(reason.isNull())
+            rows = set_aside(df.filter(reason.isNotNull()), spec.name, reason, columns)
+            aside = rows if aside is None else aside.unionByName(rows)
+            continue
+        for cols in _key_sets(spec):
+            whole = _whole(cols)
             copy = "_copy_" + "_".join(cols)
             df = df.withColumn(copy, F.row_number().over(Window.partitionBy(*cols).orderBy(*columns)))
             reason = reason.when(whole & (F.col(copy) > 1), "repeats " + ",".join(cols))

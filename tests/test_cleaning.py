@@ -133,6 +133,23 @@ def test_identity_clusters_follow_chains(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 4, 5: 5, 6: 6}
 
 
+def test_few_towns_of_a_name_are_compared_without_the_states_other_towns(spark, monkeypatch):
+    # Made-up players: 12 towns of one state, two of them at most with the same name.
+    towns = ["cedar falls", "cedar fals", "pine creek", "pine creeks", "st. paul", "st paul", "north pine", "pine north", "rome", "roma",
+             "aaaaaaaaaaaa", "aaaabaaaaaaa"]
+    rows = [(i, f"Vale, {i // 2}", f"{town}, TX") for i, town in enumerate(towns)] + [(i + 20, "Oakes, Lee", f"{town}, TX") for i, town in enumerate(towns)]
+    df = spark.createDataFrame(rows, "player_id long, player_name string, player_hometown string")
+
+    def clusters(**options):
+        nodes, edges = dedup.identity_links(df, **options)
+        return sorted(map(tuple, dedup.connected_components(nodes.withColumnRenamed("player_id", "id"), edges).collect()))
+
+    through_the_state = clusters(crowded=2)
+    monkeypatch.setattr(dedup, "matching_towns", None)
+    assert clusters() == through_the_state
+    assert dict(through_the_state)[1] == 0 and dict(through_the_state)[7] == 6 and dict(through_the_state)[9] == 9
+
+
 def test_build_image_manifest_without_comma(spark):
     # Made-up worklist rows.
     df = spark.createDataFrame([(1, "Madonna", "Alder"), (2, "Vale, Sam", "Birch")],
