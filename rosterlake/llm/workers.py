@@ -6,7 +6,7 @@ import gc
 import sys
 import types
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import filterfalse, pairwise
 from typing import Any
 
 import pyarrow as pa
@@ -45,7 +45,8 @@ class Memo(dict):
 
     When ``limit`` entries are reached they become the old generation, from
     which entries still in use are taken over; memory stays below two
-    generations however many different keys the input has.
+    generations however many different keys the input has. Keys learned
+    together share a generation, even if they alone are more than ``limit``.
     """
 
     def __init__(self, compute: Callable[[str], bytes], limit: int = 400_000, longest: int = 64):
@@ -62,20 +63,25 @@ class Memo(dict):
 
     def _keep(self, key: str, value: bytes) -> None:
         if len(self) >= self.limit:
-            self.old = dict(self)
-            self.clear()
+            self._age()
         self[key] = value
 
+    def _age(self) -> None:
+        self.old = dict(self)
+        self.clear()
+
     def known(self, key: str) -> bytes | None:
         """The value of a key, or None if it would have to be computed."""
         return self.get(key) or self.old.get(key)
 
     def learn(self, keys: Iterable[str], compute: Callable[[list[str]], Iterable[bytes]]) -> None:
         """Compute the missing values of short keys together, where that costs less than one at a time."""
-        new = [key for key in set(keys) if key not in self and key not in self.old and len(key) <= self.longest]
+        new = [key for key in filterfalse(self.__contains__, set(keys)) if key not in self.old and len(key) <= self.longest]
         if new:
-            for key, value in zip(new, compute(new)):
-                self._keep(key, value)
+            values = compute(new)
+            if len(self) + len(new) > self.limit:
+                self._age()
+            self.update(zip(new, values))
 
 
 def short_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from rosterlake.llm import bpe, chat, main_text, token_files, toxicity
+from rosterlake.llm.workers import Memo
 from rosterlake.session import fresh_dir
 
 PIECES = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", "a", "b'", "'s", "hello", " the", "É", "23", "<|endoftext|>", "<|end", "?!",
@@ -42,6 +43,14 @@ def test_encode_and_decode_tables(spark):
     assert {r.doc_id: r.text for r in bpe.decode(encoded, _vocabulary("byte_bpe_50k.json")).collect()} == {1: "two words", 2: "", 3: ""}
 
 
+def test_words_learned_together_share_a_generation():
+    memo = Memo(str.encode, limit=3)
+    memo.learn(["a", "b"], lambda new: map(str.encode, new))
+    memo.learn(["b", "c", "d"], lambda new: [key.encode() * 2 for key in new])
+    assert set(memo) == {"c", "d"} and set(memo.old) == {"a", "b"}
+    assert [memo[key] for key in "abcd"] == [b"a", b"b", b"cc", b"dd"]
+
+
 def test_elias_fano():
     draw = random.Random(2)
     for n, top in ((0, 1), (1, 0), (1, 10**12), (700, 3), (2000, 10**6), (1500, 10**14)):
