@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from .workers import Memo, worker_state
+from .workers import Memo, short_batches, worker_state
 
 #: How the byte-level vocabulary's authors cut a text before merging.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -57,7 +57,8 @@ class ByteBpe:
             self.pairs[vocab[left] << 32 | vocab[right]] = (rank, vocab[left + right])
         self.pieces = regex.compile(PIECES)
         self.specials = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.first, self.rest = Memo(self._chunk), Memo(lambda chunk: self._chunk(" " + chunk))
+        # Few texts begin with a word that no other begins with.
+        self.first, self.rest = Memo(self._chunk, limit=20_000), Memo(lambda chunk: self._chunk(" " + chunk), limit=250_000)
 
     def merge(self, ids: list[int]) -> list[int]:
         """Merge one piece's symbols, lowest rank first, leftmost on ties."""
@@ -137,7 +138,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(definition)
-        for batch in batches:
+        for batch in short_batches(batches):
             codes = [bpe.encode(text or "") for text in batch.column("text").to_pylist()]
             ends = np.cumsum([0] + [len(c) // 4 for c in codes], dtype=np.int64)
             if ends[-1] >= 2**31:

@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -43,6 +44,18 @@ def test_encode_and_decode_tables(spark):
     assert {r.doc_id: r.text for r in bpe.decode(encoded, _vocabulary("byte_bpe_50k.json")).collect()} == {1: "two words", 2: "", 3: ""}
 
 
+def test_encoding_handles_a_large_batch_in_parts(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: run)
+    run = bpe.encode(docs, _vocabulary("byte_bpe_50k.json"))
+    texts = [f"word {i}" for i in range(2500)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2500)), "text": texts})
+    parts = list(run(iter([batch])))
+    assert max(part.num_rows for part in parts) <= 1000
+    library = Tokenizer.from_file(_vocabulary("byte_bpe_50k.json"))
+    assert [ids for part in parts for ids in part.column("token_ids").to_pylist()] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_words_learned_together_share_a_generation():
     memo = Memo(str.encode, limit=3)
     memo.learn(["a", "b"], lambda new: map(str.encode, new))
