season_progress: exchange the cells once instead of twice

Symptom: season_progress wrote and read 101 MB of shuffle for an input of 0.02 GB.
Evidence: Cells were exchanged to find each run's last number and again to compare runs; combining them before the first exchange left nearly as many rows as there were numbers, as a run scrapes a page about once.
Fix: Cells are partitioned by page and statistic once, which serves both steps, and carry a run's place instead of its start as text.
Effect: at 1 GB of input CPU 380 -> 382 s, shuffle 1.14 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 1584 -> 1386 s, shuffle 7.03 -> 3.82 GB, spill 1.76 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 70 -> 51 s, peak JVM execution memory of a task 1107 -> 235 MB; with hot keys, at 1 GB of input CPU 372 -> 347 s, shuffle 1.15 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -51,12 +51,14 @@ def season_progress(rows: DataFrame, cells: DataFrame) -> DataFrame:
     if not begins:
         return cells.select("page_url", "header", F.lit(0), number, number).toDF("page_url", "stat_name", "scrape_run", "value", "gain").limit(0)
     begun = F.filter(runs, lambda run: run["began"] <= F.col("scraped_at").cast("string"))
+    # A run scrapes a page about once, so combining cells before an exchange hardly saves rows. One exchange serves both steps.
     last = (cells.filter(F.col("caption").isNotNull() & number.isNotNull())
-            .select("page_url", stat_name("caption", "header").alias("stat_name"), F.coalesce(F.try_element_at(begun, F.lit(-1)), runs[0]).alias("run"),
-                    number.alias("number"), F.struct("scraped_at", "cell_pos", "cell_id").alias("place"))
-            .groupBy("page_url", "stat_name", "run").agg(F.max_by("number", "place").alias("value")))
-    before = F.lag("value").over(Window.partitionBy("page_url", "stat_name").orderBy("run.place"))
-    return last.select("page_url", "stat_name", "run.scrape_run", "value", (F.col("value") - before).alias("gain"))
+            .select("page_url", stat_name("caption", "header").alias("stat_name"),
+                    F.coalesce(F.try_element_at(begun, F.lit(-1)), runs[0])["place"].alias("run"), number.alias("number"), "scraped_at", "cell_pos", "cell_id")
+            .repartition("page_url", "stat_name")
+            .groupBy("page_url", "stat_name", "run").agg(F.max_by("number", F.struct("scraped_at", "cell_pos", "cell_id")).alias("value")))
+    before = F.lag("value").over(Window.partitionBy("page_url", "stat_name").orderBy("run"))
+    return last.select("page_url", "stat_name", runs[F.col("run")]["scrape_run"].alias("scrape_run"), "value", (F.col("value") - before).alias("gain"))
 
 
 def statistics_as_of_scrape(rows: DataFrame, cells: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from rosterlake.plans import comparisons
 
 from .oracle import assert_matches_sql
 from .pages_fixture import PAGES, SCHEMA
+from .test_plans import plan_text
 
 CASES = [("season_progress", comparisons.SEASON_PROGRESS_SQL), ("statistics_as_of_scrape", comparisons.STATISTICS_AS_OF_SCRAPE_SQL),
          ("load_reconciliation", comparisons.LOAD_RECONCILIATION_SQL),
@@ -72,6 +73,24 @@ def test_layout_drift(spark):
     assert extract.layout_drift(old, new.limit(0)).count() == 0
 
 
+def test_progress_exchanges_the_cells_once(spark):
+    """Made-up scrapes of two runs: a repeated cell, a corrected one, one older than both runs and cells without a page."""
+    at = lambda day: datetime.datetime(2017, 9, day)
+    rows = spark.createDataFrame([(1, at(5)), (1, at(6)), (2, at(12)), (None, at(1))], "scrape_run int, scraped_at timestamp")
+    cells = spark.createDataFrame(
+        [(1, "/p", at(1), "Passing", "TD", "1", 0), (2, "/p", at(7), "Passing", "TD", "3", 0), (2, "/p", at(7), "Passing", "TD", "3", 0),
+         (3, "/p", at(12), "Passing", "TD", "5", 0), (4, "/p", at(12), "Passing", "TD", "4", 1), (5, "/p", at(12), None, "TD", "9", 0),
+         (6, None, at(6), "Passing", "TD", "2", 0), (7, None, at(13), "Passing", "TD", "2.5", 0), (8, None, at(13), "Passing", None, "8", 0),
+         (9, None, None, "Rushing", "TD", "6", 0), (10, "/p", at(13), "Rushing", "TD", "-", 0)],
+        "cell_id bigint, page_url string, scraped_at timestamp, caption string, header string, value string, cell_pos int")
+    got = history.season_progress(rows, cells)
+    assert plan_text(got).count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, got.collect()), key=str) == sorted([
+        ("/p", "passing_touchdown", 1, 3.0, None), ("/p", "passing_touchdown", 2, 4.0, 1.0),
+        (None, "passing_touchdown", 1, 2.0, None), (None, "passing_touchdown", 2, 2.5, 0.5),
+        (None, None, 2, 8.0, None), (None, "rushing_touchdown", 1, 6.0, None)], key=str)
+
+
 def test_statistics_take_the_latest_earlier_entry(spark):
     """Made-up scrapes of one player: before, between and at the moment of roster entries, two of them scraped together."""
     page = "/2017/player/1/7/index.html"
