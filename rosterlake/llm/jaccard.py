@@ -235,7 +235,7 @@ def _filter_of(ids: DataFrame) -> np.ndarray:
 
 
 def _stored_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """Third pass: (set_id, shingles) of the wanted sets."""
+    """Third pass: (set_id, shingles) of the wanted sets; copies that different tasks read repeat them, and a few others slip in."""
     shared = docs.sparkSession.sparkContext.broadcast(_filter_of(wanted))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -254,8 +254,7 @@ def _stored_sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.list_(pa.int64()))],
                                                  ["set_id", "shingles"])
 
-    return (docs.select("text").mapInArrow(run, "set_id bigint, shingles array<bigint>")
-            .join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]))
+    return docs.select("text").mapInArrow(run, "set_id bigint, shingles array<bigint>")
 
 
 class Lists:
@@ -314,7 +313,10 @@ def _part_links(members: list[tuple[int, np.ndarray]], queries: list[tuple[int,
 
 
 def _searched(rows: DataFrame, sets: DataFrame, keys: list[str], percent: int) -> DataFrame:
-    """(src, dst) of the links in each part, from rows that ask, are members, or both."""
+    """(src, dst) of the links in each part, from rows that ask, are members, or both.
+
+    Repeated sets are dropped here, as one exchange of the shingles then serves that and the join.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         free_states()
         for _, group in sorted_groups(batches, len(keys)):
@@ -323,7 +325,7 @@ def _searched(rows: DataFrame, sets: DataFrame, keys: list[str], percent: int) -
             if members and queries and (links := _part_links(members, queries, percent)):
                 yield pa.RecordBatch.from_arrays([pa.array(ends, pa.int64()) for ends in zip(*links)], ["src", "dst"])
 
-    return (rows.join(sets, "set_id").repartition(*keys).sortWithinPartitions(*keys, "later", "set_id")
+    return (rows.join(sets.dropDuplicates(["set_id"]), "set_id").repartition(*keys).sortWithinPartitions(*keys, "later", "set_id")
             .select(*keys, "later", "asks", "member", "set_id", "shingles").mapInArrow(run, "src bigint, dst bigint"))
 
 

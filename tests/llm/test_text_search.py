@@ -9,11 +9,14 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rosterlake.llm import exact, jaccard, leaks, licenses, lines
 from rosterlake.llm.shingles import shingle_sets
 from rosterlake.llm.workers import worker_state
 
+from ..test_plans import plan_text
+
 DOCS = "doc_id long, text string, lang string, block long"
 
 
@@ -93,6 +96,25 @@ def test_near_copies_free_what_other_tasks_left_in_a_worker():
     assert left() is None
 
 
+def test_near_copies_exchange_stored_sets_once_a_search(spark):
+    """Made-up texts, some of them exact copies in different tasks, whose sets are stored more than once."""
+    docs = spark.createDataFrame([(i, f"a b c d e f g h i {i % 3}") for i in range(12)] + [(12, None), (None, "")], "doc_id long, text string").repartition(4)
+    ids = jaccard._describe(docs, 2).filter("set_id is not null").select("set_id").distinct()
+    sets = jaccard._stored_sets(docs, ids, 2)
+    assert "hashpartitioning" not in plan_text(sets)
+    stored = spark.createDataFrame(sets.collect(), sets.schema)
+    rows = ids.select(F.lit(1).alias("block"), F.lit(False).alias("later"), F.lit(True).alias("asks"), F.lit(True).alias("member"), "set_id")
+    rows = spark.createDataFrame(rows.collect(), rows.schema)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = jaccard._searched(rows, stored, ["block"], 80)
+        assert plan_text(found).count("Exchange hashpartitioning(set_id") == 2  # the rows and the sets
+        assert found.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert jaccard.near_copies(spark.createDataFrame([], DOCS)).count() == 0
 
