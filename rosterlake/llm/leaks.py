@@ -34,6 +34,9 @@ from ..session import fresh_dir
 
 BROADCAST_TERMS = 500_000
 
+#: Terms of a window that can be looked up: each has a bit of a bigint. What is found is compared word for word anyway.
+MOST_LISTS = 63
+
 #: ASCII characters that separate words, once A-Z are lower-cased.
 GAPS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -83,7 +86,7 @@ def rarest_terms(windows: DataFrame, counts: DataFrame, lists: int) -> DataFrame
     by_window = Window.partitionBy("window_id")
     rare = (placed.withColumn("present", F.count(F.lit(1)).over(by_window))
             .withColumn("rank", F.row_number().over(by_window.orderBy("n", "term", "shift")))
-            .filter((F.col("present") == F.col("size")) & (F.col("rank") <= lists))
+            .filter((F.col("present") == F.col("size")) & (F.col("rank") <= min(lists, MOST_LISTS)))
             .groupBy("window_id").agg(F.sort_array(F.collect_list(F.struct("shift", "term"))).alias("rare")))
     lead = F.col("rare")[0]["shift"]
     probe = F.transform("rare", lambda x: F.struct((x["shift"] - lead).alias("shift"), x["term"].alias("term")))
@@ -96,14 +99,17 @@ def intersect(index: DataFrame, probes: DataFrame, slop: int = 0) -> DataFrame:
     """(doc_id, probe_id, at): where all terms of a probe stand at their distances from position ``at``.
 
     With ``slop`` each distance may differ by twice as much: both terms can be that far from their places.
+    A term found sets a bit, and the last of a probe all further ones, so that all terms together give -1. Unlike a
+    count of different terms, that takes a single exchange.
     """
-    lists = probes.select("probe_id", F.size("probe").alias("needed"), F.explode("probe").alias("p")) \
-                  .select("probe_id", "needed", "p.term", "p.shift")
+    bit = F.pow(F.lit(2), F.col("place")).cast("bigint")
+    lists = (probes.select("probe_id", F.size("probe").alias("n"), F.posexplode("probe").alias("place", "p"))
+             .select("probe_id", F.when(F.col("place") == F.col("n") - 1, -bit).otherwise(bit).alias("bits"), "p.term", "p.shift"))
     drift = F.when(F.col("shift") == 0, F.array(F.lit(0))).otherwise(F.array(*map(F.lit, range(-2 * slop, 2 * slop + 1))))
     shifted = (index.join(small(lists), "term").withColumn("drift", F.explode(drift) if slop else F.lit(0))
-               .select("doc_id", "probe_id", "needed", "shift", (F.col("pos") - F.col("shift") + F.col("drift")).alias("at")))
-    return (shifted.groupBy("doc_id", "probe_id", "at", "needed").agg(F.count_distinct("shift").alias("found"))
-            .filter(F.col("found") == F.col("needed")).select("doc_id", "probe_id", "at"))
+               .select("doc_id", "probe_id", "bits", (F.col("pos") - F.col("shift") + F.col("drift")).alias("at")))
+    return (shifted.groupBy("doc_id", "probe_id", "at").agg(F.bit_or("bits").alias("found"))
+            .filter("found = -1").select("doc_id", "probe_id", "at"))
 
 
 def stands_near(w: Column, window: Column, slop: int) -> Column:

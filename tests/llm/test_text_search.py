@@ -115,6 +115,27 @@ def test_near_copies_exchange_stored_sets_once_a_search(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+@pytest.mark.parametrize("slop", [0, 1])
+def test_probes_are_found_with_one_exchange(spark, slop):
+    """Repeated postings, a text without an id and probes of one, three and the most terms."""
+    long = [(i, f"t{i}") for i in range(leaks.MOST_LISTS)]
+    probes = [(1, [(0, "a")]), (2, [(0, "a"), (2, "b"), (5, "a")]), (3, long)]
+    texts = {1: "a x b x x a a", 2: "a x b x x x", None: "a b", 4: " ".join(term for _, term in long), 5: " ".join(term for _, term in long[:-1])}
+    index = [(doc, pos, term) for doc, text in texts.items() for pos, term in enumerate(text.split())] * 2
+    got = leaks.intersect(spark.createDataFrame(index, "doc_id long, pos int, term string"),
+                          spark.createDataFrame(probes, "probe_id long, probe array<struct<shift: int, term: string>>"), slop)
+    assert plan_text(got).count("Exchange hashpartitioning(doc_id") == 1
+    expected = set()
+    for doc, text in texts.items():
+        words = dict(enumerate(text.split()))
+        for probe, terms in probes:
+            for at in range(-5, 80):
+                if all(any(words.get(at + shift + d) == term for d in (range(-2 * slop, 2 * slop + 1) if shift else [0])) for shift, term in terms):
+                    expected.add((doc, probe, at))
+    found = [tuple(row) for row in got.collect()]
+    assert len(found) == len(expected) and set(found) == expected and {probe for _, probe, _ in found} == {1, 2, 3}
+
+
 def test_near_copies_of_an_empty_table(spark):
     assert jaccard.near_copies(spark.createDataFrame([], DOCS)).count() == 0
 
